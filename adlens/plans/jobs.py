@@ -12,13 +12,17 @@ from pyspark.sql import functions as F
 
 from adlens.config import Config
 from adlens.functions.dates import GRAINS, grain, month_start, week_start
+from adlens.operators import approx as A
+from adlens.operators import loads as L
 from adlens.operators import metrics as MET
+from adlens.operators import quality as Q
+from adlens.operators import reports as R
 from adlens.operators.currency import cross_rates as cross_rates_op
 from adlens.operators.domains import channel_map as channel_map_op
 from adlens.operators.domains import registered_domains as registered_domains_op
 from adlens.operators.staging import rename_events, rename_traffic
 from adlens.plans.pipeline import Pipeline, pipeline
-from adlens.session import broadcast_if_small
+from adlens.sources.schemas import FACT_TABLES
 
 EUR = Config(reporting_currency="eur")
 UNCONVERTED = Config(reporting_currency=None)
@@ -265,3 +269,160 @@ def metric_summary_filtered(spark: SparkSession, root: str, key_name: str = "CZ"
         select=["total_cost_final", "total_clicks", "total_conversions",
                 "total_conversion_value_final", "total_revenue_final", "cpc", "roas",
                 "roas_conversion_value", "conversion_rate"])
+
+
+# -- analytics reports ---------------------------------------------------------------------
+def top_campaigns_by_spend(spark: SparkSession, root: str) -> DataFrame:
+    """The ten campaigns with the highest converted spend per month and market."""
+    return R.top_campaigns_by_spend(_p(spark, root).ads_daily, 10)
+
+
+def top_items_by_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """The twenty items with the highest converted revenue per month and market."""
+    return R.top_items_by_revenue(_p(spark, root).item_mart, 20)
+
+
+def campaign_spend_week_over_week(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly spend per campaign with the previous week's spend and the change."""
+    return R.campaign_spend_week_over_week(_p(spark, root).ads_daily)
+
+
+def month_to_date_spend(spark: SparkSession, root: str) -> DataFrame:
+    """Running month-to-date converted spend per campaign and day."""
+    return R.month_to_date_spend(_p(spark, root).ads_daily)
+
+
+def rolling_7day_roas(spark: SparkSession, root: str) -> DataFrame:
+    """Trailing seven-day spend, revenue and ROAS per market."""
+    return R.rolling_7day_roas(_p(spark, root).campaign_mart)
+
+
+def platform_spend_share_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Each platform's converted spend per month and its share of the month."""
+    return R.platform_spend_share_by_month(_p(spark, root).ads_daily)
+
+
+def currency_exposure_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Spend per month and account currency, original and converted."""
+    return R.currency_exposure_by_month(_p(spark, root).ads_daily)
+
+
+def mart_spend_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Spend and revenue per day and market across ads and both marts."""
+    p = _p(spark, root)
+    return R.mart_spend_reconciliation(p.ads_daily, p.campaign_mart, p.source_mart)
+
+
+def unattributed_spend(spark: SparkSession, root: str) -> DataFrame:
+    """Ad spend that no web traffic matches, which the source mart drops."""
+    p = _p(spark, root)
+    return R.unattributed_spend(p.spend_by_channel, p.traffic_by_channel)
+
+
+def unattributed_traffic(spark: SparkSession, root: str) -> DataFrame:
+    """Paid traffic that matches no ad row, which the campaign mart drops."""
+    p = _p(spark, root)
+    return R.unattributed_traffic(p.traffic_by_campaign, p.ads_daily, p.config.paid_media)
+
+
+def year_over_year_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly converted web revenue per market, 2024 against 2023."""
+    return R.year_over_year_revenue(_p(spark, root).source_mart, 2024)
+
+
+def campaign_name_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Campaign-days whose ad rows carry more than one name."""
+    return R.campaign_name_conflicts(_p(spark, root).union_platforms)
+
+
+def meta_action_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """Social-ads funnel counts and purchase value per campaign and day."""
+    p = _p(spark, root)
+    return R.meta_action_funnel(p.meta_events, p.stage_meta_ads, p.config.funnel_actions)
+
+
+def rate_day_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Days with more than one exchange-rate row."""
+    return R.rate_day_duplicates(_p(spark, root).feeds["fx_rates"])
+
+
+def rate_coverage_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Fact days without an exchange-rate row."""
+    p = _p(spark, root)
+    return R.rate_coverage_gaps({t: p.feeds[t] for t in FACT_TABLES}, p.feeds["fx_rates"])
+
+
+def unconverted_amounts(spark: SparkSession, root: str) -> DataFrame:
+    """Rows whose amount could not be converted, per feed, currency and reason."""
+    p = _p(spark, root)
+    return R.unconverted_amounts({
+        "ads": (p.ads_daily, "cost", "cost_final", "system_currency"),
+        "traffic": (p.convert_traffic, "revenue", "revenue_final", "analytics_currency"),
+        "events": (p.convert_events, "event_value", "event_value_final", "analytics_currency"),
+        "items": (p.convert_items, "item_revenue", "item_revenue_final", "analytics_currency"),
+    })
+
+
+# -- quality -------------------------------------------------------------------------------
+def null_violations(spark: SparkSession, root: str) -> DataFrame:
+    """NULL counts of each required column of the four marts (always 12 rows)."""
+    return Q.null_violations(_p(spark, root).marts())
+
+
+def duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Campaign-mart key combinations that occur more than once."""
+    return Q.duplicate_keys(_p(spark, root).campaign_mart, ["date_day", "key_name", "campaign_id"])
+
+
+def raw_feed_validation(spark: SparkSession, root: str) -> DataFrame:
+    """Failing raw rows per fact table and rule."""
+    p = _p(spark, root)
+    return Q.raw_feed_validation({t: p.feeds[t] for t in FACT_TABLES})
+
+
+def quarantine_meta_values(spark: SparkSession, root: str) -> DataFrame:
+    """Social-ads action rows whose value text is not a number."""
+    p = _p(spark, root)
+    return Q.quarantine_meta_values(p.feeds["meta_actions"], p.feeds["meta_action_values"])
+
+
+# -- loads ---------------------------------------------------------------------------------
+def restated_report_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Traffic report rows delivered by more than one load."""
+    return L.restated_report_rows(_p(spark, root).feeds["ga_sources"])
+
+
+def traffic_latest_load(spark: SparkSession, root: str) -> DataFrame:
+    """Traffic report rows as of their latest delivery."""
+    return L.latest_load(_p(spark, root).feeds["ga_sources"])
+
+
+def source_mart_latest_load(spark: SparkSession, root: str) -> DataFrame:
+    """Source mart built from the latest delivery of each traffic report row."""
+    feeds = _p(spark, root).feeds
+    return Pipeline(feeds.replace(ga_sources=L.latest_load(feeds["ga_sources"]))).source_mart
+
+
+# A fixed cut-off load (2024-07-01 00:00 UTC) for the as-of-load report.
+AS_OF_LOAD = "1719792000.000000"
+
+
+def campaign_mart_as_of_load(spark: SparkSession, root: str, load_id: str = AS_OF_LOAD) -> DataFrame:
+    """The campaign mart as it stood after the given load."""
+    return Pipeline(_p(spark, root).feeds.as_of_load(load_id)).campaign_mart
+
+
+# -- approximate ---------------------------------------------------------------------------
+def approx_distinct_channels_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct cleaned channels per day and market."""
+    return A.approx_distinct_channels_by_day(_p(spark, root).stage_traffic)
+
+
+def approx_cpc_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated CPC quantiles per ad platform."""
+    return A.approx_cpc_quantiles(_p(spark, root).ads_daily)
+
+
+def approx_top_channels(spark: SparkSession, root: str) -> DataFrame:
+    """Channels with at least one percent of all sessions."""
+    return A.approx_top_channels(_p(spark, root).stage_traffic)
