@@ -56,14 +56,18 @@ def traffic_by_campaign(converted: DataFrame) -> DataFrame:
     ).agg(*_sums(TRAFFIC_COLUMNS, {"revenue_final"}))
 
 
-def traffic_by_channel(converted: DataFrame) -> DataFrame:
-    """Traffic sums per day, market, cleaned channel and currency."""
-    return converted.groupBy(
+def traffic_by_channel(by_campaign: DataFrame) -> DataFrame:
+    """Traffic sums per day, market, cleaned channel and currency.
+
+    A roll-up of ``traffic_by_campaign`` (sums of sums are the same sums, and a group of only
+    NULLs stays NULL), so raw traffic is scanned and converted once for both marts.
+    """
+    return by_campaign.groupBy(
         "date_day",
         "key_name",
-        F.col("source_clean").alias("source"),
+        "source",
         "medium",
-        F.col("source_medium_clean").alias("source_medium"),
+        "source_medium",
         F.col("currency_code_final").alias("currency_code"),
     ).agg(*_sums(TRAFFIC_COLUMNS, {"revenue_final"}))
 

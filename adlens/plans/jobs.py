@@ -22,6 +22,7 @@ from adlens.operators.domains import channel_map as channel_map_op
 from adlens.operators.domains import registered_domains as registered_domains_op
 from adlens.operators.staging import rename_events, rename_traffic
 from adlens.plans.pipeline import Pipeline, pipeline
+from adlens.session import scratch_path
 from adlens.sources.schemas import FACT_TABLES
 
 EUR = Config(reporting_currency="eur")
@@ -426,3 +427,33 @@ def approx_cpc_quantiles(spark: SparkSession, root: str) -> DataFrame:
 def approx_top_channels(spark: SparkSession, root: str) -> DataFrame:
     """Channels with at least one percent of all sessions."""
     return A.approx_top_channels(_p(spark, root).stage_traffic)
+
+
+# -- build and publish ---------------------------------------------------------------------
+def build_marts(spark: SparkSession, root: str) -> DataFrame:
+    """Builds and replaces the four marts in a fresh folder under the shared folder; returns
+    each mart's row count as stored."""
+    from adlens.plans.build import build_marts as build
+
+    return build(spark, root, scratch_path(spark, "marts"))
+
+
+def check_marts(spark: SparkSession, root: str) -> DataFrame:
+    """The sixteen not-NULL and unique-key checks, evaluated against freshly stored marts."""
+    from adlens.plans.build import build_marts as build
+    from adlens.plans.build import check_stored_marts
+
+    config = Config(tenant="checks")
+    build(spark, root, scratch_path(spark, "marts"), config).collect()
+    return check_stored_marts(spark, config)
+
+
+def publish_staged_views(spark: SparkSession, root: str) -> DataFrame:
+    """Publishes the ten staged tables as SQL views and returns each view's row count, counted
+    through SQL over the views."""
+    from adlens.sources.sinks import publish_views
+
+    p = _p(spark, root)
+    views = publish_views(p.staged_views(), f"{p.config.tenant}_ads_sources")
+    sql = " UNION ALL ".join(f"SELECT '{v}' AS view_name, count(*) AS rows FROM {v}" for v in views)
+    return spark.sql(sql)

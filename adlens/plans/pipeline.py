@@ -18,6 +18,7 @@ from adlens.operators import staging as S
 from adlens.operators.ads import ads_daily
 from adlens.operators.currency import rates_for
 from adlens.operators.domains import clean_channels, domain_map
+from adlens.session import checkpointed
 from adlens.sources.raw import Feeds
 
 
@@ -127,7 +128,7 @@ class Pipeline:
 
     @cached_property
     def traffic_by_channel(self) -> DataFrame:
-        return M.traffic_by_channel(self.convert_traffic)
+        return M.traffic_by_channel(self.traffic_by_campaign)
 
     @cached_property
     def spend_by_channel(self) -> DataFrame:
@@ -152,6 +153,13 @@ class Pipeline:
     def item_mart(self) -> DataFrame:
         return M.item_mart(self.convert_items)
 
+    def materialize(self, *names: str) -> Pipeline:
+        """Checkpoints the named intermediates (for example ``ads_daily``) in the shared folder
+        so the jobs that reuse them read the stored rows instead of recomputing them."""
+        for name in names:
+            self.__dict__[name] = checkpointed(getattr(self, name))
+        return self
+
     def marts(self) -> dict[str, DataFrame]:
         return {
             "campaigns": self.campaign_mart,

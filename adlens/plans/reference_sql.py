@@ -1,0 +1,3 @@
+"""Independent DuckDB SQL for queries whose result can be stated exactly, used to test them."""
+
+ORACLE_SQL: dict[str, str] = {}
