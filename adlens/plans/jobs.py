@@ -457,3 +457,60 @@ def publish_staged_views(spark: SparkSession, root: str) -> DataFrame:
     views = publish_views(p.staged_views(), f"{p.config.tenant}_ads_sources")
     sql = " UNION ALL ".join(f"SELECT '{v}' AS view_name, count(*) AS rows FROM {v}" for v in views)
     return spark.sql(sql)
+
+
+# -- streaming -----------------------------------------------------------------------------
+def _stream(spark: SparkSession, root: str, mart: str, columns) -> DataFrame:
+    from adlens.streaming.marts import run_until_caught_up
+
+    state = scratch_path(spark, f"stream-{mart}")
+    return run_until_caught_up(spark, mart, root, root, state, columns)
+
+
+def streaming_ads_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Per-campaign daily converted spend maintained from append streams of the ad feeds."""
+    from adlens.operators.ads import ADS_DAILY_COLUMNS
+
+    return _stream(spark, root, "ads_daily", ADS_DAILY_COLUMNS)
+
+
+def streaming_campaign_mart(spark: SparkSession, root: str) -> DataFrame:
+    """The campaign mart maintained from append streams of the ad feeds and web traffic."""
+    from adlens.operators.ads import ADS_DAILY_COLUMNS
+    from adlens.operators.marts import TRAFFIC_COLUMNS
+
+    return _stream(spark, root, "campaigns", ADS_DAILY_COLUMNS + TRAFFIC_COLUMNS)
+
+
+def streaming_source_mart(spark: SparkSession, root: str) -> DataFrame:
+    """The source mart maintained from append streams of web traffic and the ad feeds."""
+    from adlens.operators.marts import SOURCE_MART_COLUMNS
+
+    return _stream(spark, root, "sources", SOURCE_MART_COLUMNS)
+
+
+def streaming_event_mart(spark: SparkSession, root: str) -> DataFrame:
+    """The event mart maintained from an append stream of web-analytics events."""
+    return _stream(spark, root, "events", [
+        "date_day", "key_name", "source", "medium", "source_medium", "event_name",
+        "currency_code_final", "event_count", "event_value_final"])
+
+
+def streaming_item_mart(spark: SparkSession, root: str) -> DataFrame:
+    """The item mart maintained from an append stream of item funnel rows."""
+    from adlens.operators.staging import ITEM_COUNTS
+
+    return _stream(spark, root, "items", [
+        "date_day", "key_name", "item_id", "currency_code_final", *ITEM_COUNTS,
+        "item_revenue_final"])
+
+
+def campaign_mart_incremental(spark: SparkSession, root: str, first_load: str = AS_OF_LOAD) -> DataFrame:
+    """The stored campaign mart built up to ``first_load``, then advanced by merging every
+    later load; equals the full campaign mart."""
+    from adlens.plans.incremental import IncrementalCampaignMart
+
+    store = IncrementalCampaignMart(spark, root, scratch_path(spark, "incremental-campaigns"))
+    store.advance(first_load)
+    store.advance()
+    return store.read()
