@@ -1,3 +1,348 @@
-"""Independent DuckDB SQL for queries whose result can be stated exactly, used to test them."""
+"""Independent DuckDB SQL for the queries whose result can be stated exactly.
 
-ORACLE_SQL: dict[str, str] = {}
+Each constant computes one named query over the raw tables registered as views under their
+own names. The SQL is written from the query definitions, not from the Spark code: registrable
+domains, for example, match each host against each rule by suffix instead of exploding label
+runs, and pair rates use integer arithmetic. Tests run both and compare. DuckDB specifics:
+``||`` (not ``concat``) keeps NULL, decimals are widened before multiplying, and doubles are
+cast through their shortest text before rounding.
+"""
+
+from __future__ import annotations
+
+
+def _money(x: str, scale: int = 2, p: int = 18) -> str:
+    return f"CAST(CAST({x} AS VARCHAR) AS DECIMAL({p},{scale}))"
+
+
+_STAGING = {
+    "stage_google_ads": f"""
+  SELECT "date" AS date_day, account_id, CAST(id AS VARCHAR) AS campaign_id,
+    currency_code AS system_currency, upper(config_group) AS key_name,
+    upper(system_name) AS system_name, lower(source_medium) AS source_medium,
+    name AS campaign_name, upper(status) AS campaign_status,
+    CAST(coalesce(impressions, 0) AS BIGINT) AS impressions,
+    CAST(coalesce(clicks, 0) AS BIGINT) AS clicks,
+    {_money('coalesce(conversions, 0.0)', 6, 22)} AS conversions,
+    {_money('coalesce(conversions_value, 0.0)', 6, 22)} AS conversion_value,
+    CAST(round(CAST(coalesce(cost_micros, 0) AS DECIMAL(24,0)) * CAST(0.000001 AS DECIMAL(7,6)), 2) AS DECIMAL(18,2)) AS cost
+  FROM gads_campaigns""",
+    "stage_meta_ads": f"""
+  SELECT date_start AS date_day, account_id, campaign_id, account_currency AS system_currency,
+    upper(config_group) AS key_name, upper(system_name) AS system_name,
+    lower(source_medium) AS source_medium, campaign_name, 'UNKNOWN' AS campaign_status,
+    CAST(coalesce(impressions, 0) AS BIGINT) AS impressions,
+    CAST(coalesce(inline_link_clicks, 0) AS BIGINT) AS clicks,
+    CAST(0 AS DECIMAL(22,6)) AS conversions, CAST(0 AS DECIMAL(22,6)) AS conversion_value,
+    {_money('coalesce(spend, 0.0)')} AS cost, _dlt_id AS row_id
+  FROM meta_campaigns""",
+    "stage_sklik": f"""
+  SELECT "date" AS date_day, account_id, CAST(id AS VARCHAR) AS campaign_id,
+    currency_code AS system_currency, upper(config_group) AS key_name,
+    upper(system_name) AS system_name, lower(source_medium) AS source_medium,
+    name AS campaign_name, upper(status) AS campaign_status,
+    CAST(coalesce(impressions, 0) AS BIGINT) AS impressions,
+    CAST(coalesce(clicks, 0) AS BIGINT) AS clicks,
+    {_money('coalesce(conversions, 0.0)', 6, 22)} AS conversions,
+    {_money('coalesce(conversion_value, 0.0)', 6, 22)} AS conversion_value,
+    CAST(CAST(coalesce(total_money, 0) AS DECIMAL(24,0)) * CAST(0.01 AS DECIMAL(3,2)) AS DECIMAL(18,2)) AS cost
+  FROM sklik_campaigns""",
+    "stage_glami": f"""
+  SELECT "date" AS date_day, account_id,
+    CASE WHEN currency_code = 'CZK' THEN 'glami.cz_cpc' WHEN currency_code = 'EUR' THEN 'glami.sk_cpc'
+         WHEN currency_code = 'HUF' THEN 'glami.hu_cpc' ELSE 'glami.unknown_cpc' END AS campaign_id,
+    currency_code AS system_currency, upper(config_group) AS key_name,
+    upper(system_name) AS system_name, lower(source_medium) AS source_medium,
+    'glami' AS campaign_name, 'unknown' AS campaign_status, CAST(0 AS BIGINT) AS impressions,
+    CAST(coalesce(exit_clicks, 0) AS BIGINT) AS clicks,
+    CAST(coalesce(orders, 0) AS DECIMAL(22,6)) AS conversions,
+    {_money('coalesce(gmv, 0.0)', 6, 22)} AS conversion_value,
+    {_money('coalesce(costs, 0.0)')} AS cost
+  FROM glami_categories""",
+    "stage_meta_actions": """
+  SELECT _dlt_parent_id AS parent_row_id, action_type AS event_name,
+    CASE WHEN regexp_full_match(value, '[+-]?[0-9]+([.][0-9]+)?')
+         THEN CAST(round(CAST(value AS DECIMAL(38,12)), 2) AS DOUBLE) END AS event_count
+  FROM meta_actions
+  WHERE action_type IN ('view_content', 'add_to_cart', 'initiate_checkout', 'purchase')""",
+    "stage_meta_action_values": """
+  SELECT _dlt_parent_id AS parent_row_id, action_type AS event_name,
+    CASE WHEN regexp_full_match(value, '[+-]?[0-9]+([.][0-9]+)?')
+         THEN CAST(round(CAST(value AS DECIMAL(38,12)), 2) AS DOUBLE) END AS event_value
+  FROM meta_action_values
+  WHERE action_type IN ('view_content', 'add_to_cart', 'initiate_checkout', 'purchase')""",
+    "meta_events": """
+  SELECT c.parent_row_id, c.event_name, c.event_count, v.event_value
+  FROM stage_meta_actions c LEFT JOIN stage_meta_action_values v
+    ON c.parent_row_id = v.parent_row_id AND c.event_name = v.event_name""",
+}
+
+_DOMAINS = r"""
+  domain_sources AS (
+    SELECT DISTINCT session_source AS source FROM ga_sources WHERE session_source IS NOT NULL
+    UNION SELECT DISTINCT session_source FROM ga_events WHERE session_source IS NOT NULL),
+  domain_hosts AS (
+    SELECT source, host, lower(host) AS lh, len(string_split(host, '.')) AS n,
+      host = '' OR list_contains(string_split(host, '.'), '') AS bad
+    FROM (SELECT source,
+      regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(
+        source, '^\s+|\s+$', '', 'g'), '^[A-Za-z][A-Za-z0-9+.\-]*://', ''), '^[^/?#@]*@', ''),
+        '[/?#:].*$', ''), '[.]$', '') AS host
+      FROM domain_sources)),
+  domain_rules AS (
+    SELECT starts_with(r, '!') AS exc, CASE WHEN starts_with(r, '!') THEN substr(r, 2) ELSE r END AS pat
+    FROM (SELECT lower(trim(rule)) AS r FROM suffix_rules WHERE rule IS NOT NULL)),
+  domain_matches AS (
+    SELECT h.source, r.exc, len(string_split(r.pat, '.')) AS nl
+    FROM domain_hosts h JOIN domain_rules r ON NOT h.bad AND (
+      (starts_with(r.pat, '*.') AND ends_with(h.lh, substr(r.pat, 2)))
+      OR (NOT starts_with(r.pat, '*.') AND (h.lh = r.pat OR ends_with(h.lh, '.' || r.pat))))),
+  domain_len AS (
+    SELECT source, coalesce(max(CASE WHEN exc THEN nl - 1 END), max(CASE WHEN NOT exc THEN nl END)) AS s
+    FROM domain_matches GROUP BY source),
+  registered_domains AS (
+    SELECT h.source,
+      CASE WHEN NOT h.bad AND l.s < h.n
+           THEN array_to_string(list_slice(string_split(h.host, '.'), h.n - l.s, h.n), '.') END
+        AS registered_domain
+    FROM domain_hosts h LEFT JOIN domain_len l ON h.source = l.source)"""
+
+
+def _clean(alias: str) -> str:
+    x = (f"CASE WHEN lower({alias}.medium) IN ('cpc', 'cpm') THEN split_part(d.registered_domain, '.', 1) "
+         f"ELSE d.registered_domain END")
+    return (f"coalesce({x}, {alias}.source) AS source_clean, "
+            f"coalesce({x} || ' / ' || {alias}.medium, {alias}.source_medium) AS source_medium_clean")
+
+
+_ANALYTICS = {
+    "traffic_renamed": f"""
+  SELECT "date" AS date_day, _dlt_id AS row_id, property_id, session_campaign_id AS campaign_id,
+    upper(config_group) AS key_name, session_source AS source, session_medium AS medium,
+    session_source_medium AS source_medium, currency_code AS analytics_currency,
+    CAST(coalesce(sessions, 0) AS BIGINT) AS sessions,
+    CAST(coalesce(engaged_sessions, 0) AS BIGINT) AS engaged_sessions,
+    CAST(coalesce(total_users, 0) AS BIGINT) AS total_users,
+    CAST(coalesce(new_users, 0) AS BIGINT) AS new_users,
+    CAST(coalesce(ecommerce_purchases, 0) AS BIGINT) AS purchases,
+    {_money('coalesce(purchase_revenue, 0.0)')} AS revenue
+  FROM ga_sources""",
+    "stage_traffic": f"""
+  SELECT t.*, {_clean('t')} FROM traffic_renamed t
+  LEFT JOIN registered_domains d ON t.source = d.source""",
+    "events_renamed": f"""
+  SELECT "date" AS date_day, property_id, session_campaign_id AS campaign_id,
+    upper(config_group) AS key_name, session_source AS source, session_medium AS medium,
+    session_source_medium AS source_medium, event_name, currency_code AS analytics_currency,
+    event_count, {_money('event_value')} AS event_value
+  FROM ga_events""",
+    "stage_events": f"""
+  SELECT e.*, {_clean('e')} FROM events_renamed e
+  LEFT JOIN registered_domains d ON e.source = d.source""",
+    "stage_items": f"""
+  SELECT "date" AS date_day, property_id, item_id, upper(config_group) AS key_name,
+    currency_code AS analytics_currency,
+    CAST(coalesce(items_viewed, 0) AS BIGINT) AS items_viewed,
+    CAST(coalesce(items_viewed_in_list, 0) AS BIGINT) AS items_viewed_in_list,
+    CAST(coalesce(items_added_to_cart, 0) AS BIGINT) AS items_added_to_cart,
+    CAST(coalesce(items_checked_out, 0) AS BIGINT) AS items_checked_out,
+    CAST(coalesce(items_purchased, 0) AS BIGINT) AS items_purchased,
+    {_money('coalesce(item_revenue, 0.0)')} AS item_revenue
+  FROM ga_items""",
+}
+
+_PAIRS = [
+    ("czk", "usd"), ("czk", "eur"), ("czk", "huf"), ("czk", "pln"), ("czk", "gbp"),
+    ("usd", "czk"), ("eur", "czk"), ("huf", "czk"), ("pln", "czk"), ("gbp", "czk"),
+    ("usd", "eur"), ("eur", "usd"), ("usd", "huf"), ("huf", "usd"), ("eur", "huf"),
+    ("huf", "eur"), ("pln", "eur"), ("eur", "pln"), ("gbp", "eur"), ("eur", "gbp"),
+]
+
+
+def _quote_units(c: str) -> str:
+    """A quote in units of 1e-9 as an exact integer."""
+    if c == "czk":
+        return "CAST(1000000000 AS HUGEINT)"
+    return f"CAST(CAST(CAST(CAST(rates__{c} AS VARCHAR) AS DECIMAL(18,9)) AS DECIMAL(38,9)) * 1000000000 AS HUGEINT)"
+
+
+def _pair(a: str, b: str) -> str:
+    qa, qb = _quote_units(a), _quote_units(b)
+    return (f"CASE WHEN {qa} > 0 AND {qb} IS NOT NULL THEN CAST(CAST((2 * {qb} * 100000 + {qa}) // (2 * {qa}) "
+            f"AS DECIMAL(38,0)) * CAST(0.00001 AS DECIMAL(6,5)) AS DECIMAL(14,5)) END AS {a}_to_{b}")
+
+
+_CROSS_RATES = 'SELECT "date" AS date_day, ' + ", ".join(_pair(a, b) for a, b in _PAIRS) + " FROM fx_rates"
+
+
+def _convert(amount: str, currency: str, out_scale: int = 7, to: str = "czk",
+             sources=("czk", "eur", "huf", "usd")) -> str:
+    parts = [f"WHEN upper({currency}) = '{to.upper()}' THEN CAST({amount} AS DECIMAL(38,{out_scale}))"]
+    for c in sources:
+        if c != to:
+            parts.append(f"WHEN upper({currency}) = '{c.upper()}' THEN "
+                         f"CAST(CAST({amount} AS DECIMAL(38,6)) * r.{c}_to_{to} AS DECIMAL(38,{out_scale}))")
+    return "CASE " + " ".join(parts) + " END"
+
+
+_UNION = """
+  SELECT *, NULL::VARCHAR AS row_id FROM stage_google_ads
+  UNION ALL SELECT * FROM stage_meta_ads
+  UNION ALL SELECT *, NULL::VARCHAR FROM stage_sklik
+  UNION ALL SELECT *, NULL::VARCHAR FROM stage_glami"""
+
+_AD_KEYS = "date_day, account_id, campaign_id, system_currency, key_name, system_name, source_medium, campaign_status"
+
+_ADS_AGG = f"""
+  SELECT {_AD_KEYS}, max(campaign_name) AS campaign_name,
+    CAST(sum(impressions) AS BIGINT) AS impressions, CAST(sum(clicks) AS BIGINT) AS clicks,
+    CAST(sum(conversions) AS DECIMAL(22,6)) AS conversions,
+    CAST(sum(conversion_value) AS DECIMAL(22,6)) AS conversion_value,
+    CAST(sum(cost) AS DECIMAL(18,2)) AS cost
+  FROM union_platforms GROUP BY ALL"""
+
+
+def _ads_daily(to="czk"):
+    return f"""
+  SELECT a.date_day, a.account_id, a.campaign_id, a.system_currency, a.key_name, a.system_name,
+    a.source_medium, a.campaign_name, a.campaign_status, a.impressions, a.clicks, a.conversions,
+    a.conversion_value, a.cost,
+    {_convert('a.cost', 'a.system_currency', 7, to)} AS cost_final,
+    {_convert('a.conversion_value', 'a.system_currency', 11, to)} AS conversion_value_final,
+    '{to.upper()}' AS currency_code_final
+  FROM ads_aggregated a LEFT JOIN cross_rates r ON a.date_day = r.date_day"""
+
+
+def _convert_rows(src: str, amount: str, out: str, to="czk") -> str:
+    return f"""
+  SELECT s.*, {_convert('s.' + amount, 's.analytics_currency', 7, to)} AS {out},
+    '{to.upper()}' AS currency_code_final
+  FROM {src} s LEFT JOIN cross_rates r ON s.date_day = r.date_day"""
+
+
+_TRAFFIC_SUMS = """CAST(sum(sessions) AS BIGINT) AS sessions,
+    CAST(sum(engaged_sessions) AS BIGINT) AS engaged_sessions,
+    CAST(sum(total_users) AS BIGINT) AS total_users, CAST(sum(new_users) AS BIGINT) AS new_users,
+    CAST(sum(purchases) AS BIGINT) AS purchases,
+    CAST(sum(revenue_final) AS DECIMAL(38,7)) AS revenue_final"""
+
+
+def _ctes(to="czk") -> dict[str, str]:
+    ctes = dict(_STAGING)
+    ctes["union_platforms"] = _UNION
+    ctes["ads_aggregated"] = _ADS_AGG
+    ctes["cross_rates"] = _CROSS_RATES
+    ctes["ads_daily"] = _ads_daily(to)
+    ctes.update(_ANALYTICS)
+    ctes["convert_traffic"] = _convert_rows("stage_traffic", "revenue", "revenue_final", to)
+    ctes["convert_events"] = _convert_rows("stage_events", "event_value", "event_value_final", to)
+    ctes["convert_items"] = _convert_rows("stage_items", "item_revenue", "item_revenue_final", to)
+    ctes["traffic_by_campaign"] = f"""
+  SELECT campaign_id, date_day, key_name, source_clean AS source, medium,
+    source_medium_clean AS source_medium, currency_code_final, {_TRAFFIC_SUMS}
+  FROM convert_traffic GROUP BY ALL"""
+    ctes["traffic_by_channel"] = f"""
+  SELECT date_day, key_name, source_clean AS source, medium, source_medium_clean AS source_medium,
+    currency_code_final AS currency_code, {_TRAFFIC_SUMS}
+  FROM convert_traffic GROUP BY ALL"""
+    ctes["spend_by_channel"] = """
+  SELECT date_day, key_name, source_medium, CAST(sum(cost_final) AS DECIMAL(38,7)) AS ads_cost_final
+  FROM ads_daily GROUP BY ALL"""
+    ctes["campaign_mart"] = """
+  SELECT a.*, coalesce(t.sessions, 0) AS sessions, coalesce(t.engaged_sessions, 0) AS engaged_sessions,
+    coalesce(t.total_users, 0) AS total_users, coalesce(t.new_users, 0) AS new_users,
+    coalesce(t.purchases, 0) AS purchases,
+    coalesce(t.revenue_final, CAST(0 AS DECIMAL(38,7))) AS revenue_final
+  FROM ads_daily a LEFT JOIN traffic_by_campaign t
+    ON a.campaign_id = t.campaign_id AND a.source_medium = t.source_medium
+   AND a.key_name = t.key_name AND a.date_day = t.date_day"""
+    ctes["source_mart"] = """
+  SELECT t.*, s.ads_cost_final FROM traffic_by_channel t LEFT JOIN spend_by_channel s
+    ON t.date_day = s.date_day AND t.key_name = s.key_name AND t.source_medium = s.source_medium"""
+    ctes["event_mart"] = """
+  SELECT date_day, key_name, source_clean AS source, medium, source_medium_clean AS source_medium,
+    event_name, currency_code_final, CAST(sum(event_count) AS BIGINT) AS event_count,
+    CAST(sum(event_value_final) AS DECIMAL(38,7)) AS event_value_final
+  FROM convert_events GROUP BY ALL"""
+    ctes["item_mart"] = """
+  SELECT date_day, key_name, item_id, currency_code_final,
+    CAST(sum(items_viewed) AS BIGINT) AS items_viewed,
+    CAST(sum(items_viewed_in_list) AS BIGINT) AS items_viewed_in_list,
+    CAST(sum(items_added_to_cart) AS BIGINT) AS items_added_to_cart,
+    CAST(sum(items_checked_out) AS BIGINT) AS items_checked_out,
+    CAST(sum(items_purchased) AS BIGINT) AS items_purchased,
+    CAST(sum(item_revenue_final) AS DECIMAL(38,7)) AS item_revenue_final
+  FROM convert_items GROUP BY ALL"""
+    return ctes
+
+
+def _with(final: str, to="czk", domains=True) -> str:
+    ctes = _ctes(to)
+    body = ",\n".join(f"  {name} AS ({sql}\n  )" for name, sql in ctes.items())
+    head = "WITH " + (_DOMAINS.strip() + ",\n" if domains else "")
+    return head + body + "\n" + final
+
+
+def _ratio(num: str, den: str, scale: str = "") -> str:
+    return f"CASE WHEN CAST({den} AS DOUBLE) <> 0 THEN {scale}CAST({num} AS DOUBLE) / CAST({den} AS DOUBLE) END"
+
+
+_MONTH = "CAST(date_trunc('month', date_day) AS DATE)"
+_WEEK = "CAST(date_day - CAST(dayofweek(date_day) AS INTEGER) AS DATE)"
+
+ORACLE_SQL: dict[str, str] = {
+    "stage_google_ads": _with("SELECT * FROM stage_google_ads", domains=False),
+    "stage_meta_ads": _with("SELECT * FROM stage_meta_ads", domains=False),
+    "stage_sklik": _with("SELECT * FROM stage_sklik", domains=False),
+    "stage_glami": _with("SELECT * FROM stage_glami", domains=False),
+    "stage_meta_actions": _with("SELECT * FROM stage_meta_actions", domains=False),
+    "stage_meta_action_values": _with("SELECT * FROM stage_meta_action_values", domains=False),
+    "meta_events": _with("SELECT * FROM meta_events", domains=False),
+    "stage_traffic": _with("SELECT * FROM stage_traffic"),
+    "stage_events": _with("SELECT * FROM stage_events"),
+    "stage_items": _with("SELECT * FROM stage_items"),
+    "cross_rates": _CROSS_RATES,
+    "registered_domains": "WITH " + _DOMAINS.strip() + "\nSELECT * FROM registered_domains",
+    "channel_map": "WITH " + _DOMAINS.strip() + """,
+  keys AS (
+    SELECT DISTINCT session_source AS source, session_medium AS medium,
+      session_source_medium AS source_medium FROM ga_sources
+    UNION SELECT DISTINCT session_source, session_medium, session_source_medium FROM ga_events)
+SELECT k.source, k.medium, k.source_medium, """ + _clean("k") + """
+FROM keys k LEFT JOIN registered_domains d ON k.source = d.source""",
+    "union_platforms": _with("SELECT * FROM union_platforms", domains=False),
+    "ads_daily": _with("SELECT * FROM ads_daily"),
+    "convert_traffic": _with("""SELECT date_day, row_id, key_name, campaign_id, source_medium_clean,
+  analytics_currency, revenue, revenue_final, currency_code_final FROM convert_traffic"""),
+    "convert_events": _with("""SELECT date_day, key_name, event_name, source_medium_clean,
+  analytics_currency, event_count, event_value, event_value_final, currency_code_final FROM convert_events"""),
+    "convert_items": _with("""SELECT date_day, key_name, item_id, analytics_currency, item_revenue,
+  item_revenue_final, currency_code_final FROM convert_items"""),
+    "traffic_by_campaign": _with("SELECT * FROM traffic_by_campaign"),
+    "traffic_by_channel": _with("SELECT * FROM traffic_by_channel"),
+    "spend_by_channel": _with("SELECT * FROM spend_by_channel"),
+    "campaign_mart": _with("SELECT * FROM campaign_mart"),
+    "source_mart": _with("SELECT * FROM source_mart"),
+    "event_mart": _with("SELECT * FROM event_mart"),
+    "item_mart": _with("SELECT * FROM item_mart"),
+    "campaign_mart_eur": _with("SELECT * FROM campaign_mart", to="eur"),
+    "campaign_roas_by_month": _with(f"""
+SELECT {_MONTH} AS month, key_name, campaign_id,
+  CAST(sum(cost_final) AS DECIMAL(38,7)) AS total_cost_final,
+  CAST(sum(revenue_final) AS DECIMAL(38,7)) AS total_revenue_final,
+  {_ratio('sum(revenue_final)', 'sum(cost_final)')} AS roas
+FROM campaign_mart GROUP BY ALL"""),
+    "rate_day_duplicates": """
+SELECT "date" AS date_day, count(*) AS rate_rows FROM fx_rates GROUP BY 1 HAVING count(*) >= 2""",
+    "duplicate_keys": _with("""
+SELECT date_day, key_name, campaign_id, count(*) AS rows FROM campaign_mart
+GROUP BY ALL HAVING count(*) > 1"""),
+    "campaign_spend_week_over_week": _with(f"""
+, weekly AS (SELECT campaign_id, key_name, {_WEEK} AS week,
+    CAST(sum(cost_final) AS DECIMAL(38,7)) AS cost_final_week FROM ads_daily GROUP BY ALL)
+SELECT w.campaign_id, w.key_name, w.week, w.cost_final_week, p.cost_final_week AS previous_week_cost,
+  {_ratio('w.cost_final_week', 'p.cost_final_week')} - 1 AS change
+FROM weekly w LEFT JOIN weekly p ON w.campaign_id = p.campaign_id
+  AND w.key_name IS NOT DISTINCT FROM p.key_name AND p.week = w.week - 7""").replace(
+        "\n, weekly", ",\n  weekly", 1),
+}
