@@ -1,0 +1,23 @@
+"""Each query with reference SQL returns the same rows as DuckDB running that SQL."""
+
+import os
+
+import pytest
+
+from adlens.plans import jobs
+from adlens.plans.reference_sql import ORACLE_SQL
+from tests.oracle import assert_same_rows
+
+
+@pytest.mark.parametrize("name", sorted(ORACLE_SQL))
+def test_matches_reference_sql(spark, sf001, name):
+    assert_same_rows(getattr(jobs, name)(spark, sf001), sf001, ORACLE_SQL[name])
+
+
+@pytest.mark.parametrize("name", ["stage_traffic", "registered_domains", "ads_daily", "campaign_mart",
+                                  "source_mart", "event_mart", "item_mart", "meta_events"])
+def test_matches_reference_sql_on_odd_rows(spark, data_dir, name):
+    odd = os.path.join(data_dir, "odd")
+    if not os.path.isdir(odd):
+        pytest.skip("no odd table set")
+    assert_same_rows(getattr(jobs, name)(spark, odd), odd, ORACLE_SQL[name])
