@@ -61,50 +61,49 @@ def registered_domains(
 
     ``registered_domain`` is NULL when no rule matches, the host is itself a suffix, a label is
     empty, or the host is empty.
+
+    One pass: the distinct sources are shuffled once; host parsing, the label-run explode, the
+    broadcast rule lookup and the longest-match aggregate all run on that partitioning. An
+    invalid host simply yields no candidates, so no filter on the parsed host exists that the
+    optimizer could push below the distinct (which would parse every raw row).
     """
     distinct = sources.select("source").where(F.col("source").isNotNull()).distinct()
-    hosts = distinct.select(
-        "source",
-        host_of("source").alias("host"),
-    ).select(
+    hosts = distinct.select("source", host_of("source").alias("host")).select(
+        "source", "host", F.split(F.col("host"), r"\.", -1).alias("labels"))
+    valid = (F.col("host") != "") & ~F.array_contains("labels", "")
+    runs = hosts.select(
         "source",
         "host",
-        F.split(F.col("host"), r"\.", -1).alias("labels"),
-    )
-    valid = hosts.where((F.col("host") != "") & ~F.array_contains("labels", ""))
-    # Trailing label runs of each host, exact and with the first label as a wildcard.
-    runs = valid.select(
-        "source",
         F.size("labels").alias("n"),
         F.lower("host").alias("lower_host"),
-        F.explode(F.sequence(F.lit(1), F.size("labels"))).alias("k"),
+        F.explode_outer(
+            F.when(valid, F.sequence(F.lit(1), F.size("labels"))).otherwise(F.array().cast("array<int>"))
+        ).alias("k"),
     )
+    # Each trailing label run, exact and with its first label as a wildcard.
     candidates = runs.select(
         "source",
+        "host",
+        "n",
         "k",
-        F.explode(
-            F.array(
+        F.explode_outer(
+            F.when(F.col("k").isNotNull(), F.array(
                 F.expr("substring_index(lower_host, '.', -k)"),
                 F.expr("IF(k >= 2, concat('*.', substring_index(lower_host, '.', 1 - k)), NULL)"),
-            )
+            ))
         ).alias("pattern"),
-    ).where(F.col("pattern").isNotNull())
+    )
     prepared = broadcast_if_small(prepare_rules(rules), broadcast_limit)
-    matched = candidates.join(prepared, "pattern")
-    suffix = matched.groupBy("source").agg(
+    matched = candidates.join(prepared, "pattern", "left")
+    suffix = matched.groupBy("source", "host", "n").agg(
         F.max(F.when(F.col("is_exception"), F.col("k") - 1)).alias("exception_len"),
         F.max(F.when(~F.col("is_exception"), F.col("k"))).alias("rule_len"),
     )
     domain = F.expr(
-        "IF(coalesce(exception_len, rule_len) < size(labels), "
+        "IF(coalesce(exception_len, rule_len) < n, "
         "substring_index(host, '.', -(coalesce(exception_len, rule_len) + 1)), NULL)"
     )
-    return (
-        hosts.join(suffix, "source", "left")
-        .select("source", F.when(
-            (F.col("host") != "") & ~F.array_contains("labels", ""), domain
-        ).alias("registered_domain"))
-    )
+    return suffix.select("source", domain.alias("registered_domain"))
 
 
 def clean_channel_columns(
@@ -143,7 +142,7 @@ def domain_map(
     sources = frames[0].select(F.col(source).alias("source"))
     for f in frames[1:]:
         sources = sources.unionByName(f.select(F.col(source).alias("source")))
-    mapping = checkpointed(registered_domains(sources, rules, broadcast_limit))
+    mapping = checkpointed(registered_domains(sources, rules, broadcast_limit), "domain-map")
     return broadcast_if_small(mapping, broadcast_limit)
 
 

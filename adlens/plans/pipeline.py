@@ -157,7 +157,7 @@ class Pipeline:
         """Checkpoints the named intermediates (for example ``ads_daily``) in the shared folder
         so the jobs that reuse them read the stored rows instead of recomputing them."""
         for name in names:
-            self.__dict__[name] = checkpointed(getattr(self, name))
+            self.__dict__[name] = checkpointed(getattr(self, name), name.replace("_", "-"))
         return self
 
     def marts(self) -> dict[str, DataFrame]:

@@ -34,10 +34,16 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/adlens/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    """Materialises ``df`` in the shared checkpoint folder and cuts its lineage."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def checkpointed(df: DataFrame, name: str = "table") -> DataFrame:
+    """Materialises ``df`` as a Parquet table in a new folder under the shared checkpoint
+    folder and returns it read back, which cuts its lineage.
+
+    One job computes and writes the rows (an RDD checkpoint would compute them twice); the
+    table survives the loss of any executor, and later size checks read only file metadata.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def row_count_at_most(df: DataFrame, limit: int) -> bool:
