@@ -233,3 +233,19 @@ def unconverted_amounts(parts: dict, supported=("EUR", "HUF", "USD")) -> DataFra
     reason = F.when(F.col("currency").isin(list(supported)), "no_rate").otherwise("unsupported_currency")
     return out.groupBy("feed", "currency", reason.alias("reason")).agg(
         F.count(F.lit(1)).alias("rows"), decimal_sum("amount", 2).alias("amount"))
+
+
+def unusable_rate_quotes(fx_rates: DataFrame, currencies=("eur", "usd", "huf", "gbp", "pln")) -> DataFrame:
+    """Rate rows whose quote for a currency is NULL or zero: ``date_day, currency, quote``.
+
+    Every pair rate that divides by such a quote is NULL, so facts of that day in that currency
+    cannot convert. One projection and an explode per row; no shuffle.
+    """
+    entries = F.array(*[
+        F.struct(F.lit(c.upper()).alias("currency"), F.col(f"rates__{c}").alias("quote"))
+        for c in currencies
+    ])
+    return (
+        fx_rates.select(F.col("date").alias("date_day"), F.inline(entries))
+        .where(F.col("quote").isNull() | (F.col("quote") == 0))
+    )

@@ -514,3 +514,24 @@ def campaign_mart_incremental(spark: SparkSession, root: str, first_load: str =
     store.advance(first_load)
     store.advance()
     return store.read()
+
+
+# -- added reports -------------------------------------------------------------------------
+def source_metrics_total(spark: SparkSession, root: str) -> DataFrame:
+    """All source-mart sums and ratios over the whole mart, in one row."""
+    return MET.mart_metrics(_p(spark, root).source_mart, "sources")
+
+
+def event_metrics_total(spark: SparkSession, root: str) -> DataFrame:
+    """Event-mart sums and average event value over the whole mart, in one row."""
+    return MET.mart_metrics(_p(spark, root).event_mart, "events")
+
+
+def item_metrics_total(spark: SparkSession, root: str) -> DataFrame:
+    """Item-mart funnel sums and cart and purchase rates over the whole mart, in one row."""
+    return MET.mart_metrics(_p(spark, root).item_mart, "items")
+
+
+def unusable_rate_quotes(spark: SparkSession, root: str) -> DataFrame:
+    """Rate rows with a NULL or zero quote, per currency."""
+    return R.unusable_rate_quotes(_p(spark, root).feeds["fx_rates"])

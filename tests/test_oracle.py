@@ -8,14 +8,27 @@ from adlens.plans import jobs
 from adlens.plans.reference_sql import ORACLE_SQL
 from tests.oracle import assert_same_rows
 
+# Jobs that write and maintain stored tables; compared on the smallest tables.
+MAINTENANCE = {
+    "build_marts", "check_marts", "campaign_mart_incremental", "streaming_ads_daily",
+    "streaming_campaign_mart", "streaming_source_mart", "streaming_event_mart", "streaming_item_mart",
+}
 
-@pytest.mark.parametrize("name", sorted(ORACLE_SQL))
+
+@pytest.mark.parametrize("name", sorted(set(ORACLE_SQL) - MAINTENANCE))
 def test_matches_reference_sql(spark, sf001, name):
     assert_same_rows(getattr(jobs, name)(spark, sf001), sf001, ORACLE_SQL[name])
 
 
+@pytest.mark.parametrize("name", sorted(MAINTENANCE))
+def test_maintained_tables_match_reference_sql(spark, sf0001, name):
+    assert_same_rows(getattr(jobs, name)(spark, sf0001), sf0001, ORACLE_SQL[name])
+
+
 @pytest.mark.parametrize("name", ["stage_traffic", "registered_domains", "ads_daily", "campaign_mart",
-                                  "source_mart", "event_mart", "item_mart", "meta_events"])
+                                  "source_mart", "event_mart", "item_mart", "meta_events",
+                                  "raw_feed_validation", "restated_report_rows", "traffic_latest_load",
+                                  "campaign_mart_unconverted", "mart_spend_reconciliation"])
 def test_matches_reference_sql_on_odd_rows(spark, data_dir, name):
     odd = os.path.join(data_dir, "odd")
     if not os.path.isdir(odd):
