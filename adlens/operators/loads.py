@@ -7,7 +7,7 @@ restatements and keep only the latest delivery of each report row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adlens.sources.raw import load_value
@@ -45,13 +45,14 @@ def restated_report_rows(ga_sources: DataFrame, key=REPORT_KEY) -> DataFrame:
 def latest_load(ga_sources: DataFrame, key=REPORT_KEY) -> DataFrame:
     """Rows whose load is the latest (by numeric value) among rows sharing their report key.
 
-    Several rows of the key in that same load are all kept. One shuffle on the report key
-    (NULL equal to NULL) puts each key's deliveries together; the key is nearly unique, so no
-    partition is skewed.
+    Several rows of the key in that same load are all kept. The latest load per key is a hash
+    aggregate (partial aggregation collapses a hot key, such as many repeated copies of one
+    row, before the shuffle) joined back on the key, NULL equal to NULL. A hot key on the fact
+    side of that join is split across tasks by adaptive skew-join handling.
     """
-    latest = F.max(load_value()).over(Window.partitionBy(*key))
-    return (
-        ga_sources.withColumn("__latest", latest)
-        .where(load_value() == F.col("__latest"))
-        .drop("__latest")
-    )
+    renamed = {c: f"__k{i}" for i, c in enumerate(key)}
+    latest = ga_sources.groupBy(*[F.col(c).alias(a) for c, a in renamed.items()]).agg(
+        F.max(load_value()).alias("__latest"))
+    cond = [ga_sources[c].eqNullSafe(latest[a]) for c, a in renamed.items()]
+    cond.append(load_value(ga_sources["_dlt_load_id"]) == latest["__latest"])
+    return ga_sources.join(latest, cond, "left_semi")

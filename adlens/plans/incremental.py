@@ -86,7 +86,8 @@ class IncrementalCampaignMart:
             limited[t] = raw.join(touched, raw[day].eqNullSafe(touched["date_day"]), "left_semi")
         rows = Pipeline(feeds.replace(**limited), self.config).campaign_mart
         (
-            rows.write.mode("overwrite")
+            rows.hint("rebalance", "date_day")
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("date_day")
             .parquet(self.mart_path)
