@@ -14,12 +14,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlens.config import Config
-from adlens.operators.quality import check_marts, enforce
+from adlens.operators.quality import MART_CHECKS, check_marts, duplicate_keys, enforce
 from adlens.plans.pipeline import Pipeline
 from adlens.sources.raw import Feeds
 from adlens.sources.sinks import catalog_name, new_version, publish_views, replace_table
 
 
+def publish_mart(spark: SparkSession, name: str, df: DataFrame, output_root: str, database: str,
+                 version: str | None = None, fail_on_check_failures: bool = False) -> DataFrame:
+    """Replaces the stored mart ``name`` with ``df`` and checks what was stored.
+
+    The mart's not-NULL and unique-key checks run against the stored table and are written
+    beside it as ``<name>_checks``; the repeated key combinations themselves go to
+    ``<name>_duplicates``. Returns the stored mart.
+    """
+    version = version or new_version()
+    table = replace_table(df, output_root, database, name, version)
+    stored = spark.table(table)
+    checks = replace_table(check_marts({name: stored}), output_root, database, f"{name}_checks", version)
+    key = MART_CHECKS[name][1]
+    replace_table(duplicate_keys(stored, key), output_root, database, f"{name}_duplicates", version)
+    if fail_on_check_failures:
+        enforce(spark.table(checks))
+    return stored
+
+
 def build_marts(
     spark: SparkSession,
     raw_root: str,

@@ -34,55 +34,73 @@ def _p(spark, root, config=None, **overrides) -> Pipeline:
     return pipeline(spark, root, config, **overrides)
 
 
+def _publish(spark: SparkSession, mart: str, df: DataFrame, config: Config | None = None) -> DataFrame:
+    """Replaces the stored mart in a folder under the shared folder, checks it, returns it."""
+    from adlens.plans.build import publish_mart
+    from adlens.sources.sinks import catalog_name
+
+    config = config or Config()
+    return publish_mart(spark, mart, df, scratch_path(spark, "marts"), catalog_name(config.tenant, "ads"))
+
+
+def _staged(p: Pipeline, name: str) -> DataFrame:
+    """A staged table, also published as a session view for SQL users."""
+    from adlens.sources.sinks import publish_views
+
+    df = getattr(p, name)
+    publish_views({name: df}, f"{p.config.tenant}_ads_sources")
+    return df
+
+
 # -- staging -------------------------------------------------------------------------------
 def stage_google_ads(spark: SparkSession, root: str) -> DataFrame:
     """Search-ads campaign report in the common ad schema (cost from millionths)."""
-    return _p(spark, root).stage_google_ads
+    return _staged(_p(spark, root), "stage_google_ads")
 
 
 def stage_meta_ads(spark: SparkSession, root: str) -> DataFrame:
     """Social-ads campaign report in the common ad schema, with the loader row id."""
-    return _p(spark, root).stage_meta_ads
+    return _staged(_p(spark, root), "stage_meta_ads")
 
 
 def stage_sklik(spark: SparkSession, root: str) -> DataFrame:
     """Second search platform in the common ad schema (cost from hundredths)."""
-    return _p(spark, root).stage_sklik
+    return _staged(_p(spark, root), "stage_sklik")
 
 
 def stage_glami(spark: SparkSession, root: str) -> DataFrame:
     """Shopping-feed category rows as common-schema ad rows."""
-    return _p(spark, root).stage_glami
+    return _staged(_p(spark, root), "stage_glami")
 
 
 def stage_meta_actions(spark: SparkSession, root: str) -> DataFrame:
     """Funnel action counts of social-ads rows."""
-    return _p(spark, root).stage_meta_actions
+    return _staged(_p(spark, root), "stage_meta_actions")
 
 
 def stage_meta_action_values(spark: SparkSession, root: str) -> DataFrame:
     """Funnel action money values of social-ads rows."""
-    return _p(spark, root).stage_meta_action_values
+    return _staged(_p(spark, root), "stage_meta_action_values")
 
 
 def meta_events(spark: SparkSession, root: str) -> DataFrame:
     """Action values attached to action counts per parent row and action."""
-    return _p(spark, root).meta_events
+    return _staged(_p(spark, root), "meta_events")
 
 
 def stage_traffic(spark: SparkSession, root: str) -> DataFrame:
     """Web traffic renamed, zero-filled, rounded, with cleaned channel keys."""
-    return _p(spark, root).stage_traffic
+    return _staged(_p(spark, root), "stage_traffic")
 
 
 def stage_events(spark: SparkSession, root: str) -> DataFrame:
     """Web-analytics events renamed, rounded, with cleaned channel keys; NULLs kept."""
-    return _p(spark, root).stage_events
+    return _staged(_p(spark, root), "stage_events")
 
 
 def stage_items(spark: SparkSession, root: str) -> DataFrame:
     """Item funnel renamed, zero-filled and rounded."""
-    return _p(spark, root).stage_items
+    return _staged(_p(spark, root), "stage_items")
 
 
 def cross_rates(spark: SparkSession, root: str) -> DataFrame:
@@ -154,22 +172,22 @@ def spend_by_channel(spark: SparkSession, root: str) -> DataFrame:
 # -- marts ---------------------------------------------------------------------------------
 def campaign_mart(spark: SparkSession, root: str) -> DataFrame:
     """Campaign performance per day: converted cost with the traffic and revenue it brought."""
-    return _p(spark, root).campaign_mart
+    return _publish(spark, "campaigns", _p(spark, root).campaign_mart)
 
 
 def source_mart(spark: SparkSession, root: str) -> DataFrame:
     """Traffic and revenue per day, market and channel, with the ad spend on that channel."""
-    return _p(spark, root).source_mart
+    return _publish(spark, "sources", _p(spark, root).source_mart)
 
 
 def event_mart(spark: SparkSession, root: str) -> DataFrame:
     """Event counts and converted values per day, market, channel and event name."""
-    return _p(spark, root).event_mart
+    return _publish(spark, "events", _p(spark, root).event_mart)
 
 
 def item_mart(spark: SparkSession, root: str) -> DataFrame:
     """Item funnel and converted revenue per day, market and item."""
-    return _p(spark, root).item_mart
+    return _publish(spark, "items", _p(spark, root).item_mart)
 
 
 def campaign_mart_eur(spark: SparkSession, root: str) -> DataFrame:
@@ -377,14 +395,21 @@ def duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
 
 def raw_feed_validation(spark: SparkSession, root: str) -> DataFrame:
     """Failing raw rows per fact table and rule."""
+    from adlens.sources.sinks import replace_table
+
     p = _p(spark, root)
-    return Q.raw_feed_validation({t: p.feeds[t] for t in FACT_TABLES})
+    feeds = {t: p.feeds[t] for t in FACT_TABLES}
+    replace_table(Q.quarantine_rows(feeds), scratch_path(spark, "quarantine"), "quarantine", "raw_feeds")
+    return Q.raw_feed_validation(feeds)
 
 
 def quarantine_meta_values(spark: SparkSession, root: str) -> DataFrame:
     """Social-ads action rows whose value text is not a number."""
+    from adlens.sources.sinks import replace_table
+
     p = _p(spark, root)
-    return Q.quarantine_meta_values(p.feeds["meta_actions"], p.feeds["meta_action_values"])
+    bad = Q.quarantine_meta_values(p.feeds["meta_actions"], p.feeds["meta_action_values"])
+    return spark.table(replace_table(bad, scratch_path(spark, "quarantine"), "quarantine", "meta_values"))
 
 
 # -- loads ---------------------------------------------------------------------------------
