@@ -92,10 +92,84 @@ class IncrementalCampaignMart:
             .partitionBy("date_day")
             .parquet(self.mart_path)
         )
-        log = self.spark.range(1).select(F.lit(target).alias("load_id"),
+        self._record(target)
+        return target
+
+    def _record(self, load_id: str) -> None:
+        """Appends ``load_id`` to the log of fully merged loads."""
+        log = self.spark.range(1).select(F.lit(load_id).alias("load_id"),
                                          F.current_timestamp().alias("merged_at"))
         log.write.mode("append").parquet(self.log_path)
-        return target
 
     def read(self) -> DataFrame:
         return self.spark.read.parquet(self.mart_path).select(*CAMPAIGN_COLUMNS)
+
+
+class LatestTrafficTable:
+    """Web-traffic report rows as of their latest delivery, kept current load by load.
+
+    The table is stored partitioned by report ``date`` (part of the report key, so a key never
+    spans two partitions). A run takes the rows of loads after the recorded one, up to a target
+    load, and for each day they touch recomputes the latest delivery per key from the stored
+    rows of loads up to the recorded one plus the new rows, then replaces those day partitions
+    and records the target load. Stored rows of later loads (left by a run that stopped before
+    recording) are ignored and re-derived, so a rerun neither loses nor repeats a load.
+    """
+
+    def __init__(self, spark: SparkSession, raw_root: str, store: str):
+        self.spark = spark
+        self.raw_root = raw_root
+        self.store = store.rstrip("/")
+        self._log = IncrementalCampaignMart(spark, raw_root, store)
+
+    @property
+    def table_path(self) -> str:
+        return f"{self.store}/latest"
+
+    def _stored(self) -> DataFrame | None:
+        try:
+            return self.spark.read.parquet(self.table_path)
+        except Exception as e:
+            if "PATH_NOT_FOUND" in str(e) or "UNABLE_TO_INFER_SCHEMA" in str(e):
+                return None
+            raise
+
+    def advance(self, up_to_load: str | None = None) -> str | None:
+        from adlens.operators.loads import latest_load
+        from adlens.session import checkpointed
+
+        raw = read_raw(self.spark, self.raw_root, "ga_sources")
+        columns = raw.columns
+        target = up_to_load or raw.agg(F.max_by("_dlt_load_id", load_value()).alias("l")).first().l
+        if target is None:
+            return self._log.last_load()
+        last = self._log.last_load()
+        dec = "decimal(24,9)"
+        new = raw.where(load_value() <= F.lit(target).try_cast(dec))
+        if last is not None:
+            new = new.where(load_value() > F.lit(last).try_cast(dec))
+        touched = new.select("date").distinct()
+        touched = F.broadcast(touched) if touched.limit(100_001).count() <= 100_000 else touched
+        candidates = new
+        stored = self._stored() if last is not None else None
+        if stored is not None:
+            kept = stored.select(*columns).where(load_value() <= F.lit(last).try_cast(dec))
+            kept = kept.join(touched, kept["date"].eqNullSafe(touched["date"]), "left_semi")
+            candidates = candidates.unionByName(kept)
+        merged = checkpointed(latest_load(candidates), "latest-traffic")
+        (
+            merged.hint("rebalance", "date")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("date")
+            .parquet(self.table_path)
+        )
+        self._record(target)
+        return target
+
+    def _record(self, load_id: str) -> None:
+        self._log._record(load_id)
+
+    def read(self) -> DataFrame:
+        raw_columns = read_raw(self.spark, self.raw_root, "ga_sources").columns
+        return self.spark.read.parquet(self.table_path).select(*raw_columns)

@@ -418,9 +418,16 @@ def restated_report_rows(spark: SparkSession, root: str) -> DataFrame:
     return L.restated_report_rows(_p(spark, root).feeds["ga_sources"])
 
 
-def traffic_latest_load(spark: SparkSession, root: str) -> DataFrame:
-    """Traffic report rows as of their latest delivery."""
-    return L.latest_load(_p(spark, root).feeds["ga_sources"])
+def traffic_latest_load(spark: SparkSession, root: str, first_load: str | None = None) -> DataFrame:
+    """Traffic report rows as of their latest delivery, kept in a stored table that is merged
+    load by load: first up to ``first_load`` (by default the fixed as-of cut-off), then every
+    later load."""
+    from adlens.plans.incremental import LatestTrafficTable
+
+    table = LatestTrafficTable(spark, root, scratch_path(spark, "latest-traffic"))
+    table.advance(first_load or AS_OF_LOAD)
+    table.advance()
+    return table.read()
 
 
 def source_mart_latest_load(spark: SparkSession, root: str) -> DataFrame:

@@ -48,3 +48,51 @@ def test_incremental_campaign_mart_equals_full_build(spark, sf0001):
     store.advance()
     store.advance()
     _same(store.read(), jobs.campaign_mart(spark, sf0001))
+
+
+class _StopsBeforeRecording:
+    """Raises once where a run would record its load, as if the job were killed there."""
+
+    stopped = False
+
+    def _record(self, load_id):
+        if not self.stopped:
+            self.stopped = True
+            raise RuntimeError("stopped")
+        super()._record(load_id)
+
+
+def test_incremental_mart_resumes_after_a_stop(spark, sf0001):
+    class Stopping(_StopsBeforeRecording, IncrementalCampaignMart):
+        pass
+
+    store = Stopping(spark, sf0001, tempfile.mkdtemp(prefix="adlens-inc-"))
+    store.stopped = True
+    store.advance(jobs.AS_OF_LOAD)
+    store.stopped = False
+    try:
+        store.advance()
+    except RuntimeError:
+        pass
+    store.advance()
+    _same(store.read(), jobs.campaign_mart(spark, sf0001))
+
+
+def test_latest_traffic_resumes_after_a_stop(spark, sf0001):
+    from adlens.operators.loads import latest_load
+    from adlens.plans.incremental import LatestTrafficTable
+    from adlens.sources.raw import read_raw
+
+    class Stopping(_StopsBeforeRecording, LatestTrafficTable):
+        pass
+
+    table = Stopping(spark, sf0001, tempfile.mkdtemp(prefix="adlens-latest-"))
+    table.stopped = True
+    table.advance(jobs.AS_OF_LOAD)
+    table.stopped = False
+    try:
+        table.advance()
+    except RuntimeError:
+        pass
+    table.advance()
+    _same(table.read(), latest_load(read_raw(spark, sf0001, "ga_sources")))
