@@ -33,7 +33,7 @@ class Config:
     funnel_actions: tuple[str, ...] = FUNNEL_ACTIONS
     # Largest number of rows a lookup table (rates, suffix rules, domain map) may have to be
     # broadcast; above it the join falls back to a shuffle join.
-    broadcast_row_limit: int = 2_000_000
+    broadcast_row_limit: int = 1_000_000
 
     @property
     def target(self) -> str | None:

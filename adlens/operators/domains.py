@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from adlens.config import PAID_MEDIA
 from adlens.session import broadcast_if_small, checkpointed
 
-DEFAULT_BROADCAST_LIMIT = 2_000_000
+DEFAULT_BROADCAST_LIMIT = 1_000_000
 
 
 def host_of(source: str | Column) -> Column:

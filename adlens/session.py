@@ -5,8 +5,9 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -46,15 +47,43 @@ def checkpointed(df: DataFrame, name: str = "table") -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+DEFAULT_BROADCAST_BYTES = 256 * 1024 * 1024
+
+
+def estimated_bytes(df: DataFrame) -> Column:
+    """Upper estimate of a row's in-memory size: string and binary lengths plus 8 bytes per
+    other column and per row."""
+    parts = [F.lit(8)]
+    for f in df.schema.fields:
+        if isinstance(f.dataType, (T.StringType, T.BinaryType)):
+            parts.append(F.coalesce(F.octet_length(F.col(f.name)), F.lit(0)) + F.lit(8))
+        else:
+            parts.append(F.lit(8))
+    total = parts[0]
+    for p in parts[1:]:
+        total = total + p
+    return total.cast("bigint")
+
+
+def size_within(df: DataFrame, max_rows: int, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows and about ``max_bytes`` bytes.
+
+    One aggregate job; meant for lookup tables that are small or already materialised.
+    """
+    row = df.agg(F.count(F.lit(1)).alias("rows"), F.sum(estimated_bytes(df)).alias("bytes")).first()
+    return row.rows <= max_rows and (row.bytes or 0) <= max_bytes
+
+
 def row_count_at_most(df: DataFrame, limit: int) -> bool:
     """True when ``df`` has at most ``limit`` rows; stops counting past the limit."""
     return df.limit(limit + 1).count() <= limit
 
 
-def broadcast_if_small(df: DataFrame, limit: int) -> DataFrame:
-    """Marks ``df`` for broadcast only after checking it holds at most ``limit`` rows.
+def broadcast_if_small(df: DataFrame, limit: int, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+    """Marks ``df`` for broadcast only after checking it holds at most ``limit`` rows and
+    about ``max_bytes`` bytes.
 
-    Beyond the limit the frame is returned unchanged and Spark plans a shuffle join (with
+    Beyond either bound the frame is returned unchanged and Spark plans a shuffle join (with
     adaptive skew handling) instead.
     """
-    return F.broadcast(df) if row_count_at_most(df, limit) else df
+    return F.broadcast(df) if size_within(df, limit, max_bytes) else df

@@ -1,6 +1,7 @@
 """Physical plans: lookups are broadcast, filters reach the scan, no Python or cartesian steps."""
 
 from adlens.plans import jobs
+from adlens.plans.pipeline import pipeline
 
 
 def _plan(df) -> str:
@@ -8,16 +9,21 @@ def _plan(df) -> str:
 
 
 def test_rates_and_domains_are_broadcast(spark, sf001):
-    plan = _plan(jobs.campaign_mart(spark, sf001))
-    assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+    plan = _plan(pipeline(spark, sf001).campaign_mart)
+    assert plan.count("BroadcastExchange") >= 2
     for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
         assert bad not in plan
 
 
 def test_scan_prunes_columns(spark, sf001):
-    plan = _plan(jobs.spend_by_channel(spark, sf001))
+    plan = _plan(pipeline(spark, sf001).spend_by_channel)
     assert "ReadSchema" in plan
-    assert "category_name" not in plan
+    assert "category_name" not in plan and "_dlt_load_id" not in plan
+
+
+def test_traffic_scan_reads_only_used_columns(spark, sf001):
+    plan = _plan(pipeline(spark, sf001).traffic_by_channel)
+    assert "_dlt_id" not in plan and "property_id" not in plan
 
 
 def test_funnel_filter_reaches_parquet(spark, sf001):
@@ -26,6 +32,7 @@ def test_funnel_filter_reaches_parquet(spark, sf001):
 
 
 def test_no_python_in_any_mart(spark, sf001):
-    for job in (jobs.source_mart, jobs.event_mart, jobs.item_mart, jobs.rolling_7day_roas):
-        plan = _plan(job(spark, sf001))
+    p = pipeline(spark, sf001)
+    for df in (p.source_mart, p.event_mart, p.item_mart, jobs.rolling_7day_roas(spark, sf001)):
+        plan = _plan(df)
         assert "EvalPython" not in plan and "CartesianProduct" not in plan
