@@ -34,11 +34,18 @@ class Config:
     # Largest number of rows a lookup table (rates, suffix rules, domain map) may have to be
     # broadcast; above it the join falls back to a shuffle join.
     broadcast_row_limit: int = 1_000_000
+    # When set, each tenant's raw tables live in ``<raw_root>/<tenant>/``; marts always go to
+    # the tenant's own ``<tenant>_ads`` database.
+    tenant_raw_folders: bool = False
 
     @property
     def target(self) -> str | None:
         return self.reporting_currency.lower() if self.reporting_currency else None
 
+    def raw_root(self, root: str) -> str:
+        """The folder holding this tenant's raw tables under ``root``."""
+        return f"{root.rstrip('/')}/{self.tenant}" if self.tenant_raw_folders else root
+
     def with_platforms(self, *, google_ads=None, meta_ads=None, sklik=None, glami=None) -> Config:
         return replace(
             self,

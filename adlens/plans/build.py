@@ -53,7 +53,7 @@ def build_marts(
     ``fail_on_check_failures`` a failing check raises after the marts are written.
     """
     config = config or Config()
-    p = Pipeline(Feeds(spark, raw_root), config)
+    p = Pipeline(Feeds(spark, config.raw_root(raw_root)), config)
     publish_views(p.staged_views(), f"{config.tenant}_ads_sources")
     p.materialize("ads_daily", "traffic_by_campaign")
     database = catalog_name(config.tenant, "ads")
@@ -62,6 +62,9 @@ def build_marts(
     for name, df in p.marts().items():
         if name in select:
             tables[name] = replace_table(df, output_root, database, name, version)
+            stored = spark.table(tables[name])
+            key = MART_CHECKS[name][1]
+            replace_table(duplicate_keys(stored, key), output_root, database, f"{name}_duplicates", version)
     replace_table(p.meta_events, output_root, database, "meta_events", version)
     stored = {name: spark.table(t) for name, t in tables.items()}
     checks = replace_table(check_marts(stored), output_root, database, "mart_checks", version)
