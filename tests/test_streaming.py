@@ -96,3 +96,23 @@ def test_latest_traffic_resumes_after_a_stop(spark, sf0001):
         pass
     table.advance()
     _same(table.read(), latest_load(read_raw(spark, sf0001, "ga_sources")))
+
+
+def test_late_rows_across_micro_batches(spark, sf0001):
+    import pyarrow.compute as pc
+    import pyarrow.parquet as pq
+
+    feed = tempfile.mkdtemp(prefix="adlens-feed-")
+    table = pq.read_table(os.path.join(sf0001, "ga_events.parquet"))
+    order = pc.sort_indices(pc.cast(table["_dlt_load_id"], "double"))
+    table = table.take(order)
+    third = table.num_rows // 3
+    for i, (start, stop) in enumerate([(0, third), (third, 2 * third), (2 * third, table.num_rows)]):
+        pq.write_table(table.slice(start, stop - start), os.path.join(feed, f"ga_events-{i}.parquet"))
+    state = tempfile.mkdtemp(prefix="adlens-stream-")
+    job = MartStream(spark, "events", sf0001, state)
+    query = job.start(feed, max_files=1)
+    query.awaitTermination()
+    assert len(os.listdir(os.path.join(state, "landing"))) >= 3
+    expected = jobs.event_mart(spark, sf0001)
+    _same(job.read(expected.columns), expected)
