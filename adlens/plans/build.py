@@ -17,7 +17,7 @@ from adlens.config import Config
 from adlens.operators.quality import MART_CHECKS, check_marts, duplicate_keys, enforce
 from adlens.plans.pipeline import Pipeline
 from adlens.sources.raw import Feeds
-from adlens.sources.sinks import catalog_name, new_version, publish_views, replace_table
+from adlens.sources.sinks import catalog_name, new_version, publish_views, replace_table, replace_table_at
 
 
 def publish_mart(spark: SparkSession, name: str, df: DataFrame, output_root: str, database: str,
@@ -26,11 +26,11 @@ def publish_mart(spark: SparkSession, name: str, df: DataFrame, output_root: str
 
     The mart's not-NULL and unique-key checks run against the stored table and are written
     beside it as ``<name>_checks``; the repeated key combinations themselves go to
-    ``<name>_duplicates``. Returns the stored mart.
+    ``<name>_duplicates``. Returns the stored version, read by its own (immutable) folder.
     """
     version = version or new_version()
-    table = replace_table(df, output_root, database, name, version)
-    stored = spark.table(table)
+    _, path = replace_table_at(df, output_root, database, name, version)
+    stored = spark.read.parquet(path)
     checks = replace_table(check_marts({name: stored}), output_root, database, f"{name}_checks", version)
     key = MART_CHECKS[name][1]
     replace_table(duplicate_keys(stored, key), output_root, database, f"{name}_duplicates", version)

@@ -318,7 +318,7 @@ def _ratio(num: str, den: str, scale: str = "") -> str:
 _MONTH = "CAST(date_trunc('month', date_day) AS DATE)"
 _WEEK = "CAST(date_day - CAST(dayofweek(date_day) AS INTEGER) AS DATE)"
 
-ORACLE_SQL: dict[str, str] = {
+EXPECTED_SQL: dict[str, str] = {
     "stage_google_ads": _with("SELECT * FROM stage_google_ads", domains=False),
     "stage_meta_ads": _with("SELECT * FROM stage_meta_ads", domains=False),
     "stage_sklik": _with("SELECT * FROM stage_sklik", domains=False),
@@ -530,7 +530,7 @@ _SOURCE_MART_SQL = _with("SELECT * FROM source_mart")
 _EVENT_MART_SQL = _with("SELECT * FROM event_mart")
 _ITEM_MART_SQL = _with("SELECT * FROM item_mart")
 
-ORACLE_SQL.update({
+EXPECTED_SQL.update({
     "campaign_mart_unconverted": _with("SELECT * FROM campaign_mart", to=None),
     "source_mart_unconverted": _with("SELECT * FROM source_mart", to=None),
     "campaign_mart_search_only": _with("SELECT * FROM campaign_mart", platforms=("google_ads", "sklik")),

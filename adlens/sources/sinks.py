@@ -50,9 +50,15 @@ def point_table(spark: SparkSession, database: str, table: str, path: str) -> st
 
 def replace_table(df: DataFrame, root: str, database: str, table: str, version: str | None = None) -> str:
     """Replaces ``database.table`` in full with ``df``; returns the qualified table name."""
+    return replace_table_at(df, root, database, table, version)[0]
+
+
+def replace_table_at(df: DataFrame, root: str, database: str, table: str,
+                     version: str | None = None) -> tuple[str, str]:
+    """As ``replace_table``; returns the qualified name and the new version's folder."""
     folder = f"{root.rstrip('/')}/{database}/{table}"
     path = write_version(df, folder, version or new_version())
-    return point_table(df.sparkSession, database, table, path)
+    return point_table(df.sparkSession, database, table, path), path
 
 
 def publish_views(frames: Mapping[str, DataFrame], namespace: str) -> list[str]:
