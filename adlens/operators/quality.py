@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adlens.functions.numbers import is_plain_number
-from adlens.sources.schemas import FACT_TABLES, RAW_SCHEMAS
+from adlens.sources.schemas import FACT_TABLES
 
 # Required (not NULL) columns and unique keys of the four marts.
 MART_CHECKS: dict[str, tuple[tuple[str, ...], tuple[str, ...]]] = {
@@ -104,16 +104,25 @@ def enforce(results: DataFrame) -> None:
 SUPPORTED_CURRENCIES = ("CZK", "EUR", "HUF", "USD")
 
 
-def _measures(table: str) -> list[str]:
-    numeric = ("LongType", "DoubleType")
-    return [f.name for f in RAW_SCHEMAS[table].fields if type(f.dataType).__name__ in numeric]
+# Numeric measure columns of each fact table (identifiers such as campaign ids are not measures).
+MEASURES = {
+    "gads_campaigns": ("impressions", "clicks", "conversions", "conversions_value", "cost_micros"),
+    "meta_campaigns": ("impressions", "inline_link_clicks", "spend"),
+    "sklik_campaigns": ("impressions", "clicks", "conversions", "conversion_value", "total_money"),
+    "glami_categories": ("exit_clicks", "orders", "gmv", "costs"),
+    "ga_sources": ("sessions", "engaged_sessions", "total_users", "new_users", "ecommerce_purchases",
+                   "purchase_revenue"),
+    "ga_events": ("event_count", "event_value"),
+    "ga_items": ("items_viewed", "items_viewed_in_list", "items_added_to_cart", "items_checked_out",
+                 "items_purchased", "item_revenue"),
+}
 
 
 def validation_flags(table: str, raw: DataFrame) -> DataFrame:
     """Raw rows of one fact table with ``rules``: the names of the rules each row breaks."""
     date_col, currency_col = FACT_TABLES[table]
     negative = F.lit(False)
-    for m in _measures(table):
+    for m in MEASURES[table]:
         negative = negative | F.coalesce(F.col(m) < 0, F.lit(False))
     rules = F.array(
         F.when(F.col(date_col).isNull(), F.lit("missing_date")),

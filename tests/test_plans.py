@@ -36,3 +36,11 @@ def test_no_python_in_any_mart(spark, sf001):
     for df in (p.source_mart, p.event_mart, p.item_mart, jobs.rolling_7day_roas(spark, sf001)):
         plan = _plan(df)
         assert "EvalPython" not in plan and "CartesianProduct" not in plan
+
+
+def test_disabled_platforms_are_never_scanned(spark, sf001):
+    from adlens.config import Config
+
+    plan = _plan(pipeline(spark, sf001, Config().with_platforms(meta_ads=False, glami=False)).ads_daily)
+    assert "gads_campaigns" in plan and "sklik_campaigns" in plan
+    assert "meta_campaigns" not in plan and "glami_categories" not in plan

@@ -53,3 +53,10 @@ def test_quarantine_meta_values(spark):
     got = sorted(((r.table_name, r.value) for r in quarantine_meta_values(actions, values).collect()), key=key)
     assert got == sorted([("actions", ""), ("actions", "NaN"), ("actions", "n/a"), ("actions", None),
                           ("action_values", "1,234.50"), ("action_values", " 7")], key=key)
+
+
+def test_identifiers_are_not_measures(spark):
+    rows = [{"date": D, "account_id": "a", "id": -5, "config_group": "cz", "currency_code": "CZK",
+             "impressions": 1, "_dlt_load_id": "1"}]
+    got = raw_feed_validation({"gads_campaigns": raw_frame(spark, "gads_campaigns", rows)}).collect()
+    assert got == []
