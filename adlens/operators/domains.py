@@ -146,6 +146,21 @@ def domain_map(
     return broadcast_if_small(mapping, broadcast_limit)
 
 
+def with_registered_domain(
+    df: DataFrame, column: str, rules: DataFrame, out: str = "registered_domain",
+    broadcast_limit: int = DEFAULT_BROADCAST_LIMIT,
+) -> DataFrame:
+    """Adds the registrable domain of ``column`` as ``out`` (NULL when there is none).
+
+    Built from the distinct values of ``column`` (see ``domain_map``) and joined back, so
+    each distinct value is parsed once however many rows carry it.
+    """
+    mapping = domain_map(df, rules, source=column, broadcast_limit=broadcast_limit)
+    m = mapping.select(F.col("source").alias("__value"), F.col("registered_domain").alias(out))
+    joined = df.join(m, df[column] == m["__value"], "left")
+    return joined.select(*[df[c] for c in df.columns], F.col(out))
+
+
 def clean_channels(
     df: DataFrame,
     rules: DataFrame | None = None,

@@ -69,3 +69,14 @@ def test_clean_channels(spark):
         ("facebook.com", "raw"),
         (None, None),
     ]
+
+
+def test_with_registered_domain_keeps_every_row(spark):
+    from adlens.operators.domains import with_registered_domain
+
+    df = spark.createDataFrame([("l.facebook.com", 1), ("l.facebook.com", 2), (None, 3), ("co.uk", 4)],
+                               "referrer string, n int")
+    rules = spark.createDataFrame([(r,) for r in RULES], "rule string")
+    got = sorted((tuple(r) for r in with_registered_domain(df, "referrer", rules).collect()), key=lambda r: r[1])
+    assert got == [("l.facebook.com", 1, "facebook.com"), ("l.facebook.com", 2, "facebook.com"),
+                   (None, 3, None), ("co.uk", 4, None)]
