@@ -13,20 +13,22 @@ from pyspark.sql import types as T
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and intermediate tables.
 
-    Taken from ``spark.checkpoint.dir``. Only a local session without one gets a fresh
-    temporary folder; on a cluster the setting is required, since a machine-local folder would
-    not survive the loss of that machine.
+    Taken from the context's checkpoint folder or the ``spark.checkpoint.dir`` setting. Only a
+    local session without either gets a fresh temporary folder; on a cluster the setting is
+    required, since a machine-local folder would not survive the loss of that machine.
     """
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        if not sc.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-        configured = tempfile.mkdtemp(prefix="adlens-")
-    sc.setCheckpointDir(configured)
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        sc = None
+    if sc is not None and sc.getCheckpointDir():
+        return sc.getCheckpointDir().rstrip("/")
+    if configured:
+        return configured.rstrip("/")
+    if sc is None or not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="adlens-"))
     return sc.getCheckpointDir().rstrip("/")
 
 
