@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from adlens.functions.dates import grain, month_start, week_start
+from adlens.functions.dates import month_start, week_start
 from adlens.functions.numbers import change, decimal_sum, ratio
 from adlens.sources.schemas import CONVERTED
 

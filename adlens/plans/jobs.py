@@ -1,8 +1,10 @@
 """Named jobs over a folder of raw feeds.
 
 Every function takes ``(spark, root)``, where ``root`` holds one Parquet dataset per raw table,
-and returns a lazy DataFrame. These are the entry points a scheduler or notebook calls; each
-composes the operators through a ``Pipeline`` so Catalyst sees the whole chain at once.
+and returns a DataFrame. These are the entry points a scheduler or notebook calls; each composes
+the operators through a ``Pipeline`` so Catalyst sees the whole chain at once. Queries are lazy;
+jobs that maintain a stored table (the marts, the build, incremental and streaming maintenance,
+quarantine) write it under the shared folder first and return what was stored.
 """
 
 from __future__ import annotations
