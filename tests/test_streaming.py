@@ -35,7 +35,7 @@ def test_stream_restart_and_replay_do_not_double_count(spark, sf0001):
     _same(job.read(expected.columns), expected)
     # Replaying an already-processed batch id replaces that batch instead of adding to it.
     copy = os.path.join(tempfile.mkdtemp(prefix="adlens-replay-"), "batch")
-    spark.read.parquet(os.path.join(state, "landing", "batch_id=0")).write.parquet(copy)
+    spark.read.parquet(os.path.join(state, "landing")).where("batch_id = 0").drop("batch_id").write.parquet(copy)
     batch = spark.read.parquet(copy)
     job.process_batch(batch, 0)
     _same(job.read(expected.columns), expected)
@@ -113,6 +113,7 @@ def test_late_rows_across_micro_batches(spark, sf0001):
     job = MartStream(spark, "events", sf0001, state)
     query = job.start(feed, max_files=1)
     query.awaitTermination()
-    assert len(os.listdir(os.path.join(state, "landing"))) >= 3
+    landed = spark.read.parquet(os.path.join(state, "landing"))
+    assert landed.select("batch_id").distinct().count() == 3
     expected = jobs.event_mart(spark, sf0001)
     _same(job.read(expected.columns), expected)
