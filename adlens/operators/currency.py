@@ -5,7 +5,7 @@ pair rates per day (``a_to_b = q(b) / q(a)``, rounded to 5 places), and ``conver
 the same day's pair rates to facts with a left equi-join on ``date_day``.
 
 The rate table has one row per day (a few days have a revised second row), so it is broadcast
-after a row-count check: the facts are never shuffled for the lookup, however large they are
+after a check of its rows and bytes: the facts are never shuffled for the lookup, however large they are
 or however skewed their days. A day with two rate rows doubles its facts, as a plain left join
 does; ``rate_day_duplicates`` reports such days.
 """

@@ -9,11 +9,11 @@ The work runs once per *distinct* source, not per traffic row:
 
 1. normalise each distinct source to a host and explode it into its trailing label runs
    (``a.b.c`` -> ``c``, ``b.c``, ``a.b.c``), each also in wildcard form (``*.c``);
-2. equi-join the candidates to the rules (broadcast after a row-count check);
+2. equi-join the candidates to the rules (broadcast after a check of its rows and bytes);
 3. keep, per source, an exception's length minus one, else the longest matching rule;
 4. join the small source -> domain map back to the facts.
 
-The map is materialised in the shared checkpoint folder and broadcast only after its row count
+The map is materialised in the shared checkpoint folder and broadcast only after its size
 is checked; a hot source (a third of all rows) then costs nothing extra. Past the limit the
 join back is a shuffle join on ``source`` and adaptive execution splits the hot partition.
 """
@@ -137,7 +137,7 @@ def domain_map(
     broadcast_limit: int = DEFAULT_BROADCAST_LIMIT,
 ) -> DataFrame:
     """Materialised ``source -> registered_domain`` map over the distinct sources of ``facts``,
-    marked for broadcast when its row count is within ``broadcast_limit``."""
+    marked for broadcast when it holds at most ``broadcast_limit`` rows and 256 MB."""
     frames = facts if isinstance(facts, list) else [facts]
     sources = frames[0].select(F.col(source).alias("source"))
     for f in frames[1:]:
