@@ -53,7 +53,7 @@ def build_marts(
     ``fail_on_check_failures`` a failing check raises after the marts are written.
     """
     config = config or Config()
-    p = Pipeline(Feeds(spark, config.raw_root(raw_root)), config)
+    p = Pipeline(Feeds(spark, config.raw_root(raw_root)), config).share_domain_map()
     publish_views(p.staged_views(), f"{config.tenant}_ads_sources")
     p.materialize("ads_daily", "traffic_by_campaign")
     database = catalog_name(config.tenant, "ads")

@@ -61,17 +61,40 @@ class Pipeline:
     def suffix_rules(self) -> DataFrame:
         return self.feeds["suffix_rules"]
 
+    @cached_property
+    def renamed_traffic(self) -> DataFrame:
+        return S.rename_traffic(self.feeds["ga_sources"])
+
+    @cached_property
+    def renamed_events(self) -> DataFrame:
+        return S.rename_events(self.feeds["ga_events"])
+
+    @cached_property
+    def traffic_domains(self) -> DataFrame:
+        return domain_map(self.renamed_traffic, self.suffix_rules, broadcast_limit=self.config.broadcast_row_limit)
+
+    @cached_property
+    def event_domains(self) -> DataFrame:
+        return domain_map(self.renamed_events, self.suffix_rules, broadcast_limit=self.config.broadcast_row_limit)
+
+    def share_domain_map(self) -> Pipeline:
+        """Builds one source -> domain map over traffic and events together (one distinct, one
+        stored table) for jobs that stage both."""
+        shared = domain_map([self.renamed_traffic, self.renamed_events], self.suffix_rules,
+                            broadcast_limit=self.config.broadcast_row_limit)
+        self.__dict__["traffic_domains"] = shared
+        self.__dict__["event_domains"] = shared
+        return self
+
     @cached_property
     def stage_traffic(self) -> DataFrame:
-        renamed = S.rename_traffic(self.feeds["ga_sources"])
-        mapping = domain_map(renamed, self.suffix_rules, broadcast_limit=self.config.broadcast_row_limit)
-        return clean_channels(renamed, paid_media=self.config.paid_media, mapping=mapping)
+        return clean_channels(self.renamed_traffic, paid_media=self.config.paid_media,
+                              mapping=self.traffic_domains)
 
     @cached_property
     def stage_events(self) -> DataFrame:
-        renamed = S.rename_events(self.feeds["ga_events"])
-        mapping = domain_map(renamed, self.suffix_rules, broadcast_limit=self.config.broadcast_row_limit)
-        return clean_channels(renamed, paid_media=self.config.paid_media, mapping=mapping)
+        return clean_channels(self.renamed_events, paid_media=self.config.paid_media,
+                              mapping=self.event_domains)
 
     @cached_property
     def stage_items(self) -> DataFrame:
