@@ -44,3 +44,10 @@ def test_disabled_platforms_are_never_scanned(spark, sf001):
     plan = _plan(pipeline(spark, sf001, Config().with_platforms(meta_ads=False, glami=False)).ads_daily)
     assert "gads_campaigns" in plan and "sklik_campaigns" in plan
     assert "meta_campaigns" not in plan and "glami_categories" not in plan
+
+
+def test_domains_parse_each_distinct_source_once(spark, sf001):
+    plan = _plan(jobs.registered_domains(spark, sf001))
+    assert plan.count("FileScan parquet") == 3  # ga_sources, ga_events, suffix_rules
+    scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "session_source" in line]
+    assert scans and all("regexp_replace" not in line for line in scans)
