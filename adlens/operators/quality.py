@@ -40,10 +40,9 @@ def duplicate_keys(df: DataFrame, key: Sequence[str]) -> DataFrame:
 
 def _mart_check_rows(name: str, mart: DataFrame, not_null: Sequence[str], key: Sequence[str]) -> DataFrame:
     """All checks of one mart from a single grouped pass over its key."""
-    cols = list(dict.fromkeys([*key, *not_null]))
-    groups = mart.groupBy(*cols).agg(F.count(F.lit(1)).alias("__rows"))
-    if list(cols) != list(key):
+    if not set(not_null) <= set(key):
         raise ValueError("required columns of a mart must be part of its unique key")
+    groups = mart.groupBy(*key).agg(F.count(F.lit(1)).alias("__rows"))
     agg = groups.agg(
         *[F.coalesce(F.sum(F.when(F.col(c).isNull(), F.col("__rows"))), F.lit(0)).cast("bigint").alias(f"null__{c}")
           for c in not_null],
