@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,18 @@ def texts(batch: pa.RecordBatch, column: str) -> list[str]:
     return batch.column(column).fill_null("").to_pylist()
 
 
+class _Rows(dict):
+    """Row numbers by chunk; a chunk seen for the first time gets the next one."""
+
+    def __init__(self):
+        self.new: list[str] = []
+
+    def __missing__(self, chunk: str) -> int:
+        self[chunk] = row = len(self)
+        self.new.append(chunk)
+        return row
+
+
 class ChunkTable:
     """Token ids of distinct chunks of text, each encoded once.
 
@@ -38,28 +51,33 @@ class ChunkTable:
     table starts anew when it holds more than ``limit`` chunks, so memory stays bounded.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]], limit: int = 300_000):
+    def __init__(self, encode: Callable[[list[str]], list[list[int]]], limit: int = 400_000):
         self._encode, self._limit = encode, limit
         self._clear()
 
     def _clear(self) -> None:
-        self._row: dict[str, int] = {}
+        self._row = _Rows()
         self._ids = np.zeros(0, np.uint32)
         self._end = np.zeros(1, np.int64)
 
+    @property
+    def encoded(self) -> int:
+        """Number of chunks that have their ids."""
+        return len(self._end) - 1
+
     def rows(self, chunks: list[str]) -> np.ndarray:
         """Row numbers of ``chunks``, valid until the next call."""
         if len(self._row) > self._limit:
             self._clear()
-        new = list(set(chunks).difference(self._row))
-        if new:
-            found = self._encode(new)
-            self._row.update(zip(new, range(len(self._row), len(self._row) + len(new))))
+        rows = np.fromiter(map(self._row.__getitem__, chunks), np.int64, len(chunks))
+        if self._row.new:
+            found = self._encode(self._row.new)
+            self._row.new = []
             lengths = np.fromiter(map(len, found), np.int64, len(found))
-            flat = np.fromiter((i for ids in found for i in ids), np.uint32, int(lengths.sum()))
+            flat = np.fromiter(chain.from_iterable(found), np.uint32, int(lengths.sum()))
             self._ids = np.concatenate([self._ids, flat])
             self._end = np.concatenate([self._end, self._end[-1] + np.cumsum(lengths)])
-        return np.fromiter(map(self._row.__getitem__, chunks), np.int64, len(chunks))
+        return rows
 
     def gather(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of ``rows`` in order, and how many each row has."""

@@ -8,8 +8,10 @@ each length. With many lengths to choose from nearly every window fills exactly.
 
 from __future__ import annotations
 
+import string
 from bisect import bisect_right, insort
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -20,17 +22,49 @@ from tokenizers import Tokenizer
 from adlens.llm.batches import ChunkTable, text_slices, texts
 
 
-def fullest_subset(lengths: list[int], counts: dict[int, int], space: int) -> dict[int, int]:
+def word_encoder(tokenizer_json: str) -> Callable[[list[str]], list[list[int]]]:
+    """Encodes words as the tokenizer does, with a short way for the plain ones.
+
+    The tokenizer must lower-case its input and take runs of letters and runs of punctuation
+    apart. Words of ASCII letters, alone or before punctuation, then go straight to its merges;
+    all others take its whole way.
+    """
+    tokenizer = Tokenizer.from_str(tokenizer_json)
+    merges = tokenizer.model
+
+    @lru_cache(maxsize=200_000)
+    def run_ids(run: str) -> list[int]:
+        return [t.id for t in merges.tokenize(run)]
+
+    def encode(words: list[str]) -> list[list[int]]:
+        found: list[list[int]] = []
+        rest = []
+        for word in words:
+            stem = word.rstrip(string.punctuation)
+            if stem.isalpha() and stem.isascii():
+                tail = word[len(stem) :]
+                found.append(run_ids(stem.lower()) + run_ids(tail) if tail else run_ids(stem.lower()))
+            else:
+                rest.append((len(found), word))
+                found.append([])
+        for (i, _), e in zip(rest, tokenizer.encode_batch_fast([w for _, w in rest], add_special_tokens=False)):
+            found[i] = e.ids
+        return found
+
+    return encode
+
+
+def fullest_subset(lengths: list[int], count: Callable[[int], int], space: int) -> dict[int, int]:
     """How many of each length to take so that their sum comes closest to ``space`` from below.
 
-    ``lengths`` is ascending and ``counts`` says how many there are of each. Bit ``s`` of the
+    ``lengths`` is ascending and ``count`` says how many there are of one. Bit ``s`` of the
     bitset is set when some choice sums to ``s``; each step adds one group of equal items, and
     the bitsets of all steps lead back from the best sum to the choice.
     """
     within = (1 << (space + 1)) - 1
     reached, steps = 1, []
     for length in reversed(lengths[: bisect_right(lengths, space)]):
-        left, group = min(counts[length], space // length), 1
+        left, group = min(count(length), space // length), 1
         while left and not reached >> space & 1:
             group = min(group, left)
             steps.append((length, group, reached))
@@ -78,8 +112,7 @@ class Pool:
         """The items of one window. Only when no choice fills it is another item cut to fit."""
         chosen = [self._take(self._lengths[-1])]
         space = self.window - len(chosen[0][2])
-        counts = {n: len(i) for n, i in self._items.items()} if len(self._lengths) < 64 else _Counts(self._items)
-        for length, count in fullest_subset(self._lengths, counts, space).items():
+        for length, count in fullest_subset(self._lengths, lambda n: len(self._items[n]), space).items():
             chosen += [self._take(length) for _ in range(count)]
             space -= length * count
         if space and self._lengths:
@@ -89,16 +122,6 @@ class Pool:
         return chosen
 
 
-class _Counts:
-    """Counts of items by length, looked up when needed."""
-
-    def __init__(self, items: dict[int, list]):
-        self._items = items
-
-    def __getitem__(self, length: int) -> int:
-        return len(self._items[length])
-
-
 def pack(
     docs: DataFrame,
     tokenizer_path: str,
@@ -126,9 +149,7 @@ def pack(
     columns = ["id", "start", "length", "tokens", "doc_tokens", "sequence_id", "offset"]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer.from_str(model.value)
-        encode = lambda new: [e.ids for e in tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-        table, pool = ChunkTable(encode), Pool(window)
+        table, pool = ChunkTable(word_encoder(model.value)), Pool(window)
         sequence = TaskContext.get().partitionId() << 40
         out: list[tuple] = []
         id_type = None

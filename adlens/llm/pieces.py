@@ -67,7 +67,7 @@ def encode_decode(docs: DataFrame, model_path: str, id_column: str = "doc_id", t
         decoded: list[str] = []
 
         def encode(new: list[str]) -> list[list[int]]:
-            if not table._row:
+            if not table.encoded:
                 decoded.clear()
             ids = [i if chunk else [mark] for chunk, i in zip(new, processor.encode(new, num_threads=1))]
             decoded.extend(processor.decode(ids, num_threads=1))
