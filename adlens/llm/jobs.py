@@ -11,6 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adlens.llm.ngram_join import near_duplicates
 from adlens.llm.packing import pack
 from adlens.llm.pieces import encode_decode
 
@@ -46,3 +47,8 @@ def packed_pieces(docs: DataFrame) -> DataFrame:
     return packed.select(
         "doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
+
+
+def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
+    """The group of near copies that each document belongs to."""
+    return near_duplicates(table(spark, root, "documents"), size=5, percent=75)
