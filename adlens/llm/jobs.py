@@ -11,9 +11,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adlens.llm.fingerprints import as_text, fingerprints, likeness, paragraph_hashes, vector, with_next
 from adlens.llm.ngram_join import near_duplicates
 from adlens.llm.packing import pack
 from adlens.llm.pieces import encode_decode
+from adlens.llm.sharding import shuffled_shards
 
 
 def tokenizer_file(name: str) -> str:
@@ -52,3 +54,44 @@ def packed_pieces(docs: DataFrame) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """The group of near copies that each document belongs to."""
     return near_duplicates(table(spark, root, "documents"), size=5, percent=75)
+
+
+def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    """Fingerprints of every document and of its text after an edit that replaces its end.
+
+    The edit puts the beginning of the next document in place of a text's last quarter. The two
+    likenesses show that an edited text stays near its origin and another text does not.
+    """
+    ranges = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    prints = fingerprints(table(spark, root, "documents")).select("doc_id", F.struct("text", "vector").alias("own"))
+    rows = with_next(prints, "doc_id", "own", "next", ranges)
+    chars = F.char_length("own.text")
+    cut = F.floor(chars / 4).cast("int")
+    edited = F.concat(F.left("own.text", chars - cut), F.left("next.text", cut))
+    rows = rows.withColumn("n_chars", chars.cast("bigint")).withColumn("edited", edited)
+    rows = rows.withColumn("edited_vector", vector(paragraph_hashes(F.col("edited"))))
+    return rows.select(
+        "doc_id",
+        "n_chars",
+        F.sha2("edited", 256).alias("edited_sha256"),
+        as_text(F.col("own.vector")).alias("fingerprint"),
+        as_text(F.col("edited_vector")).alias("edited_fingerprint"),
+        likeness(F.col("own.vector"), F.col("edited_vector")).alias("near_edited"),
+        likeness(F.col("own.vector"), F.col("next.vector")).alias("near_next"),
+    )
+
+
+def training_shards(spark: SparkSession, root: str) -> DataFrame:
+    """The shard and slot of every document in a random order over eight shards."""
+    docs = table(spark, root, "documents")
+    bytes_ = F.coalesce(F.octet_length("text"), F.lit(0)) + 1
+    placed = shuffled_shards(docs.select("doc_id", "text"), bytes_, "doc_id", shards=8, seed=20)
+    return placed.select(
+        "doc_id",
+        bytes_.cast("bigint").alias("size"),
+        F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
