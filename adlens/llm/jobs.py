@@ -15,7 +15,9 @@ from adlens.llm.fingerprints import as_text, fingerprints, likeness, paragraph_h
 from adlens.llm.ngram_join import near_duplicates
 from adlens.llm.packing import pack
 from adlens.llm.pieces import encode_decode
+from adlens.llm.quality_rules import judged, signals
 from adlens.llm.sharding import shuffled_shards
+from adlens.session import checkpointed
 
 
 def tokenizer_file(name: str) -> str:
@@ -95,3 +97,16 @@ def training_shards(spark: SparkSession, root: str) -> DataFrame:
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def rule_verdicts(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The counts of every document and whether the quality rules keep it."""
+    measured = checkpointed(signals(docs), "signals")
+    return judged(measured, labels).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"
+    )
+
+
+def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Quality rules over all documents, with cutoffs proven on the labelled ones."""
+    return rule_verdicts(table(spark, root, "documents"), table(spark, root, "labels"))
