@@ -12,12 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlens.llm.fingerprints import as_text, fingerprints, likeness, paragraph_hashes, vector, with_next
+from adlens.llm.licenses import scan_licenses
 from adlens.llm.ngram_join import near_duplicates
 from adlens.llm.packing import pack
 from adlens.llm.pieces import encode_decode
 from adlens.llm.quality_rules import judged, signals
 from adlens.llm.sharding import shuffled_shards
-from adlens.session import checkpointed
+from adlens.llm.warc import read_captures, write_archives
+from adlens.session import checkpointed, scratch_path
 
 
 def tokenizer_file(name: str) -> str:
@@ -110,3 +112,38 @@ def rule_verdicts(docs: DataFrame, labels: DataFrame) -> DataFrame:
 def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Quality rules over all documents, with cutoffs proven on the labelled ones."""
     return rule_verdicts(table(spark, root, "documents"), table(spark, root, "labels"))
+
+
+def license_finds(spark: SparkSession, root: str) -> DataFrame:
+    """Licence phrases and notices in every document, with a score of how sure the finds are.
+
+    An exact phrase scores 1, a notice the share of its letters that are unchanged.
+    """
+    found = scan_licenses(table(spark, root, "documents"))
+    starts = F.transform("phrases", lambda p: p.first_word)
+    joined = lambda labels: F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+    base, own = F.transform("phrases", lambda p: p.label), F.transform("notices", lambda n: n.label)
+    sure = F.transform("notices", lambda n: F.greatest(1 - n.edits / (n.end - n.start), F.lit(0.0)))
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size("phrases").cast("bigint").alias("n_base"),
+        F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"),
+        joined(base).alias("base_labels"),
+        joined(F.concat(base, own)).alias("labels"),
+        F.when(F.size("phrases") > 0, 1.0).otherwise(F.coalesce(F.array_max(sure), F.lit(0.0))).alias("score"),
+    )
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Writes all pages to web archives, reads these back and lists what each page's capture holds."""
+    archives = scratch_path(spark, "archives")
+    write_archives(table(spark, root, "pages"), archives)
+    return read_captures(spark, archives).select(
+        "page_id",
+        F.col("response.payload_bytes").alias("payload_bytes"),
+        F.col("response.payload_digest").alias("payload_digest"),
+        F.col("response.type").alias("record_type"),
+        F.col("response.refers_to").alias("refers_to"),
+    )
