@@ -18,6 +18,7 @@ from adlens.llm.packing import pack
 from adlens.llm.pieces import encode_decode
 from adlens.llm.quality_rules import judged, signals
 from adlens.llm.sharding import shuffled_shards
+from adlens.llm.toxicity import toxicity
 from adlens.llm.warc import read_captures, write_archives
 from adlens.session import checkpointed, scratch_path
 
@@ -147,3 +148,9 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
         F.col("response.type").alias("record_type"),
         F.col("response.refers_to").alias("refers_to"),
     )
+
+
+def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The chance that each document is toxic, learnt from the labelled ones."""
+    scored = toxicity(table(spark, root, "documents"), table(spark, root, "labels"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
