@@ -16,6 +16,7 @@ from adlens.llm.licenses import scan_licenses
 from adlens.llm.ngram_join import near_duplicates
 from adlens.llm.packing import pack
 from adlens.llm.pieces import encode_decode
+from adlens.llm.quality import quality
 from adlens.llm.quality_rules import judged, signals
 from adlens.llm.sharding import shuffled_shards
 from adlens.llm.toxicity import toxicity
@@ -154,3 +155,13 @@ def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
     """The chance that each document is toxic, learnt from the labelled ones."""
     scored = toxicity(table(spark, root, "documents"), table(spark, root, "labels"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """The chance that each document is of good quality, learnt from the labelled ones."""
+    return quality_predictions(table(spark, root, "documents"), table(spark, root, "labels"))
+
+
+def quality_predictions(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Quality scores with the verdict: only documents that are clearly bad are predicted 0."""
+    return quality(docs, labels).withColumn("predicted", (F.col("score") >= 0.3).cast("int"))

@@ -28,11 +28,25 @@ from adlens.session import broadcast_if_small, checkpointed
 
 LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 MIX = [np.uint64(m) for m in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)]
+GRAM_BYTES = 6
 CELL_BITS = 20
-CELL_SHIFT = np.uint64(64 - CELL_BITS)
+CELL_SHIFT = np.uint64(8 * GRAM_BYTES - CELL_BITS)
 BLOCK = 1 << 14
 
 
+def to_bytes(grams: np.ndarray) -> bytes:
+    """Hashes of 48 bits in six bytes each."""
+    return grams.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :GRAM_BYTES].tobytes()
+
+
+def from_bytes(data: bytes) -> np.ndarray:
+    """The hashes that ``to_bytes`` wrote."""
+    own = np.frombuffer(data, np.uint8).reshape(-1, GRAM_BYTES)
+    whole = np.zeros((len(own), 8), np.uint8)
+    whole[:, :GRAM_BYTES] = own
+    return whole.view("<u8").ravel()
+
+
 def shingle_hashes(texts: list[str], size: int) -> list[np.ndarray]:
     """The distinct hashes of each text's word n-grams, in order of value.
 
@@ -46,6 +60,7 @@ def shingle_hashes(texts: list[str], size: int) -> list[np.ndarray]:
     for i in range(size):
         grams = (grams ^ words[i : i + len(grams)]) * MIX[i % 3]
         grams ^= grams >> np.uint64(29)
+    grams >>= np.uint64(64 - 8 * GRAM_BYTES)
     out, start = [], 0
     for part, length in zip(parts, lengths):
         if length >= size:
@@ -53,7 +68,7 @@ def shingle_hashes(texts: list[str], size: int) -> list[np.ndarray]:
             out.append(own[np.r_[True, own[1:] != own[:-1]]])
         else:
             whole = [xxhash.xxh3_64_intdigest(b" ".join(part), seed=length)] if part else []
-            out.append(np.array(whole, np.uint64))
+            out.append(np.array(whole, np.uint64) >> np.uint64(64 - 8 * GRAM_BYTES))
         start += length
     return out
 
@@ -71,7 +86,7 @@ def shingle_sets(docs: DataFrame, size: int, id_column: str, text_column: str) -
         for batch in text_slices(batches, "text"):
             nodes, sizes, grams = [], [], []
             for own in shingle_hashes(texts(batch, "text"), size):
-                data = own.tobytes()
+                data = to_bytes(own)
                 node = xxhash.xxh3_64_intdigest(data) - (1 << 63) if data else None
                 nodes.append(node)
                 sizes.append(len(own))
@@ -96,7 +111,7 @@ def gram_order(sets: DataFrame) -> np.ndarray:
         cells = np.zeros(1 << CELL_BITS, np.int64)
         for batch in text_slices(batches, "grams"):
             data = b"".join(batch.column("grams").drop_null().to_pylist())
-            cells += np.bincount((np.frombuffer(data, np.uint64) >> CELL_SHIFT).astype(np.int64), minlength=len(cells))
+            cells += np.bincount((from_bytes(data) >> CELL_SHIFT).astype(np.int64), minlength=len(cells))
         blocks = cells.reshape(-1, BLOCK)
         yield pa.RecordBatch.from_arrays(
             [pa.array(range(len(blocks)), pa.int32()), pa.array([b.tobytes() for b in blocks], pa.binary())],
@@ -124,7 +139,7 @@ def gram_order(sets: DataFrame) -> np.ndarray:
 
 def in_order(data: bytes, place: np.ndarray) -> np.ndarray:
     """A set's n-grams as numbers whose order is the global order, sorted."""
-    grams = np.frombuffer(data, np.uint64)
+    grams = from_bytes(data)
     rest = (np.uint64(1) << CELL_SHIFT) - np.uint64(1)
     return np.sort((place[grams >> CELL_SHIFT] << CELL_SHIFT) | (grams & rest))
 
@@ -159,7 +174,7 @@ def fragments(sets: DataFrame, place, count: int) -> DataFrame:
     """The sets cut at ``count`` equal ranges of the global order: ``node``, ``fragment``, ``grams``."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        width = np.uint64((1 << 64) // count)
+        width = np.uint64((1 << 8 * GRAM_BYTES) // count)
         for batch in text_slices(batches, "grams"):
             nodes, numbers, parts = [], [], []
             for node, data in zip(batch.column("node").to_pylist(), batch.column("grams").to_pylist()):
@@ -195,17 +210,34 @@ def pairs_of(joined: DataFrame, a: str, b: str) -> DataFrame:
     return joined.select(F.least(x, y).alias("a"), F.greatest(x, y).alias("b"), sizes.alias("sizes")).distinct()
 
 
+def overlaps(pairs: DataFrame, parts: DataFrame) -> DataFrame:
+    """Adds ``overlap``: the common n-grams of each pair, counted per fragment and summed."""
+    first = parts.select(F.col("node").alias("a"), "fragment", F.col("grams").alias("grams_a"))
+    second = parts.select(F.col("node").alias("b"), "fragment", F.col("grams").alias("grams_b"))
+    shared = pairs.select("a", "b").join(first, "a").join(second, ["b", "fragment"])
+    counts = shared.select("a", "b", F.size(F.array_intersect("grams_a", "grams_b")).alias("overlap"))
+    counts = counts.groupBy("a", "b").agg(F.sum("overlap").alias("overlap"))
+    return pairs.join(counts, ["a", "b"], "left").withColumn("overlap", F.coalesce("overlap", F.lit(0)))
+
+
 def links(pairs: DataFrame, sets: DataFrame, place, percent: int, cuts: int) -> DataFrame:
-    """The pairs whose sets are alike enough: overlaps are counted per fragment, then summed."""
+    """The pairs whose sets are alike enough.
+
+    Overlaps are counted in the first quarter of the fragments, which hold the rare n-grams.
+    Most sets that only share common passages differ too much there already; the others are
+    counted in the rest.
+    """
     nodes = checkpointed(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "nodes")
     wanted = sets.where("grams IS NOT NULL").join(broadcast_if_small(nodes, 2_000_000), "node", "left_semi")
     parts = checkpointed(fragments(wanted, place, cuts).dropDuplicates(["node", "fragment"]), "fragments")
-    first = parts.select(F.col("node").alias("a"), "fragment", F.col("grams").alias("grams_a"))
-    second = parts.select(F.col("node").alias("b"), "fragment", F.col("grams").alias("grams_b"))
-    shared = pairs.join(first, "a").join(second, ["b", "fragment"])
-    counts = shared.select("a", "b", "sizes", F.size(F.array_intersect("grams_a", "grams_b")).alias("overlap"))
-    overlaps = counts.groupBy("a", "b", "sizes").agg(F.sum("overlap").alias("overlap"))
-    return overlaps.where(enough(F.col("overlap"), F.col("sizes"), percent)).select("a", "b")
+    early = F.col("fragment") < max(1, cuts // 4)
+    rest = parts.groupBy("node").agg(F.sum(F.when(early, 0).otherwise(F.size("grams"))).alias("rest"))
+    begun = overlaps(pairs, parts.where(early)).withColumnRenamed("overlap", "begun")
+    begun = begun.join(rest.select(F.col("node").alias("a"), F.col("rest").alias("rest_a")), "a")
+    begun = begun.join(rest.select(F.col("node").alias("b"), F.col("rest").alias("rest_b")), "b")
+    possible = enough(F.col("begun") + F.least("rest_a", "rest_b"), F.col("sizes"), percent)
+    counted = overlaps(checkpointed(begun.where(possible), "possible"), parts.where(~early))
+    return counted.where(enough(F.col("begun") + F.col("overlap"), F.col("sizes"), percent)).select("a", "b")
 
 
 def near_duplicates(

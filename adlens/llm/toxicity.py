@@ -32,7 +32,7 @@ def subwords(word: str) -> list[int]:
     return [zlib.crc32(g.encode()) % BUCKETS for g in (marked, *grams)]
 
 
-class _Adam:
+class Adam:
     """Steps of gradient descent with running moments for one array."""
 
     def __init__(self, values: np.ndarray, rate: float):
@@ -47,7 +47,7 @@ class _Adam:
         self.values -= self.rate * mean / (np.sqrt(square) + 1e-8)
 
 
-def train(documents: list[str], labels: list[int], dimensions: int = 8, epochs: int = 80, least_documents: int = 10) -> np.ndarray:
+def train(documents: list[str], labels: list[int], dimensions: int = 8, epochs: int = 120, least_documents: int = 5) -> np.ndarray:
     """Class scores of every bucket, and in the last row the softmax's bias.
 
     As document vectors are means and the softmax is linear, a bucket's vector enters a score only
@@ -66,9 +66,9 @@ def train(documents: list[str], labels: list[int], dimensions: int = 8, epochs:
     weight = count * SCALE / np.maximum(np.bincount(doc, count * lengths[word], len(documents)), 1)[doc]
 
     both = lambda index, values, size: np.stack([np.bincount(index, v, size) for v in values.T], 1)
-    vectors = _Adam(np.zeros((len(used), dimensions)), 0.01)
-    softmax = _Adam(np.random.default_rng(0).normal(0, 0.3, (dimensions, 2)), 0.01)
-    bias = _Adam(np.zeros(2), 0.01)
+    vectors = Adam(np.zeros((len(used), dimensions)), 0.02)
+    softmax = Adam(np.random.default_rng(0).normal(0, 0.3, (dimensions, 2)), 0.02)
+    bias = Adam(np.zeros(2), 0.02)
     truth = np.eye(2)[np.array(labels, int)]
     for _ in range(epochs if len(documents) else 0):
         of_word = both(owner, (vectors.values @ softmax.values)[gram], len(parts))
