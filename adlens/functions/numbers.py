@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from adlens.sources.schemas import FRACTION, MONEY
 
 # A plain decimal number as text: optional sign, digits, optional fraction.
-PLAIN_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+PLAIN_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 
 def col_(c: str | Column) -> Column:
@@ -48,12 +48,13 @@ def parse_number_2dp(c: str | Column) -> Column:
     """Decimal text rounded half away from zero to 2 places, as a double; NULL unless plain.
 
     Rounding to 2 places depends only on the third fraction digit, so the text is cut after
-    it before the cast; the result is exact for any length of fraction.
+    it before the cast; the result is exact for any length of fraction. A number too long for a
+    decimal has no two places left as a double and is cast directly.
     """
     text = col_(c)
     cut = F.regexp_replace(text, r"(\.[0-9]{3})[0-9]+$", "$1")
-    value = F.round(cut.try_cast(T.DecimalType(38, 3)), 2)
-    return F.when(is_plain_number(text), value.cast(T.DoubleType()))
+    value = F.round(cut.try_cast(T.DecimalType(38, 3)), 2).cast(T.DoubleType())
+    return F.when(is_plain_number(text), F.coalesce(value, text.try_cast(T.DoubleType())))
 
 
 def ratio(numerator: str | Column, denominator: str | Column, scale: float = 1.0) -> Column:

@@ -34,10 +34,11 @@ RATE_ROW_LIMIT = 1_000_000
 
 
 def quote(currency: str) -> Column:
-    """Units of ``currency`` per 1 CZK, rounded half away from zero to 9 places."""
+    """Units of ``currency`` per 1 CZK, rounded half away from zero to 9 places; NULL for a quote
+    that is too large."""
     if currency == "czk":
         return F.lit(1).cast(QUOTE)
-    return F.col(f"rates__{currency}").cast(QUOTE)
+    return F.col(f"rates__{currency}").try_cast(QUOTE)
 
 
 def pair_rate(a: str, b: str) -> Column:

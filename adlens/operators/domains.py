@@ -36,7 +36,7 @@ def host_of(source: str | Column) -> Column:
     s = F.regexp_replace(s, r"^\s+|\s+$", "")
     s = F.regexp_replace(s, r"^[A-Za-z][A-Za-z0-9+.\-]*://", "")
     s = F.regexp_replace(s, r"^[^/?#@]*@", "")
-    s = F.regexp_replace(s, r"[/?#:].*$", "")
+    s = F.regexp_replace(s, r"(?s)[/?#:].*$", "")
     return F.regexp_replace(s, r"\.$", "")
 
 
@@ -46,7 +46,7 @@ def prepare_rules(rules: DataFrame) -> DataFrame:
     return (
         rules.where(F.col("rule").isNotNull())
         .select(
-            F.when(rule.startswith("!"), F.substring(rule, 2, 1_000_000)).otherwise(rule).alias("pattern"),
+            F.when(rule.startswith("!"), F.expr("substring(lower(trim(rule)), 2)")).otherwise(rule).alias("pattern"),
             rule.startswith("!").alias("is_exception"),
         )
         .where(F.col("pattern") != "")

@@ -147,15 +147,9 @@ def quarantine_rows(feeds: Mapping[str, DataFrame]) -> DataFrame:
     return out
 
 
-def raw_feed_validation(feeds: Mapping[str, DataFrame]) -> DataFrame:
-    """Failing row counts per table and rule, for rules with at least one failure."""
-    out = None
-    for table, raw in feeds.items():
-        flagged = validation_flags(table, raw).select(F.explode("rules").alias("rule"))
-        part = flagged.groupBy("rule").agg(F.count(F.lit(1)).alias("failing_rows")).select(
-            F.lit(table).alias("table_name"), "rule", "failing_rows")
-        out = part if out is None else out.unionByName(part)
-    return out
+def raw_feed_validation(quarantined: DataFrame) -> DataFrame:
+    """Failing row counts per table and rule, from the rows that ``quarantine_rows`` gives."""
+    return quarantined.groupBy("table_name", "rule").agg(F.count(F.lit(1)).alias("failing_rows"))
 
 
 def quarantine_meta_values(actions: DataFrame, values: DataFrame) -> DataFrame:

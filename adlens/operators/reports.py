@@ -154,8 +154,9 @@ def year_over_year_revenue(sources: DataFrame, year: int = 2024) -> DataFrame:
     prev = year - 1
     y = F.year("date_day")
     cur_col, prev_col = f"revenue_{year}", f"revenue_{prev}"
+    in_years = F.col("date_day").between(F.make_date(F.lit(prev), F.lit(1), F.lit(1)), F.make_date(F.lit(year), F.lit(12), F.lit(31)))
     return (
-        sources.where(y.isin(prev, year))
+        sources.where(in_years)
         .groupBy("key_name", F.month("date_day").alias("month_num"))
         .agg(
             decimal_sum(F.when(y == prev, F.col("revenue_final")), 7).alias(prev_col),

@@ -1,9 +1,9 @@
 """End-to-end build: raw feeds of one tenant to the four stored marts.
 
-``build_marts`` stages every feed, publishes the staged views, materialises the two shared
-aggregates (ads per campaign-day and traffic per campaign-channel-day) once in the shared
-checkpoint folder, writes each mart as a new version and switches its table, then runs the
-sixteen mart checks against the stored tables.
+``build_marts`` stages the feeds that the selected marts need, publishes their staged views,
+materialises the two shared aggregates (ads per campaign-day and traffic per campaign-channel-day)
+once in the shared checkpoint folder, writes each mart as a new version and switches its table,
+then checks what was stored.
 """
 
 from __future__ import annotations
@@ -17,69 +17,96 @@ from adlens.config import Config
 from adlens.operators.quality import MART_CHECKS, check_marts, duplicate_keys, enforce
 from adlens.plans.pipeline import Pipeline
 from adlens.sources.raw import Feeds
-from adlens.sources.sinks import catalog_name, new_version, publish_views, replace_table, replace_table_at
+from adlens.sources.sinks import new_version, publish_views, replace_table_at, tenant_database
+
+MARTS = ("campaigns", "sources", "events", "items")
+AD_VIEWS = ("stage_google_ads", "stage_meta_ads", "stage_sklik", "stage_glami", "stage_meta_actions",
+            "stage_meta_action_values", "meta_events", "stage_traffic")
+VIEWS = {"campaigns": AD_VIEWS, "sources": AD_VIEWS, "events": ("stage_events",), "items": ("stage_items",)}
 
 
 def publish_mart(spark: SparkSession, name: str, df: DataFrame, output_root: str, database: str,
                  version: str | None = None, fail_on_check_failures: bool = False) -> DataFrame:
     """Replaces the stored mart ``name`` with ``df`` and checks what was stored.
 
-    The mart's not-NULL and unique-key checks run against the stored table and are written
+    The mart's not-NULL and unique-key checks run against the stored version and are written
     beside it as ``<name>_checks``; the repeated key combinations themselves go to
     ``<name>_duplicates``. Returns the stored version, read by its own (immutable) folder.
     """
     version = version or new_version()
-    _, path = replace_table_at(df, output_root, database, name, version)
-    stored = spark.read.parquet(path)
-    checks = replace_table(check_marts({name: stored}), output_root, database, f"{name}_checks", version)
-    key = MART_CHECKS[name][1]
-    replace_table(duplicate_keys(stored, key), output_root, database, f"{name}_duplicates", version)
+
+    def store(table: str, rows: DataFrame) -> DataFrame:
+        return spark.read.parquet(replace_table_at(rows, output_root, database, table, version)[1])
+
+    stored = store(name, df)
+    checks = store(f"{name}_checks", check_marts({name: stored}))
+    store(f"{name}_duplicates", duplicate_keys(stored, MART_CHECKS[name][1]))
     if fail_on_check_failures:
-        enforce(spark.table(checks))
+        enforce(checks)
     return stored
 
 
+def store_marts(
+    spark: SparkSession,
+    raw_root: str,
+    output_root: str,
+    config: Config,
+    database: str,
+    select: tuple[str, ...] = MARTS,
+) -> dict[str, DataFrame]:
+    """Builds the selected marts and replaces their tables in ``database``.
+
+    Returns the stored versions by name, with the results of their checks as ``mart_checks``.
+    Marts that are not selected keep their tables, and feeds that only they need are not read.
+    """
+    p = Pipeline(Feeds(spark, config.raw_root(raw_root)), config)
+    ads = bool({"campaigns", "sources"} & set(select))
+    if ads and "events" in select:
+        p.share_domain_map()
+    views = dict.fromkeys(view for mart in MARTS if mart in select for view in VIEWS[mart])
+    publish_views({view: getattr(p, view) for view in views}, f"{config.tenant}_ads_sources")
+    if ads:
+        p.materialize("ads_daily", "traffic_by_campaign")
+    version = new_version()
+
+    def store(table: str, rows: DataFrame) -> DataFrame:
+        return spark.read.parquet(replace_table_at(rows, output_root, database, table, version)[1])
+
+    build = {"campaigns": "campaign_mart", "sources": "source_mart", "events": "event_mart", "items": "item_mart"}
+    stored = {name: store(name, getattr(p, build[name])) for name in MARTS if name in select}
+    for name, mart in dict(stored).items():
+        store(f"{name}_duplicates", duplicate_keys(mart, MART_CHECKS[name][1]))
+    if ads:
+        store("meta_events", p.meta_events)
+    checks = store("mart_checks", check_marts(stored))
+    return stored | {"mart_checks": checks}
+
+
 def build_marts(
     spark: SparkSession,
     raw_root: str,
     output_root: str,
     config: Config | None = None,
-    select: tuple[str, ...] = ("campaigns", "sources", "events", "items"),
+    select: tuple[str, ...] = MARTS,
     fail_on_check_failures: bool = False,
+    database: str | None = None,
 ) -> DataFrame:
-    """Builds and replaces the selected marts; returns ``mart, rows`` read from the stored tables.
+    """Builds and replaces the selected marts; returns ``mart, rows`` as stored.
 
-    Check results go to the ``mart_checks`` table beside the marts. With
-    ``fail_on_check_failures`` a failing check raises after the marts are written.
+    Tables go to the tenant's database unless another ``database`` is named. Check results go to
+    the ``mart_checks`` table beside the marts. With ``fail_on_check_failures`` a failing check
+    raises after the marts are written.
     """
     config = config or Config()
-    p = Pipeline(Feeds(spark, config.raw_root(raw_root)), config).share_domain_map()
-    publish_views(p.staged_views(), f"{config.tenant}_ads_sources")
-    p.materialize("ads_daily", "traffic_by_campaign")
-    database = catalog_name(config.tenant, "ads")
-    version = new_version()
-    tables = {}
-    for name, df in p.marts().items():
-        if name in select:
-            tables[name] = replace_table(df, output_root, database, name, version)
-            stored = spark.table(tables[name])
-            key = MART_CHECKS[name][1]
-            replace_table(duplicate_keys(stored, key), output_root, database, f"{name}_duplicates", version)
-    replace_table(p.meta_events, output_root, database, "meta_events", version)
-    stored = {name: spark.table(t) for name, t in tables.items()}
-    checks = replace_table(check_marts(stored), output_root, database, "mart_checks", version)
+    stored = store_marts(spark, raw_root, output_root, config, database or tenant_database(config.tenant), select)
+    checks = stored.pop("mart_checks")
     if fail_on_check_failures:
-        enforce(spark.table(checks))
-    counts = [
-        spark.table(t).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("mart"), "rows")
-        for name, t in tables.items()
-    ]
+        enforce(checks)
+    counts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("mart"), "rows") for name, df in stored.items()]
     return reduce(DataFrame.unionByName, counts)
 
 
 def check_stored_marts(spark: SparkSession, config: Config | None = None) -> DataFrame:
-    """The sixteen checks evaluated against the tenant's stored marts."""
-    config = config or Config()
-    database = catalog_name(config.tenant, "ads")
-    names = ("campaigns", "sources", "events", "items")
-    return check_marts({n: spark.table(f"{database}.{n}") for n in names})
+    """The sixteen checks evaluated against the tenant's stored marts; nothing is rebuilt."""
+    database = tenant_database((config or Config()).tenant)
+    return check_marts({n: spark.table(f"{database}.{n}") for n in MARTS})

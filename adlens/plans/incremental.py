@@ -1,63 +1,99 @@
-"""Keeping the stored campaign mart current by merging new loads instead of rebuilding.
-
-The mart is stored partitioned by ``date_day``. A run takes the raw rows delivered after the
-last recorded load, up to a target load, finds the days they touch, recomputes exactly those
-days from every raw row delivered up to the target (late rows for old days included), and
-replaces those day partitions. Days the new loads do not touch keep their stored rows.
-
-A run is idempotent: recomputing the same days from the same raw rows gives the same rows, and
-the processed load is recorded only after the partitions are replaced. A run stopped at any
-point and started again therefore ends in the same state, with nothing lost or counted twice.
-Each day partition is swapped in by a directory rename, so a reader sees either the old or the
-new rows of a day, never a part of them.
+"""Keeping stored tables current by merging new loads instead of rebuilding.
+
+A table is stored by day. A run takes the raw rows delivered after the last recorded load, up to a
+target load, finds the days they touch and recomputes exactly those days. The new rows of a day go
+to a new version; recording the run's load is what makes its versions count. Until then readers see
+the old rows, all of them, and from then on the new ones, on object stores too. A run that stopped
+anywhere has recorded nothing, so the next one starts from the same state whatever its target is.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlens.config import Config
 from adlens.operators.ads import ADS_DAILY_COLUMNS
+from adlens.operators.loads import latest_load
 from adlens.operators.marts import TRAFFIC_COLUMNS
 from adlens.plans.pipeline import Pipeline
+from adlens.session import broadcast_if_small, checkpointed
 from adlens.sources.raw import Feeds, load_value, read_raw
 from adlens.sources.schemas import AD_FEEDS, FACT_TABLES
+from adlens.sources.sinks import new_version
 
 # The loaded tables the campaign mart reads, with their day column.
 CAMPAIGN_INPUTS = AD_FEEDS + ("ga_sources",)
 CAMPAIGN_COLUMNS = ADS_DAILY_COLUMNS + TRAFFIC_COLUMNS
 
 
-class IncrementalCampaignMart:
-    """The campaign mart stored at ``store``, advanced load by load from ``raw_root``."""
+def load_number(load_id: str) -> Column:
+    return F.lit(load_id).try_cast("decimal(24,9)")
 
-    def __init__(self, spark: SparkSession, raw_root: str, store: str, config: Config | None = None):
-        self.spark = spark
-        self.raw_root = raw_root
-        self.store = store.rstrip("/")
-        self.config = config or Config()
 
-    @property
-    def mart_path(self) -> str:
-        return f"{self.store}/mart"
+class DayStore:
+    """Rows stored by day under ``store``, each day in versions of which the newest recorded counts."""
 
-    @property
-    def log_path(self) -> str:
-        return f"{self.store}/processed_loads"
+    def __init__(self, spark: SparkSession, store: str, day: str):
+        self.spark, self.day = spark, day
+        self.rows_path, self.log_path = f"{store.rstrip('/')}/rows", f"{store.rstrip('/')}/runs"
 
-    def last_load(self) -> str | None:
-        """The last load recorded as fully merged, or None for an empty store."""
+    def _table(self, path: str) -> DataFrame | None:
         try:
-            log = self.spark.read.parquet(self.log_path)
+            return self.spark.read.parquet(path)
         except Exception as e:
             if "PATH_NOT_FOUND" in str(e) or "UNABLE_TO_INFER_SCHEMA" in str(e):
                 return None
             raise
-        row = log.agg(F.max_by("load_id", load_value("load_id")).alias("l")).first()
-        return row.l if row else None
+
+    def last_load(self) -> str | None:
+        """The last load recorded as fully merged, or None for an empty store."""
+        log = self._table(self.log_path)
+        return log and log.agg(F.max_by("load_id", load_value("load_id")).alias("l")).first().l
+
+    def write(self, rows: DataFrame) -> str:
+        """Writes new rows of whole days and returns their version, which does not count yet."""
+        version = new_version()
+        rows.hint("rebalance", self.day).write.partitionBy(self.day).parquet(f"{self.rows_path}/version={version}")
+        return version
+
+    def record(self, load_id: str, version: str) -> None:
+        """Makes a version count and marks its load as merged."""
+        run = self.spark.range(1).select(F.lit(load_id).alias("load_id"), F.lit(version).alias("run"))
+        run.write.mode("append").parquet(self.log_path)
+
+    def read(self) -> DataFrame | None:
+        """The current rows of all days, or None for an empty store."""
+        log = self._table(self.log_path)
+        if log is None:
+            return None
+        rows = self.spark.read.parquet(self.rows_path)
+        parts = rows.select("version", F.col(self.day).alias("of_day")).distinct()
+        current = parts.join(F.broadcast(log.select(F.col("run").alias("version")).distinct()), "version")
+        current = current.groupBy("of_day").agg(F.max("version").alias("newest"))
+        match = rows[self.day].eqNullSafe(current["of_day"]) & (rows["version"] == current["newest"])
+        return rows.join(broadcast_if_small(current, 1_000_000), match, "left_semi").drop("version")
+
+
+def on_days(rows: DataFrame, column: str, days: DataFrame) -> DataFrame:
+    """The rows whose ``column`` is one of the stored ``days`` (column ``date_day``, may be NULL).
+
+    The first and last day also go into a plain filter, which lets the reader skip other files.
+    """
+    span = days.agg(F.min("date_day").alias("first"), F.max("date_day").alias("last"), F.count_if(F.col("date_day").isNull()).alias("unknown")).first()
+    between = F.col(column).between(F.lit(span.first), F.lit(span.last)) if span.first else F.lit(False)
+    near = rows.where(between | F.col(column).isNull() if span.unknown else between)
+    return near.join(broadcast_if_small(days, 1_000_000), near[column].eqNullSafe(days["date_day"]), "left_semi")
+
+
+class IncrementalCampaignMart:
+    """The campaign mart stored at ``store``, advanced load by load from ``raw_root``."""
+
+    def __init__(self, spark: SparkSession, raw_root: str, store: str, config: Config | None = None):
+        self.spark, self.raw_root, self.config = spark, raw_root, config or Config()
+        self.days = DayStore(spark, store, "date_day")
 
     def latest_available_load(self) -> str | None:
         frames = [read_raw(self.spark, self.raw_root, t).select("_dlt_load_id") for t in CAMPAIGN_INPUTS]
@@ -67,109 +103,61 @@ class IncrementalCampaignMart:
     def advance(self, up_to_load: str | None = None) -> str | None:
         """Merges every load after the recorded one up to ``up_to_load`` (default: the latest
         available); returns the load the store now stands at."""
-        target = up_to_load or self.latest_available_load()
+        target, last = up_to_load or self.latest_available_load(), self.days.last_load()
         if target is None:
-            return self.last_load()
-        last = self.last_load()
+            return last
         feeds = Feeds(self.spark, self.raw_root).as_of_load(target)
         new_days = []
         for t in CAMPAIGN_INPUTS:
-            raw = feeds[t]
-            fresh = raw if last is None else raw.where(load_value() > F.lit(last).try_cast("decimal(24,9)"))
+            fresh = feeds[t] if last is None else feeds[t].where(load_value() > load_number(last))
             new_days.append(fresh.select(F.col(FACT_TABLES[t][0]).alias("date_day")))
-        touched = reduce(DataFrame.unionByName, new_days).distinct()
-        touched = F.broadcast(touched) if touched.limit(100_001).count() <= 100_000 else touched
-        limited = {}
-        for t in CAMPAIGN_INPUTS:
-            raw = feeds[t]
-            day = FACT_TABLES[t][0]
-            limited[t] = raw.join(touched, raw[day].eqNullSafe(touched["date_day"]), "left_semi")
-        rows = Pipeline(feeds.replace(**limited), self.config).campaign_mart
-        (
-            rows.hint("rebalance", "date_day")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("date_day")
-            .parquet(self.mart_path)
-        )
-        self._record(target)
+        touched = checkpointed(reduce(DataFrame.unionByName, new_days).distinct(), "touched-days")
+        if touched.isEmpty():
+            return last
+        limited = {t: on_days(feeds[t], FACT_TABLES[t][0], touched) for t in CAMPAIGN_INPUTS}
+        self._record(target, self.days.write(Pipeline(feeds.replace(**limited), self.config).campaign_mart))
         return target
 
-    def _record(self, load_id: str) -> None:
-        """Appends ``load_id`` to the log of fully merged loads."""
-        log = self.spark.range(1).select(F.lit(load_id).alias("load_id"),
-                                         F.current_timestamp().alias("merged_at"))
-        log.write.mode("append").parquet(self.log_path)
+    def _record(self, load_id: str, version: str) -> None:
+        self.days.record(load_id, version)
 
     def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.mart_path).select(*CAMPAIGN_COLUMNS)
+        return self.days.read().select(*CAMPAIGN_COLUMNS)
 
 
 class LatestTrafficTable:
     """Web-traffic report rows as of their latest delivery, kept current load by load.
 
-    The table is stored partitioned by report ``date`` (part of the report key, so a key never
-    spans two partitions). A run takes the rows of loads after the recorded one, up to a target
-    load, and for each day they touch recomputes the latest delivery per key from the stored
-    rows of loads up to the recorded one plus the new rows, then replaces those day partitions
-    and records the target load. Stored rows of later loads (left by a run that stopped before
-    recording) are ignored and re-derived, so a rerun neither loses nor repeats a load.
+    The report ``date`` is part of the report key, so a key never spans two days. For each day
+    that new loads touch, the latest delivery per key is found among the stored rows and the new
+    ones.
     """
 
     def __init__(self, spark: SparkSession, raw_root: str, store: str):
-        self.spark = spark
-        self.raw_root = raw_root
-        self.store = store.rstrip("/")
-        self._log = IncrementalCampaignMart(spark, raw_root, store)
-
-    @property
-    def table_path(self) -> str:
-        return f"{self.store}/latest"
-
-    def _stored(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self.table_path)
-        except Exception as e:
-            if "PATH_NOT_FOUND" in str(e) or "UNABLE_TO_INFER_SCHEMA" in str(e):
-                return None
-            raise
+        self.spark, self.raw_root = spark, raw_root
+        self.days = DayStore(spark, store, "date")
 
     def advance(self, up_to_load: str | None = None) -> str | None:
-        from adlens.operators.loads import latest_load
-        from adlens.session import checkpointed
-
+        """Merges every load after the recorded one up to ``up_to_load`` (default: the latest
+        available); returns the load the store now stands at."""
         raw = read_raw(self.spark, self.raw_root, "ga_sources")
-        columns = raw.columns
+        last = self.days.last_load()
         target = up_to_load or raw.agg(F.max_by("_dlt_load_id", load_value()).alias("l")).first().l
         if target is None:
-            return self._log.last_load()
-        last = self._log.last_load()
-        dec = "decimal(24,9)"
-        new = raw.where(load_value() <= F.lit(target).try_cast(dec))
-        if last is not None:
-            new = new.where(load_value() > F.lit(last).try_cast(dec))
-        touched = new.select("date").distinct()
-        touched = F.broadcast(touched) if touched.limit(100_001).count() <= 100_000 else touched
-        candidates = new
-        stored = self._stored() if last is not None else None
+            return last
+        new = raw.where(load_value() <= load_number(target))
+        stored = self.days.read()
         if stored is not None:
-            kept = stored.select(*columns).where(load_value() <= F.lit(last).try_cast(dec))
-            kept = kept.join(touched, kept["date"].eqNullSafe(touched["date"]), "left_semi")
-            candidates = candidates.unionByName(kept)
-        merged = checkpointed(latest_load(candidates), "latest-traffic")
-        (
-            merged.hint("rebalance", "date")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("date")
-            .parquet(self.table_path)
-        )
-        self._record(target)
+            new = new.where(load_value() > load_number(last))
+            touched = checkpointed(new.select(F.col("date").alias("date_day")).distinct(), "touched-days")
+            if touched.isEmpty():
+                return last
+            new = new.unionByName(on_days(stored.select(*raw.columns), "date", touched))
+        self._record(target, self.days.write(latest_load(new)))
         return target
 
-    def _record(self, load_id: str) -> None:
-        self._log._record(load_id)
+    def _record(self, load_id: str, version: str) -> None:
+        self.days.record(load_id, version)
 
     def read(self) -> DataFrame:
-        raw_columns = read_raw(self.spark, self.raw_root, "ga_sources").columns
-        return self.spark.read.parquet(self.table_path).select(*raw_columns)
+        return self.days.read().select(*read_raw(self.spark, self.raw_root, "ga_sources").columns)

@@ -24,7 +24,7 @@ from adlens.operators.domains import channel_map as channel_map_op
 from adlens.operators.domains import registered_domains as registered_domains_op
 from adlens.operators.staging import rename_events, rename_traffic
 from adlens.plans.pipeline import Pipeline, pipeline
-from adlens.session import scratch_path
+from adlens.session import checkpointed, scratch_path
 from adlens.sources.schemas import FACT_TABLES
 
 EUR = Config(reporting_currency="eur")
@@ -37,12 +37,14 @@ def _p(spark, root, config=None, **overrides) -> Pipeline:
 
 
 def _publish(spark: SparkSession, mart: str, df: DataFrame, config: Config | None = None) -> DataFrame:
-    """Replaces the stored mart in a folder under the shared folder, checks it, returns it."""
+    """Stores the mart under the shared folder, checks it and returns it.
+
+    Its table belongs to the scratch database, so an ad-hoc run leaves every tenant's marts alone.
+    """
     from adlens.plans.build import publish_mart
-    from adlens.sources.sinks import catalog_name
+    from adlens.sources.sinks import SCRATCH_DATABASE
 
-    config = config or Config()
-    return publish_mart(spark, mart, df, scratch_path(spark, "marts"), catalog_name(config.tenant, "ads"))
+    return publish_mart(spark, mart, df, scratch_path(spark, "marts"), SCRATCH_DATABASE)
 
 
 def _staged(p: Pipeline, name: str) -> DataFrame:
@@ -397,21 +399,15 @@ def duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
 
 def raw_feed_validation(spark: SparkSession, root: str) -> DataFrame:
     """Failing raw rows per fact table and rule."""
-    from adlens.sources.sinks import replace_table
-
     p = _p(spark, root)
-    feeds = {t: p.feeds[t] for t in FACT_TABLES}
-    replace_table(Q.quarantine_rows(feeds), scratch_path(spark, "quarantine"), "quarantine", "raw_feeds")
-    return Q.raw_feed_validation(feeds)
+    return Q.raw_feed_validation(checkpointed(Q.quarantine_rows({t: p.feeds[t] for t in FACT_TABLES}), "quarantine"))
 
 
 def quarantine_meta_values(spark: SparkSession, root: str) -> DataFrame:
     """Social-ads action rows whose value text is not a number."""
-    from adlens.sources.sinks import replace_table
-
     p = _p(spark, root)
     bad = Q.quarantine_meta_values(p.feeds["meta_actions"], p.feeds["meta_action_values"])
-    return spark.table(replace_table(bad, scratch_path(spark, "quarantine"), "quarantine", "meta_values"))
+    return checkpointed(bad, "quarantine")
 
 
 # -- loads ---------------------------------------------------------------------------------
@@ -468,18 +464,17 @@ def build_marts(spark: SparkSession, root: str) -> DataFrame:
     """Builds and replaces the four marts in a fresh folder under the shared folder; returns
     each mart's row count as stored."""
     from adlens.plans.build import build_marts as build
+    from adlens.sources.sinks import SCRATCH_DATABASE
 
-    return build(spark, root, scratch_path(spark, "marts"))
+    return build(spark, root, scratch_path(spark, "marts"), database=SCRATCH_DATABASE)
 
 
 def check_marts(spark: SparkSession, root: str) -> DataFrame:
     """The sixteen not-NULL and unique-key checks, evaluated against freshly stored marts."""
-    from adlens.plans.build import build_marts as build
-    from adlens.plans.build import check_stored_marts
+    from adlens.plans.build import store_marts
+    from adlens.sources.sinks import SCRATCH_DATABASE
 
-    config = Config(tenant="checks")
-    build(spark, root, scratch_path(spark, "marts"), config).collect()
-    return check_stored_marts(spark, config)
+    return store_marts(spark, root, scratch_path(spark, "marts"), Config(), SCRATCH_DATABASE)["mart_checks"]
 
 
 def publish_staged_views(spark: SparkSession, root: str) -> DataFrame:

@@ -22,6 +22,21 @@ def catalog_name(*parts: str) -> str:
     return re.sub(r"[^0-9A-Za-z_]", "_", "_".join(p for p in parts if p))
 
 
+# Where ad-hoc runs keep their tables; no tenant's database can have this name.
+SCRATCH_DATABASE = "scratch_marts"
+
+
+def tenant_database(tenant: str) -> str:
+    """The database of a tenant's marts.
+
+    Tenant names are lower-case letters, digits and ``-``, so that no two of them share a
+    database; ``ValueError`` for any other name.
+    """
+    if not re.fullmatch(r"[a-z0-9]+(-[a-z0-9]+)*", tenant):
+        raise ValueError(f"tenant name {tenant!r} must be lower-case letters and digits joined by '-'")
+    return f"{tenant.replace('-', '_')}_ads"
+
+
 def new_version() -> str:
     return f"{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
 
@@ -37,10 +52,17 @@ def write_version(df: DataFrame, folder: str, version: str, partition_by=()) ->
 
 
 def point_table(spark: SparkSession, database: str, table: str, path: str) -> str:
-    """Creates ``database.table`` over ``path``, or moves an existing table to ``path``."""
+    """Creates ``database.table`` over ``path``, or moves an existing table to ``path``.
+
+    A table whose columns have changed is created anew, since moving it would keep the old ones.
+    """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     name = f"`{database}`.`{table}`"
-    if spark.catalog.tableExists(f"{database}.{table}"):
+    exists = spark.catalog.tableExists(f"{database}.{table}")
+    if exists and spark.table(name).schema != spark.read.parquet(path).schema:
+        spark.sql(f"DROP TABLE {name}")
+        exists = False
+    if exists:
         spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
         spark.sql(f"REFRESH TABLE {name}")
     else:

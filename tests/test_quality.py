@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from adlens.operators.quality import check_marts, null_violations, quarantine_meta_values, raw_feed_validation
+from adlens.operators.quality import check_marts, null_violations, quarantine_meta_values, quarantine_rows, raw_feed_validation
 from tests.rows import raw_frame
 
 D = dt.date(2024, 1, 8)
@@ -34,7 +34,7 @@ def test_raw_feed_validation_rules(spark):
         {"date": D, "config_group": None, "currency_code": None, "item_revenue": -2.5, "_dlt_load_id": "1"},
     ]
     got = {(r.table_name, r.rule): r.failing_rows
-           for r in raw_feed_validation({"ga_items": raw_frame(spark, "ga_items", rows)}).collect()}
+           for r in raw_feed_validation(quarantine_rows({"ga_items": raw_frame(spark, "ga_items", rows)})).collect()}
     assert got == {("ga_items", "missing_date"): 1, ("ga_items", "missing_market"): 2,
                    ("ga_items", "unsupported_currency"): 2, ("ga_items", "negative_measure"): 2}
 
@@ -58,5 +58,5 @@ def test_quarantine_meta_values(spark):
 def test_identifiers_are_not_measures(spark):
     rows = [{"date": D, "account_id": "a", "id": -5, "config_group": "cz", "currency_code": "CZK",
              "impressions": 1, "_dlt_load_id": "1"}]
-    got = raw_feed_validation({"gads_campaigns": raw_frame(spark, "gads_campaigns", rows)}).collect()
+    got = raw_feed_validation(quarantine_rows({"gads_campaigns": raw_frame(spark, "gads_campaigns", rows)})).collect()
     assert got == []

@@ -55,11 +55,11 @@ class _StopsBeforeRecording:
 
     stopped = False
 
-    def _record(self, load_id):
+    def _record(self, load_id, version):
         if not self.stopped:
             self.stopped = True
             raise RuntimeError("stopped")
-        super()._record(load_id)
+        super()._record(load_id, version)
 
 
 def test_incremental_mart_resumes_after_a_stop(spark, sf0001):
