@@ -8,6 +8,7 @@ each length. With many lengths to choose from nearly every window fills exactly.
 
 from __future__ import annotations
 
+import os
 import string
 from bisect import bisect_right, insort
 from collections.abc import Callable, Iterable, Iterator
@@ -18,37 +19,46 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from adlens.llm.batches import ChunkTable, text_slices, texts
 
+# Below it, letters are single characters that normalisation leaves as they are.
+FIRST_BEYOND_LATIN = "\u0250"
 
+
+@lru_cache(maxsize=1)
 def word_encoder(tokenizer_json: str) -> Callable[[list[str]], list[list[int]]]:
     """Encodes words as the tokenizer does, with a short way for the plain ones.
 
     The tokenizer must lower-case its input and take runs of letters and runs of punctuation
-    apart. Words of ASCII letters, alone or before punctuation, then go straight to its merges;
-    all others take its whole way.
+    apart. Words of Latin letters, alone or before punctuation, then go straight to its merges;
+    all others take its whole way. A worker process keeps the encoder for its next tasks.
     """
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_str(tokenizer_json)
     merges = tokenizer.model
+    byte_letters = ByteLevel(add_prefix_space=False, use_regex=False)
 
-    @lru_cache(maxsize=200_000)
-    def run_ids(run: str) -> list[int]:
-        return [t.id for t in merges.tokenize(run)]
+    @lru_cache(maxsize=50_000)
+    def run_ids(run: str) -> tuple[int, ...]:
+        if not run.isascii():
+            run = byte_letters.pre_tokenize_str(run)[0][0]
+        return tuple(t.id for t in merges.tokenize(run))
 
     def encode(words: list[str]) -> list[list[int]]:
-        found: list[list[int]] = []
+        found: list = []
         rest = []
         for word in words:
             stem = word.rstrip(string.punctuation)
-            if stem.isalpha() and stem.isascii():
-                tail = word[len(stem) :]
-                found.append(run_ids(stem.lower()) + run_ids(tail) if tail else run_ids(stem.lower()))
+            low = stem.lower()
+            if low.isalpha() and max(low) < FIRST_BEYOND_LATIN:
+                found.append(run_ids(low) + run_ids(word[len(stem) :]) if len(stem) < len(word) else run_ids(low))
             else:
                 rest.append((len(found), word))
-                found.append([])
-        for (i, _), e in zip(rest, tokenizer.encode_batch_fast([w for _, w in rest], add_special_tokens=False)):
-            found[i] = e.ids
+                found.append(())
+        for i, word in rest:
+            found[i] = tokenizer.encode(word, add_special_tokens=False).ids
         return found
 
     return encode
@@ -149,7 +159,7 @@ def pack(
     columns = ["id", "start", "length", "tokens", "doc_tokens", "sequence_id", "offset"]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, pool = ChunkTable(word_encoder(model.value)), Pool(window)
+        table, pool = ChunkTable(word_encoder(model.value), limit=300_000), Pool(window)
         sequence = TaskContext.get().partitionId() << 40
         out: list[tuple] = []
         id_type = None

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +37,7 @@ def chunks_of(text: str) -> list[str]:
     return [c[1:] for c in _CHUNK.findall(" " + text)]
 
 
+@lru_cache(maxsize=1)
 def load(model: bytes) -> sentencepiece.SentencePieceProcessor:
     """The processor of a serialised model.
 
