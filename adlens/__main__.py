@@ -1,6 +1,8 @@
 """Command line: build the marts of a tenant, or run one named job.
 
     python -m adlens build RAW_ROOT OUTPUT_ROOT [--tenant NAME] [--currency czk|eur|...|none]
+                           [--marts campaigns,items] [--platforms google_ads,meta_ads]
+    python -m adlens check [--tenant NAME]
     python -m adlens run JOB RAW_ROOT [--show N] [--write PATH]
     python -m adlens list
 """
@@ -14,6 +16,9 @@ from pyspark.sql import SparkSession
 
 from adlens.config import Config
 from adlens.plans import jobs
+from adlens.plans.build import MARTS, build_marts, check_stored_marts
+
+PLATFORMS = ("google_ads", "meta_ads", "sklik", "glami")
 
 
 def job_names() -> list[str]:
@@ -34,6 +39,10 @@ def main(argv=None) -> None:
     build.add_argument("--currency", default="czk", help="reporting currency, or 'none'")
     build.add_argument("--tenant-folders", action="store_true", help="raw tables under RAW_ROOT/TENANT")
     build.add_argument("--fail-on-checks", action="store_true", help="fail when a mart check fails")
+    build.add_argument("--marts", default=",".join(MARTS), help="marts to rebuild, joined by commas")
+    build.add_argument("--platforms", default=",".join(PLATFORMS), help="ad platforms that take part")
+    check = sub.add_parser("check", help="check the stored marts of one tenant without rebuilding them")
+    check.add_argument("--tenant", default="default-client")
     run = sub.add_parser("run", help="run one named job")
     run.add_argument("job", choices=job_names())
     run.add_argument("raw_root")
@@ -48,13 +57,17 @@ def main(argv=None) -> None:
         return
     spark = SparkSession.builder.appName(f"adlens-{args.command}").getOrCreate()
     if args.command == "build":
-        from adlens.plans.build import build_marts
-
         currency = None if args.currency.lower() == "none" else args.currency
         config = Config(tenant=args.tenant, reporting_currency=currency,
                         tenant_raw_folders=args.tenant_folders)
-        build_marts(spark, args.raw_root, args.output_root, config,
+        chosen = args.platforms.split(",")
+        if unknown := set(chosen) - set(PLATFORMS) | set(args.marts.split(",")) - set(MARTS):
+            parser.error(f"unknown names: {', '.join(sorted(unknown))}")
+        config = config.with_platforms(**{name: name in chosen for name in PLATFORMS})
+        build_marts(spark, args.raw_root, args.output_root, config, tuple(args.marts.split(",")),
                     fail_on_check_failures=args.fail_on_checks).show()
+    elif args.command == "check":
+        check_stored_marts(spark, Config(tenant=args.tenant)).show(truncate=False)
     else:
         df = getattr(jobs, args.job)(spark, args.raw_root)
         if args.write:

@@ -27,12 +27,15 @@ def week_num(d: str | Column) -> Column:
     return F.floor((F.dayofyear(day) + 7 - F.dayofweek(day)) / 7).cast("int")
 
 
-def grain(name: str, d: str | Column = "date_day") -> Column:
-    """One calendar bucket of ``d`` by name (``day``, ``week``, ``month``, ... ``year_num``)."""
+def grain(name: str, d: str | Column = "date_day", monday_weeks: bool = False) -> Column:
+    """One calendar bucket of ``d`` by name (``day``, ``week``, ``month``, ... ``year_num``).
+
+    With ``monday_weeks`` a week starts on Monday and ``week_num`` is its ISO number.
+    """
     day = col_(d)
     grains = {
         "day": lambda: day,
-        "week": lambda: week_start(day),
+        "week": lambda: F.trunc(day, "week") if monday_weeks else week_start(day),
         "month": lambda: month_start(day),
         "quarter": lambda: F.trunc(day, "quarter"),
         "year": lambda: F.trunc(day, "year"),
@@ -40,7 +43,7 @@ def grain(name: str, d: str | Column = "date_day") -> Column:
         "day_of_week_name": lambda: F.date_format(day, "EEEE"),
         "day_of_month_num": lambda: F.dayofmonth(day),
         "day_of_year_num": lambda: F.dayofyear(day),
-        "week_num": lambda: week_num(day),
+        "week_num": lambda: F.weekofyear(day) if monday_weeks else week_num(day),
         "month_num": lambda: F.month(day),
         "month_name": lambda: F.date_format(day, "MMMM"),
         "quarter_num": lambda: F.quarter(day),

@@ -8,11 +8,16 @@ apply the limit per group before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Mapping, Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from adlens.functions.dates import month_start, week_start
+from adlens.functions.dates import GRAINS, grain, month_start, week_start
 from adlens.functions.numbers import change, decimal_sum, ratio
+from adlens.operators.metrics import CAMPAIGN_SUMS, mart_metrics
+from adlens.session import checkpointed
 from adlens.sources.schemas import CONVERTED
 
 
@@ -250,3 +255,73 @@ def unusable_rate_quotes(fx_rates: DataFrame, currencies=("eur", "usd", "huf", "
         fx_rates.select(F.col("date").alias("date_day"), F.inline(entries))
         .where(F.col("quote").isNull() | (F.col("quote") == 0))
     )
+
+
+def metrics_by_grain(campaigns: DataFrame, grains: Sequence[str] = GRAINS, monday_weeks: bool = False) -> DataFrame:
+    """Campaign sums and ratios per calendar bucket of each grain: ``grain, bucket`` and metrics.
+
+    The mart is summed per day first, so only one row per day is repeated for every grain.
+    """
+    columns = list(dict.fromkeys(s.column for s in CAMPAIGN_SUMS.values()))
+    daily = campaigns.groupBy("date_day").agg(*[F.sum(c).alias(c) for c in columns])
+    buckets = [F.struct(F.lit(g.upper()).alias("grain"), grain(g, monday_weeks=monday_weeks).cast("string").alias("bucket"))
+               for g in grains]
+    rows = daily.select("*", F.inline(F.array(*buckets)))
+    return mart_metrics(rows, "campaigns", by=["grain", "bucket"])
+
+
+def campaign_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Campaign-days whose spend, sessions or revenue differ between two states of the mart.
+
+    Days after the last one in ``before`` were not reported yet and are left out.
+    """
+    keys, measures = ["date_day", "key_name", "campaign_id"], {"cost": "cost_final", "sessions": "sessions", "revenue": "revenue_final"}
+
+    def sums(mart: DataFrame, state: str) -> DataFrame:
+        return mart.groupBy(*keys).agg(*[F.sum(c).alias(f"{m}_{state}") for m, c in measures.items()]).withColumn(state, F.lit(True))
+
+    old = checkpointed(sums(before, "before"), "campaign-days")
+    newest = old.agg(F.max("date_day").alias("day")).first().day
+    both = old.unionByName(sums(after, "after").where(F.col("date_day") <= F.lit(newest)), allowMissingColumns=True)
+    values = [f"{m}_{state}" for m in measures for state in ("before", "after")]
+    rows = both.groupBy(*keys).agg(*[F.max(c).alias(c) for c in [*values, "before"]])
+    differs = reduce(Column.__or__, (~F.col(f"{m}_before").eqNullSafe(F.col(f"{m}_after")) for m in measures))
+    change = F.when(F.col("before").isNull(), "added").when(differs, "changed")
+    types = {m: "bigint" if m == "sessions" else "decimal(38,7)" for m in measures}
+    return rows.select(*keys, change.alias("change"), *[F.col(v).cast(types[v.split("_")[0]]).alias(v) for v in values]).where("change IS NOT NULL")
+
+
+def delivery_gaps(feeds: Mapping[str, tuple[DataFrame, str, str]]) -> DataFrame:
+    """Runs of days that an account or property is missing from a feed.
+
+    ``feeds`` gives each feed's rows with its owner and day columns. An owner is expected from its
+    own first day to the feed's last day. Only distinct owner-days are compared.
+    """
+    parts = [df.select(F.lit(name).alias("feed"), F.col(owner).alias("owner_id"), F.col(day).alias("day")) for name, (df, owner, day) in feeds.items()]
+    days = checkpointed(reduce(DataFrame.unionByName, parts).where("day IS NOT NULL").distinct(), "owner-days")
+    newest = days.groupBy("feed").agg(F.max("day").alias("newest"))
+    following = F.lead("day").over(Window.partitionBy("feed", "owner_id").orderBy("day"))
+    rows = days.withColumn("next", following).join(F.broadcast(newest), "feed")
+    end = F.coalesce(F.date_sub("next", 1), F.col("newest"))
+    return rows.where(end > F.col("day")).select(
+        "feed", "owner_id", F.date_add("day", 1).alias("gap_start"), end.alias("gap_end"),
+        F.datediff(end, "day").alias("days"), F.col("next").isNull().alias("stopped"))
+
+
+FUNNEL_EVENTS = ("view_item", "add_to_cart", "begin_checkout", "purchase")
+
+
+def channel_funnel(sources: DataFrame, events: DataFrame) -> DataFrame:
+    """Spend, sessions, funnel events and revenue per month, market and channel.
+
+    Both marts are summed apart and stacked, so every row of either counts exactly once.
+    """
+    keys = [F.trunc("date_day", "month").alias("month"), "key_name", "source_medium"]
+    spent = sources.groupBy(*keys).agg(
+        F.sum("ads_cost_final").alias("ads_cost"), F.sum("sessions").alias("sessions"), F.sum("revenue_final").alias("revenue"))
+    acted = events.groupBy(*keys).agg(*[F.sum(F.when(F.col("event_name") == e, F.col("event_count"))).alias(e) for e in FUNNEL_EVENTS])
+    both = spent.unionByName(acted, allowMissingColumns=True).groupBy("month", "key_name", "source_medium")
+    return both.agg(
+        decimal_sum("ads_cost", 7).alias("ads_cost"), F.sum("sessions").alias("sessions"),
+        *[F.sum(e).alias(e) for e in FUNNEL_EVENTS], decimal_sum("revenue", 7).alias("revenue"),
+    ).withColumns({"cart_rate": ratio("add_to_cart", "view_item"), "purchase_rate": ratio("purchase", "add_to_cart")})

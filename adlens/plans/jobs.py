@@ -564,3 +564,33 @@ def item_metrics_total(spark: SparkSession, root: str) -> DataFrame:
 def unusable_rate_quotes(spark: SparkSession, root: str) -> DataFrame:
     """Rate rows with a NULL or zero quote, per currency."""
     return R.unusable_rate_quotes(_p(spark, root).feeds["fx_rates"])
+
+
+def campaign_metrics_by_grain(spark: SparkSession, root: str, grains=GRAINS, monday_weeks: bool = False) -> DataFrame:
+    """Campaign metrics per bucket of every calendar grain, with Sunday or Monday (ISO) weeks."""
+    return R.metrics_by_grain(_p(spark, root).campaign_mart, grains, monday_weeks)
+
+
+def source_mart_as_of_load(spark: SparkSession, root: str, load_id: str = AS_OF_LOAD) -> DataFrame:
+    """The source mart as it stood after the given load."""
+    return Pipeline(_p(spark, root).feeds.as_of_load(load_id)).source_mart
+
+
+def campaign_mart_changes(spark: SparkSession, root: str, since: str = AS_OF_LOAD, until: str | None = None) -> DataFrame:
+    """Campaign-days whose reported figures moved through loads after ``since``, up to ``until``."""
+    feeds = _p(spark, root).feeds
+    after = Pipeline(feeds.as_of_load(until) if until else feeds).campaign_mart
+    return R.campaign_changes(Pipeline(feeds.as_of_load(since)).campaign_mart, after)
+
+
+def feed_delivery_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Days on which an account or property is missing from its feed."""
+    feeds = _p(spark, root).feeds
+    return R.delivery_gaps({
+        t: (feeds[t], "property_id" if t.startswith("ga_") else "account_id", FACT_TABLES[t][0]) for t in FACT_TABLES})
+
+
+def channel_funnel_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Each channel's way from spend and sessions to purchases and revenue, per month."""
+    p = _p(spark, root).share_domain_map()
+    return R.channel_funnel(p.source_mart, p.event_mart)
