@@ -14,6 +14,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from adlens.session import checkpointed
+
 SPACE = r"[\x20\x09-\x0D]+"
 WINDOW = 8
 
@@ -112,10 +114,8 @@ def chosen_cutoffs(measured: DataFrame, labels: DataFrame, id_column: str, limit
     good = labels.where("quality = 1").select(id_column).distinct()
     good = measured.join(good, id_column, "left_semi").where("NOT base_failed")
     above = [F.count_if(F.col(rule) > cut).alias(f"{rule}_{i}") for rule in RULES for i, cut in enumerate(CUTOFFS)]
-    counts = good.groupBy("stratum").agg(F.count("*").alias("good"), *above)
-    strata = counts.agg(F.count("*").alias("strata"))
-    share = F.lit(limit / len(RULES))
-    level = F.lit(error / len(RULES)) / F.col("strata")
+    counts = checkpointed(good.groupBy("stratum").agg(F.count("*").alias("good"), *above), "strata")
+    share, level = F.lit(limit / len(RULES)), error / len(RULES) / max(1, counts.count())
 
     def strictest(rule: str) -> Column:
         """Cutoffs are tested in turn; the first that fails ends the test."""
@@ -125,7 +125,7 @@ def chosen_cutoffs(measured: DataFrame, labels: DataFrame, id_column: str, limit
         last = F.when(failed == 0, len(CUTOFFS)).otherwise(failed - 1).cast("int")
         return F.get(F.array(*map(F.lit, CUTOFFS)), last - 1).alias(rule)
 
-    return counts.crossJoin(F.broadcast(strata)).select("stratum", *map(strictest, RULES))
+    return counts.select("stratum", *map(strictest, RULES))
 
 
 def judged(
