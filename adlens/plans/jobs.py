@@ -9,6 +9,8 @@ quarantine) write it under the shared folder first and return what was stored.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -594,3 +596,28 @@ def channel_funnel_by_month(spark: SparkSession, root: str) -> DataFrame:
     """Each channel's way from spend and sessions to purchases and revenue, per month."""
     p = _p(spark, root).share_domain_map()
     return R.channel_funnel(p.source_mart, p.event_mart)
+
+
+def rebuild_selected_marts(spark: SparkSession, root: str, select=("campaigns",), platforms=("google_ads", "meta_ads")) -> DataFrame:
+    """Stores all four marts, then rebuilds only the selected ones from the chosen ad platforms;
+    returns each mart's row count afterwards."""
+    from adlens.plans.build import MARTS, store_marts
+    from adlens.sources.sinks import SCRATCH_DATABASE
+
+    chosen = {name: name in platforms for name in ("google_ads", "meta_ads", "sklik", "glami")}
+    folder = scratch_path(spark, "marts")
+    stored = store_marts(spark, root, folder, Config(), SCRATCH_DATABASE)
+    stored |= store_marts(spark, root, folder, Config().with_platforms(**chosen), SCRATCH_DATABASE, tuple(select))
+    counts = [stored[m].agg(F.lit(m).alias("mart"), F.lit(m in select).alias("rebuilt"), F.count("*").alias("rows")) for m in MARTS]
+    return reduce(DataFrame.unionByName, counts)
+
+
+def publish_staged_tables(spark: SparkSession, root: str, database: str = "scratch__ads_sources") -> DataFrame:
+    """Stores the ten staged tables in ``database``, where other sessions can query them, and
+    returns their row counts."""
+    from adlens.sources.sinks import replace_table_at
+
+    staged, folder = _p(spark, root).share_domain_map().staged_views(), scratch_path(spark, "staged")
+    paths = {name: replace_table_at(df, folder, database, name)[1] for name, df in staged.items()}
+    counts = [spark.read.parquet(path).agg(F.lit(name).alias("table_name"), F.count("*").alias("rows")) for name, path in paths.items()]
+    return reduce(DataFrame.unionByName, counts)

@@ -10,6 +10,7 @@ from adlens.config import Config
 from adlens.operators.currency import cross_rates
 from adlens.operators.domains import host_of
 from adlens.functions.numbers import is_plain_number, parse_number_2dp
+from adlens.plans import jobs
 from adlens.plans.build import build_marts
 from adlens.sources.sinks import replace_table, tenant_database
 from adlens.streaming.marts import feed_stream
@@ -65,3 +66,17 @@ def test_odd_values(spark):
     assert spark.createDataFrame([("a.com/x\ny",)], "s string").select(host_of("s").alias("h")).first().h == "a.com"
     quotes = "date date, rates__eur double, rates__usd double, rates__huf double, rates__gbp double, rates__pln double"
     assert cross_rates(spark.createDataFrame([(None, 2e9, 1.0, 1.0, 1.0, 1.0)], quotes)).first().eur_to_usd is None
+
+
+def test_only_selected_marts_are_rebuilt(spark, sf0001):
+    before = {r.mart: r.rows for r in jobs.build_marts(spark, sf0001).collect()}
+    rows = {r.mart: (r.rebuilt, r.rows) for r in jobs.rebuild_selected_marts(spark, sf0001).collect()}
+    assert rows["campaigns"][0] and 0 < rows["campaigns"][1] < before["campaigns"]
+    assert {m: rows[m] for m in ("sources", "events", "items")} == {m: (False, before[m]) for m in ("sources", "events", "items")}
+
+
+def test_staged_tables_serve_other_sessions(spark, sf0001):
+    rows = {r.table_name: r.rows for r in jobs.publish_staged_tables(spark, sf0001, "tests__ads_sources").collect()}
+    assert len(rows) == 10
+    other = spark.newSession()
+    assert other.table("tests__ads_sources.stage_items").count() == rows["stage_items"] == jobs.stage_items(spark, sf0001).count()
