@@ -211,10 +211,13 @@ def pairs_of(joined: DataFrame, a: str, b: str) -> DataFrame:
 
 
 def overlaps(pairs: DataFrame, parts: DataFrame) -> DataFrame:
-    """Adds ``overlap``: the common n-grams of each pair, counted per fragment and summed."""
+    """Adds ``overlap``: the common n-grams of each pair, counted per fragment and summed.
+
+    While the stored pairs are few enough to broadcast, only one side's fragments move twice.
+    """
     first = parts.select(F.col("node").alias("a"), "fragment", F.col("grams").alias("grams_a"))
     second = parts.select(F.col("node").alias("b"), "fragment", F.col("grams").alias("grams_b"))
-    shared = pairs.select("a", "b").join(first, "a").join(second, ["b", "fragment"])
+    shared = first.join(broadcast_if_small(pairs.select("a", "b"), 2_000_000), "a").join(second, ["b", "fragment"])
     counts = shared.select("a", "b", F.size(F.array_intersect("grams_a", "grams_b")).alias("overlap"))
     counts = counts.groupBy("a", "b").agg(F.sum("overlap").alias("overlap"))
     return pairs.join(counts, ["a", "b"], "left").withColumn("overlap", F.coalesce("overlap", F.lit(0)))
@@ -229,7 +232,7 @@ def links(pairs: DataFrame, sets: DataFrame, place, percent: int, cuts: int) ->
     """
     nodes = checkpointed(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "nodes")
     wanted = sets.where("grams IS NOT NULL").join(broadcast_if_small(nodes, 2_000_000), "node", "left_semi")
-    parts = checkpointed(fragments(wanted, place, cuts).dropDuplicates(["node", "fragment"]), "fragments")
+    parts = checkpointed(fragments(wanted.dropDuplicates(["node"]), place, cuts), "fragments")
     early = F.col("fragment") < max(1, cuts // 4)
     rest = parts.groupBy("node").agg(F.sum(F.when(early, 0).otherwise(F.size("grams"))).alias("rest"))
     begun = overlaps(pairs, parts.where(early)).withColumnRenamed("overlap", "begun")
