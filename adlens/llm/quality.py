@@ -76,7 +76,8 @@ class WordVectors:
 
     def terms_of(self, words: list[str]) -> np.ndarray:
         again = self.row[AGAIN]
-        return np.array([again if i and w == words[i - 1] else self.term(w) for i, w in enumerate(words)], np.int64)
+        terms = (again if i and w == words[i - 1] else self.term(w) for i, w in enumerate(words))
+        return np.fromiter(terms, np.int64, len(words))
 
     def pooled(self, terms: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """The mean vector of each document; ``ends`` bounds the documents in ``terms``."""
@@ -128,15 +129,16 @@ class Network:
 
 def train(documents: list[str], labels: list[int]) -> tuple[WordVectors, Network]:
     """Learns word vectors and the network from labelled texts."""
-    words = [words_of(text) for text in documents]
+    same: dict[str, str] = {}  # each word is held once
+    words = [[same.setdefault(w, w) for w in words_of(text)] for text in documents]
     vectors = WordVectors(words)
     terms = [vectors.terms_of(w) for w in words]
-    inputs = vectors.pooled(np.concatenate(terms), np.cumsum([0, *map(len, terms)]))
+    inputs = np.concatenate([vectors.pooled(own, np.array([0, len(own)])) for own in terms])
     return vectors, Network(inputs, labels)
 
 
 def quality(
-    docs: DataFrame, labels: DataFrame, sample: int = 6000, label: str = "quality", id_column: str = "doc_id", text_column: str = "text"
+    docs: DataFrame, labels: DataFrame, sample: int = 3000, label: str = "quality", id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
     """Scores every text: ``id_column``, ``held_out`` and ``score``, the chance of label 1.
 
