@@ -40,7 +40,7 @@ def word_encoder(tokenizer_json: str) -> Callable[[list[str]], list[list[int]]]:
     merges = tokenizer.model
     byte_letters = ByteLevel(add_prefix_space=False, use_regex=False)
 
-    @lru_cache(maxsize=50_000)
+    @lru_cache(maxsize=200_000)
     def run_ids(run: str) -> tuple[int, ...]:
         if not run.isascii():
             run = byte_letters.pre_tokenize_str(run)[0][0]
@@ -159,7 +159,7 @@ def pack(
     columns = ["id", "start", "length", "tokens", "doc_tokens", "sequence_id", "offset"]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, pool = ChunkTable(word_encoder(model.value), limit=300_000), Pool(window)
+        table, pool = ChunkTable(word_encoder(model.value), limit=700_000), Pool(window)
         sequence = TaskContext.get().partitionId() << 40
         out: list[tuple] = []
         id_type = None

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from array import array
 from collections import Counter
 from collections.abc import Iterable, Iterator
 
@@ -55,27 +56,34 @@ def train(documents: list[str], labels: list[int], dimensions: int = 8, epochs:
     found in fewer than ``least_documents`` documents stay at zero.
     """
     words: dict[str, int] = {}
-    cells = [(d, words.setdefault(w, len(words)), c) for d, t in enumerate(documents) for w, c in Counter(WORD.findall(t.lower())).items()]
-    doc, word, count = np.array(cells or [(0, 0, 0)], np.int64).T
-    parts = [subwords(w) for w in words] or [[0]]
-    lengths = np.array(list(map(len, parts)))
-    gram, owner = np.concatenate(parts), np.repeat(np.arange(len(parts)), lengths)
-    known = np.bincount(gram, np.bincount(word, minlength=len(parts))[owner], BUCKETS) >= least_documents
+    cells = array("i")
+    for d, text in enumerate(documents):
+        for w, c in Counter(WORD.findall(text.lower())).items():
+            cells.extend((d, words.setdefault(w, len(words)), c))
+    doc, word, count = np.array(cells or [0, 0, 0], np.int32).reshape(-1, 3).T
+    grams, lengths = array("i"), np.zeros(max(1, len(words)), np.int32)
+    for i, w in enumerate(words):
+        own = subwords(w)
+        grams.extend(own)
+        lengths[i] = len(own)
+    gram, size = np.array(grams, np.int32), len(lengths)
+    owner = np.repeat(np.arange(size, dtype=np.int32), lengths)
+    known = np.bincount(gram, np.bincount(word, minlength=size)[owner], BUCKETS) >= least_documents
     gram, owner = gram[known[gram]], owner[known[gram]]
     used, gram = np.unique(gram, return_inverse=True)
     weight = count * SCALE / np.maximum(np.bincount(doc, count * lengths[word], len(documents)), 1)[doc]
 
-    both = lambda index, values, size: np.stack([np.bincount(index, v, size) for v in values.T], 1)
+    both = lambda index, values, count: np.stack([np.bincount(index, v, count) for v in values.T], 1)
     vectors = Adam(np.zeros((len(used), dimensions)), 0.02)
     softmax = Adam(np.random.default_rng(0).normal(0, 0.3, (dimensions, 2)), 0.02)
     bias = Adam(np.zeros(2), 0.02)
     truth = np.eye(2)[np.array(labels, int)]
     for _ in range(epochs if len(documents) else 0):
-        of_word = both(owner, (vectors.values @ softmax.values)[gram], len(parts))
+        of_word = both(owner, (vectors.values @ softmax.values)[gram], size)
         scores = both(doc, weight[:, None] * of_word[word], len(documents)) + bias.values
         chance = np.exp(scores - scores.max(1, keepdims=True))
         error = (chance / chance.sum(1, keepdims=True) - truth) / len(documents)
-        back = both(gram, both(word, weight[:, None] * error[doc], len(parts))[owner], len(used))
+        back = both(gram, both(word, weight[:, None] * error[doc], size)[owner], len(used))
         steps = back @ softmax.values.T + 1e-4 * vectors.values, vectors.values.T @ back, error.sum(0)
         for part, gradient in zip((vectors, softmax, bias), steps):
             part.step(gradient)
@@ -86,7 +94,7 @@ def train(documents: list[str], labels: list[int], dimensions: int = 8, epochs:
 
 
 def toxicity(
-    docs: DataFrame, labels: DataFrame, sample: int = 6000, label: str = "toxic", id_column: str = "doc_id", text_column: str = "text"
+    docs: DataFrame, labels: DataFrame, sample: int = 3000, label: str = "toxic", id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
     """Scores every text: ``id_column``, ``held_out`` and ``score``, the chance of label 1.
 
