@@ -4,7 +4,8 @@ Each rule measures one sign of junk and rejects documents above a cutoff. Cutoff
 stratum on labelled documents: going from the loosest cutoff to the strictest, a cutoff holds
 while an exact binomial test rules out that it rejects more good documents than its share of the
 limit allows. The tests of one rule stop at the first failure, and the error level is divided by
-the number of rules and strata, so all chosen cutoffs hold together with the stated confidence.
+the number of rules and strata, so all proven cutoffs hold together with the stated confidence.
+Among them a rule takes one only for the labelled bad documents that it catches.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ RULES = {
     "repeated_words": "n_repeat_words / n_words",
     "repeated_lines": "n_dup_lines / n_lines",
 }
+# Share of the labelled bad documents for which no rule is made stricter.
+HARDLY_ANY = 0.01
 
 
 def words_of(text: Column) -> Column:
@@ -106,26 +109,40 @@ def at_most(successes: Column, trials: Column, rate: Column) -> Column:
 
 
 def chosen_cutoffs(measured: DataFrame, labels: DataFrame, id_column: str, limit: float, error: float) -> DataFrame:
-    """The strictest proven cutoff of each rule in each stratum: ``stratum`` and a column per rule.
-
-    ``labels`` has ``id_column`` and ``quality``; documents with quality 1 are the good ones. A
-    rule without a proven cutoff has NULL there. With few labelled documents none can be proven.
+    """The cutoff of each rule in each stratum: ``stratum`` and a column per rule.
+
+    ``labels`` has ``id_column`` and ``quality``, 1 for good documents and 0 for bad ones. Rules
+    are set in turn, each on the labelled documents that those before it let through. A cutoff
+    gains the bad documents it catches less the good ones it loses; a rule takes the loosest
+    proven cutoff that gains as much as the best one, but for ``HARDLY_ANY`` of the stratum's bad
+    documents. A rule that gains no more than that is off and has NULL there. With few labelled
+    documents no cutoff can be proven.
     """
-    good = labels.where("quality = 1").select(id_column).distinct()
-    good = measured.join(good, id_column, "left_semi").where("NOT base_failed")
-    above = [F.count_if(F.col(rule) > cut).alias(f"{rule}_{i}") for rule in RULES for i, cut in enumerate(CUTOFFS)]
-    counts = checkpointed(good.groupBy("stratum").agg(F.count("*").alias("good"), *above), "strata")
+    known = labels.where(F.col("quality").isin(0, 1)).groupBy(id_column).agg(F.max("quality").alias("good"))
+    known = measured.where("NOT base_failed").join(known, id_column).select("stratum", "good", *RULES)
+    known = checkpointed(known, "labelled")
+    above = [F.count_if((F.col("good") == 1) & (F.col(rule) > cut)).alias(f"{rule}_{i}") for rule in RULES for i, cut in enumerate(CUTOFFS)]
+    totals = F.count_if(F.col("good") == 1).alias("n_good"), F.count_if(F.col("good") == 0).alias("n_bad")
+    counts = checkpointed(known.groupBy("stratum").agg(*totals, *above).where("n_good > 0"), "strata")
     share, level = F.lit(limit / len(RULES)), error / len(RULES) / max(1, counts.count())
 
-    def strictest(rule: str) -> Column:
-        """Cutoffs are tested in turn; the first that fails ends the test."""
-        tests = [F.struct(F.lit(cut).alias("cut"), F.col(f"{rule}_{i}").alias("lost")) for i, cut in enumerate(CUTOFFS)]
-        proven = F.transform(F.array(*tests), lambda t: at_most(t.lost, F.col("good"), share) <= level)
-        failed = F.array_position(proven, False)
-        last = F.when(failed == 0, len(CUTOFFS)).otherwise(failed - 1).cast("int")
-        return F.get(F.array(*map(F.lit, CUTOFFS)), last - 1).alias(rule)
-
-    return counts.select("stratum", *map(strictest, RULES))
+    def proven(rule: str) -> Column:
+        """How many cutoffs hold: they are tested in turn, and the first that fails ends the test."""
+        lost = F.array(*(F.col(f"{rule}_{i}") for i in range(len(CUTOFFS))))
+        failed = F.array_position(F.transform(lost, lambda n: at_most(n, F.col("n_good"), share) <= level), False)
+        return F.when(failed == 0, len(CUTOFFS)).otherwise(failed - 1).cast("int").alias(f"{rule}_proven")
+
+    chosen = checkpointed(counts.select("stratum", "n_bad", *map(proven, RULES)), "proven")
+    for rule in RULES:
+        gain = [F.sum(F.when(F.col(rule) > cut, 1 - 2 * F.col("good")).otherwise(0)) for cut in CUTOFFS]
+        gains = known.groupBy("stratum").agg(F.array(F.lit(0).cast("bigint"), *gain).alias("gains"))
+        held = F.slice("gains", 1, F.col(f"{rule}_proven") + 1)
+        enough = F.transform(held, lambda g: g >= F.array_max(held) - HARDLY_ANY * F.col("n_bad"))
+        cutoff = F.get(F.array(F.lit(None), *map(F.lit, CUTOFFS)), F.array_position(enough, True).cast("int") - 1)
+        chosen = checkpointed(chosen.join(gains, "stratum", "left").withColumn(rule, cutoff).drop("gains"), "cutoffs")
+        passed = chosen.select("stratum", F.col(rule).alias("cutoff"))
+        known = known.join(passed, "stratum", "left").where(F.col("cutoff").isNull() | (F.col(rule) <= F.col("cutoff"))).drop("cutoff")
+    return chosen.select("stratum", *RULES)
 
 
 def judged(
@@ -135,7 +152,8 @@ def judged(
 
     Documents of fewer than 20 words or with over 30% repeated words fail outright. Of the good
     documents that pass, the rules reject at most the share ``limit`` in every stratum, which
-    holds with probability 1 - ``error``. ``measured`` is read twice and should be a stored table.
+    holds with probability 1 - ``error``, and only where that catches labelled bad ones.
+    ``measured`` is read twice and should be a stored table.
     Strata without labels keep what passes. Rows with NULL ids are judged as any other.
     """
     base = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))

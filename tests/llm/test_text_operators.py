@@ -164,6 +164,19 @@ def test_binomial_bound_is_exact(spark):
         assert r.p == pytest.approx(sum(comb(r.n, k) * 0.05**k * 0.95 ** (r.n - k) for k in range(r.x + 1)))
 
 
+def test_rules_reject_good_documents_only_for_bad_ones(spark):
+    from adlens.llm.quality_rules import judged
+
+    # Invented counts: bad documents are full of symbols, and some good ones have many capitals.
+    measured = spark.range(5000).selectExpr(
+        "id AS doc_id", "'' AS stratum", "100L AS n_words", "500L AS word_chars", "IF(id % 10 = 0, 100L, 0L) AS n_symbols",
+        "0L AS n_dup_lines", "0L AS n_repeat_words", "IF(id % 100 = 1, 200L, 0L) AS n_capitals", "9L AS n_lines",
+    )
+    labels = spark.range(5000).selectExpr("id AS doc_id", "IF(id % 10 = 0, 0, 1) AS quality")
+    assert {r.doc_id for r in judged(measured, labels).where("NOT kept").collect()} == set(range(0, 5000, 10))
+    assert judged(measured, labels.where("quality = 1")).where("NOT kept").count() == 0
+
+
 def test_fingerprints_add_and_remove_paragraphs(spark):
     from pyspark.sql import functions as F
 
