@@ -13,16 +13,22 @@ def held_out(id_column: str, folds: int = 5) -> Column:
     return F.crc32(F.coalesce(F.col(id_column).cast("string"), F.lit(""))) % folds == 0
 
 
-def training_sample(docs: DataFrame, labels: DataFrame, label: str, limit: int, id_column: str, text_column: str) -> tuple[list[str], list[int]]:
+def training_rows(docs: DataFrame, labels: DataFrame, label: str, limit: int, id_column: str, text_column: str) -> DataFrame:
     """Whole texts and labels of at most ``limit`` labelled documents outside the held-out fold.
 
-    Documents are taken in order of a hash of their ids, so the sample does not depend on how the
-    tables are stored. Labels other than 0 and 1 are left out, and so are documents without a text
-    or with one of over ``LONGEST`` characters, to bound the driver's memory.
+    Documents are taken in order of a hash of their ids, here ``order``, so the sample does not
+    depend on how the tables are stored. Labels other than 0 and 1 are left out, and so are
+    documents without a text or with one of over ``LONGEST`` characters, to bound the driver's
+    memory.
     """
     known = labels.where(F.col(label).isin(0, 1) & ~held_out(id_column)).select(id_column, F.col(label).cast("int").alias("label"))
     taken = known.orderBy(F.xxhash64(id_column), "label").limit(limit)
     rows = docs.select(id_column, F.col(text_column).alias("text")).where(F.char_length("text") <= LONGEST).join(F.broadcast(taken), id_column)
-    found = rows.select(F.xxhash64(id_column).alias("order"), "text", "label").limit(2 * limit).collect()
+    return rows.select(F.xxhash64(id_column).alias("order"), "text", "label")
+
+
+def training_sample(docs: DataFrame, labels: DataFrame, label: str, limit: int, id_column: str, text_column: str) -> tuple[list[str], list[int]]:
+    """The texts and labels of ``training_rows``."""
+    found = training_rows(docs, labels, label, limit, id_column, text_column).limit(2 * limit).collect()
     found.sort(key=lambda r: (r.order, r.text, r.label))
     return [r.text for r in found], [r.label for r in found]

@@ -19,11 +19,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from adlens.llm.batches import ChunkTable, text_slices, texts
-from adlens.llm.labels import held_out, training_sample
+from adlens.llm.labels import held_out, training_rows
 
 BUCKETS = 1 << 18
 WORD = re.compile(r"\w+")
 SCALE = 200.0
+SLICE = 1 << 20
 
 
 def subwords(word: str) -> list[int]:
@@ -48,42 +49,67 @@ class Adam:
         self.values -= self.rate * mean / (np.sqrt(square) + 1e-8)
 
 
-def train(documents: list[str], labels: list[int], dimensions: int = 8, epochs: int = 120, least_documents: int = 5) -> np.ndarray:
+def word_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Puts the distinct words of each text, and how often each occurs, in the text's place."""
+    for batch in text_slices(batches, "text"):
+        found = [Counter(WORD.findall(t.lower())) for t in texts(batch, "text")]
+        words = pa.array([" ".join(c) for c in found], pa.string())
+        counts = pa.array([np.fromiter(c.values(), np.int32, len(c)).tobytes() for c in found], pa.binary())
+        yield pa.RecordBatch.from_arrays([batch.column("order"), batch.column("label"), words, counts], names=["order", "label", "words", "counts"])
+
+
+def summed(to: np.ndarray, values: np.ndarray, source: np.ndarray, size: int, weight: np.ndarray | None = None) -> np.ndarray:
+    """Adds the rows ``source`` of ``values``, times ``weight``, to the rows ``to`` of a new table.
+
+    Slices of the index arrays are added in turn, so the rows in between are never held at once.
+    """
+    total = np.zeros((size, values.shape[1]))
+    for start in range(0, len(to), SLICE):
+        part = slice(start, start + SLICE)
+        for d, column in enumerate(values.T):
+            moved = column[source[part]]
+            total[:, d] += np.bincount(to[part], moved if weight is None else moved * weight[part], size)
+    return total
+
+
+def train(
+    documents: list[tuple[str, bytes]], labels: list[int], dimensions: int = 8, epochs: int = 120, least_documents: int = 5
+) -> np.ndarray:
     """Class scores of every bucket, and in the last row the softmax's bias.
 
-    As document vectors are means and the softmax is linear, a bucket's vector enters a score only
-    through its product with the softmax, so that product is all that scoring needs. Buckets
-    found in fewer than ``least_documents`` documents stay at zero.
+    ``documents`` are words and counts as ``word_counts`` gives them. As document vectors are
+    means and the softmax is linear, a bucket's vector enters a score only through its product
+    with the softmax, so that product is all that scoring needs. Buckets found in fewer than
+    ``least_documents`` documents stay at zero.
     """
-    words: dict[str, int] = {}
-    cells = array("i")
-    for d, text in enumerate(documents):
-        for w, c in Counter(WORD.findall(text.lower())).items():
-            cells.extend((d, words.setdefault(w, len(words)), c))
-    doc, word, count = np.array(cells or [0, 0, 0], np.int32).reshape(-1, 3).T
-    grams, lengths = array("i"), np.zeros(max(1, len(words)), np.int32)
-    for i, w in enumerate(words):
+    rows: dict[str, int] = {}
+    cells = [np.array([rows.setdefault(w, len(rows)) for w in words.split()], np.int32) for words, _ in documents]
+    doc = np.repeat(np.arange(len(cells), dtype=np.int32), list(map(len, cells)))
+    word = np.concatenate([*cells, np.zeros(0, np.int32)])
+    count = np.frombuffer(b"".join(counts for _, counts in documents), np.int32)
+    grams, lengths = array("i"), np.zeros(max(1, len(rows)), np.int32)
+    for i, w in enumerate(rows):
         own = subwords(w)
         grams.extend(own)
         lengths[i] = len(own)
     gram, size = np.array(grams, np.int32), len(lengths)
+    del rows, cells, grams
     owner = np.repeat(np.arange(size, dtype=np.int32), lengths)
-    known = np.bincount(gram, np.bincount(word, minlength=size)[owner], BUCKETS) >= least_documents
-    gram, owner = gram[known[gram]], owner[known[gram]]
-    used, gram = np.unique(gram, return_inverse=True)
+    known = summed(gram, np.bincount(word, minlength=size)[:, None], owner, BUCKETS)[:, 0] >= least_documents
+    owner, gram, used = owner[known[gram]], gram[known[gram]], np.flatnonzero(known)
+    gram = (np.cumsum(known, dtype=np.int32) - 1)[gram]
     weight = count * SCALE / np.maximum(np.bincount(doc, count * lengths[word], len(documents)), 1)[doc]
 
-    both = lambda index, values, count: np.stack([np.bincount(index, v, count) for v in values.T], 1)
     vectors = Adam(np.zeros((len(used), dimensions)), 0.02)
     softmax = Adam(np.random.default_rng(0).normal(0, 0.3, (dimensions, 2)), 0.02)
     bias = Adam(np.zeros(2), 0.02)
     truth = np.eye(2)[np.array(labels, int)]
     for _ in range(epochs if len(documents) else 0):
-        of_word = both(owner, (vectors.values @ softmax.values)[gram], size)
-        scores = both(doc, weight[:, None] * of_word[word], len(documents)) + bias.values
+        of_word = summed(owner, vectors.values @ softmax.values, gram, size)
+        scores = summed(doc, of_word, word, len(documents), weight) + bias.values
         chance = np.exp(scores - scores.max(1, keepdims=True))
         error = (chance / chance.sum(1, keepdims=True) - truth) / len(documents)
-        back = both(gram, both(word, weight[:, None] * error[doc], size)[owner], len(used))
+        back = summed(gram, summed(word, error, doc, size, weight), owner, len(used))
         steps = back @ softmax.values.T + 1e-4 * vectors.values, vectors.values.T @ back, error.sum(0)
         for part, gradient in zip((vectors, softmax, bias), steps):
             part.step(gradient)
@@ -94,16 +120,19 @@ def train(documents: list[str], labels: list[int], dimensions: int = 8, epochs:
 
 
 def toxicity(
-    docs: DataFrame, labels: DataFrame, sample: int = 3000, label: str = "toxic", id_column: str = "doc_id", text_column: str = "text"
+    docs: DataFrame, labels: DataFrame, sample: int = 6000, label: str = "toxic", id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
     """Scores every text: ``id_column``, ``held_out`` and ``score``, the chance of label 1.
 
     The classifier learns on the driver from at most ``sample`` labelled documents outside the
-    held-out fold. NULL and empty texts get the score of a text without known words. Without
+    held-out fold, whose words the executors count. NULL and empty texts get the score of a text without known words. Without
     labelled documents every score is 0.5. Repeated rows and NULL ids are kept; other columns are
     not read.
     """
-    model = docs.sparkSession.sparkContext.broadcast(train(*training_sample(docs, labels, label, sample, id_column, text_column)))
+    known = training_rows(docs, labels, label, sample, id_column, text_column)
+    known = known.mapInArrow(word_counts, "order bigint, label int, words string, counts binary").limit(2 * sample).collect()
+    known.sort(key=lambda r: (r.order, r.words, r.label))
+    model = docs.sparkSession.sparkContext.broadcast(train([(r.words, bytes(r.counts)) for r in known], [r.label for r in known]))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = ChunkTable(lambda new: list(map(subwords, new)), limit=200_000)

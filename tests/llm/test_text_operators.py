@@ -296,3 +296,14 @@ def test_toxicity_knows_misspelt_words(spark, empty):
     assert accuracy(scored, labels, "toxic") > 0.9
     assert scored.where("score BETWEEN 0 AND 1").count() == docs.count()
     assert toxicity(empty, labels.limit(0)).count() == 0
+
+
+def test_toxicity_learns_from_thousands_of_documents(spark):
+    from adlens.llm.toxicity import toxicity
+
+    # Invented words of four letters that share no part; every second one is an insult, and half of
+    # the documents would show most of them too seldom to learn them.
+    word = lambda n: "".join(chr(0x4E00 + 4 * n + k) for k in range(4))
+    rows = [(i, word(n), n % 2) for i, n in enumerate(random.Random(5).choices(range(750), k=7500))]
+    table = spark.createDataFrame(rows, "doc_id int, text string, toxic int")
+    assert accuracy(toxicity(table.select("doc_id", "text"), table), table.select("doc_id", "toxic"), "toxic") > 0.85
