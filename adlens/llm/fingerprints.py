@@ -7,18 +7,17 @@ a paragraph is inserted into or deleted from a document by adding or subtracting
 The first components of a vector are full, so that sums of different multisets do not meet by
 chance. In the others a paragraph fills only one place, chosen by its hash. Places that an edit
 does not touch keep their value, which tells how alike two documents are. The places lie on
-levels, each of which gets a quarter of the paragraphs of the one before, so that a long document
-still has a level with room.
+levels, each of which gets a quarter of the paragraphs of the one before, so that the longest
+document still has a level with room: an array holds at most 2^28 hashes, of which the last of 13
+levels gets 16.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-FULL, LEVELS, PLACES = 4, 4, 16
+FULL, LEVELS, PLACES = 4, 13, 16
 MODULUS = 1 << 32
 PARAGRAPH_END = r"(?<=[.!?])\s+|\n"
 
@@ -34,22 +33,27 @@ def paragraph_hashes(text: Column, end: str = PARAGRAPH_END) -> Column:
 
 
 def vector(hashes: Column) -> Column:
-    """The sum of the vectors of paragraphs, given by their hashes."""
+    """The sum of the vectors of paragraphs, given by their hashes, which are computed once."""
+    return F.transform(F.array(hashes), _sum)[0]
+
+
+def _sum(hashes: Column) -> Column:
     zero = F.lit(0).cast("bigint")
 
     def full(number: int) -> Column:
         return F.aggregate(hashes, zero, lambda total, h: (total + _part(h, number)) % MODULUS)
 
-    def level(h: Column) -> Column:
-        deeper = [F.when(h.bitwiseAND(4**i - 1) == 0, 1).otherwise(0) for i in range(1, LEVELS)]
-        return reduce(Column.__add__, deeper)
+    def on_level(h: Column, number: int) -> Column:
+        """Whether a hash ends in ``number`` pairs of zero bits, or in more on the last level."""
+        ends = h.bitwiseAND(4**number - 1) == 0
+        return ends if number == LEVELS - 1 else ends & (h.bitwiseAND(4 ** (number + 1) - 1) != 0)
 
     def places(number: int) -> Column:
         def place(totals: Column, h: Column) -> Column:
             at = F.pmod(F.shiftright(h, 2 * LEVELS), F.lit(PLACES))
             return F.transform(totals, lambda t, i: F.when(i == at, (t + _part(h, FULL)) % MODULUS).otherwise(t))
 
-        return F.aggregate(F.filter(hashes, lambda h: level(h) == number), F.array_repeat(zero, PLACES), place)
+        return F.aggregate(F.filter(hashes, lambda h: on_level(h, number)), F.array_repeat(zero, PLACES), place)
 
     return F.concat(F.array(*map(full, range(FULL))), *map(places, range(LEVELS)))
 

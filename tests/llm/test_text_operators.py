@@ -196,6 +196,26 @@ def test_fingerprints_add_and_remove_paragraphs(spark):
     assert 0.2 < row.near < 1
 
 
+def test_likeness_of_very_long_texts(spark):
+    from pyspark.sql import functions as F
+
+    from adlens.llm.fingerprints import likeness, paragraph_hashes, vector
+
+    # Invented texts of 20000 lines; each edit changes the last quarter.
+    text = lambda start, end, name: F.array_join(F.transform(F.sequence(F.lit(start), F.lit(end)), lambda i: F.concat(name, i.cast("string"))), "\n")
+    of = lambda column: vector(paragraph_hashes(F.col(column)))
+    own = F.concat_ws("-", F.lit("own"), "id", F.lit(""))
+    texts = spark.range(0, 16, 1, 8).select(
+        text(1, 20000, own).alias("own"),
+        F.concat(text(1, 15000, own), F.lit("\n"), text(1, 5000, F.concat(F.lit("new"), own))).alias("edited"),
+        text(1, 20000, F.concat(F.lit("other"), own)).alias("other"),
+    )
+    vectors = texts.select(of("own").alias("own"), of("edited").alias("edited"), of("other").alias("other")).localCheckpoint()
+    row = vectors.select(F.avg(likeness(F.col("own"), F.col("edited"))).alias("near"), F.avg(likeness(F.col("own"), F.col("other"))).alias("far")).first()
+    assert row.near > 0.4
+    assert row.far < 0.05
+
+
 @pytest.mark.parametrize("ranges", [1, 2, 7])
 def test_next_row_over_ranges(spark, ranges):
     from adlens.llm.fingerprints import with_next
