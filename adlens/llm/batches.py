@@ -85,3 +85,13 @@ class ChunkTable:
         ends = np.cumsum(lengths)
         total = int(ends[-1]) if len(ends) else 0
         return self._ids[np.arange(total) + np.repeat(first - ends + lengths, lengths)], lengths
+
+
+def distinct_chunks(chunks: pa.ListArray) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """The different chunks of all lists, which of them stands at each place, and the lists' lengths.
+
+    Arrow finds the different ones, so Python handles each chunk of a batch once.
+    """
+    coded = chunks.flatten().dictionary_encode()
+    lengths = pc.list_value_length(chunks).to_numpy(zero_copy_only=False)
+    return coded.dictionary.to_pylist(), coded.indices.to_numpy(), lengths

@@ -19,6 +19,7 @@ from adlens.llm.pieces import encode_decode
 from adlens.llm.quality import quality
 from adlens.llm.quality_rules import judged, signals
 from adlens.llm.sharding import shuffled_shards
+from adlens.llm.token_files import read_token_files, write_token_files
 from adlens.llm.toxicity import toxicity
 from adlens.llm.warc import read_captures, write_archives
 from adlens.session import checkpointed, scratch_path
@@ -165,3 +166,12 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
 def quality_predictions(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Quality scores with the verdict: only documents that are clearly bad are predicted 0."""
     return quality(docs, labels).withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def stored_token_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Writes the token ids of all documents to files, reads these back and lists where each document lies."""
+    folder = scratch_path(spark, "token-ids")
+    write_token_files(table(spark, root, "documents"), tokenizer_file("byte_bpe_50k.json"), folder, end_id=2)
+    return read_token_files(spark, folder).select(
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
+    )
