@@ -95,3 +95,22 @@ def distinct_chunks(chunks: pa.ListArray) -> tuple[list[str], np.ndarray, np.nda
     coded = chunks.flatten().dictionary_encode()
     lengths = pc.list_value_length(chunks).to_numpy(zero_copy_only=False)
     return coded.dictionary.to_pylist(), coded.indices.to_numpy(), lengths
+
+
+def blocks_of(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+    """Joins and cuts batches into tables of ``rows`` rows; the last one may have fewer."""
+    waiting: list[pa.RecordBatch] = []
+    for batch in batches:
+        waiting.append(batch)
+        while sum(b.num_rows for b in waiting) >= rows:
+            table = pa.Table.from_batches(waiting)
+            yield table.slice(0, rows).combine_chunks()
+            waiting = table.slice(rows).to_batches()
+    if any(b.num_rows for b in waiting):
+        yield pa.Table.from_batches(waiting).combine_chunks()
+
+
+def matrix(column: pa.ChunkedArray) -> np.ndarray:
+    """A column of equally long lists of numbers as an array with one row per list."""
+    values = pa.concat_arrays([c.flatten() for c in column.chunks]) if column.num_chunks else pa.array([], column.type.value_type)
+    return values.to_numpy(zero_copy_only=False).reshape(len(column), -1)

@@ -22,6 +22,7 @@ from adlens.llm.sharding import shuffled_shards
 from adlens.llm.token_files import read_token_files, write_token_files
 from adlens.llm.toxicity import toxicity
 from adlens.llm.warc import read_captures, write_archives
+from adlens.llm.whitening import whiten
 from adlens.session import checkpointed, scratch_path
 
 
@@ -175,3 +176,9 @@ def stored_token_ids(spark: SparkSession, root: str) -> DataFrame:
     return read_token_files(spark, folder).select(
         "doc_id", "start", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
     )
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The first four whitened components of every embedding. A deviation beyond 64 bits is NULL."""
+    found = whiten(table(spark, root, "embeddings"), components=4, factor=256)
+    return found.withColumn("deviation", F.col("deviation").try_cast("bigint"))
