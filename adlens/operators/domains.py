@@ -14,8 +14,8 @@ The work runs once per *distinct* source, not per traffic row:
 4. join the small source -> domain map back to the facts.
 
 The map is materialised in the shared checkpoint folder and broadcast only after its size
-is checked; a hot source (a third of all rows) then costs nothing extra. Past the limit the
-join back is a shuffle join on ``source`` and adaptive execution splits the hot partition.
+is checked; a hot source (a third of all rows) then costs nothing extra. Past the limit hot
+sources are still joined by a broadcast, of their own few rows, and only the others shuffle.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adlens.config import PAID_MEDIA
-from adlens.session import broadcast_if_small, checkpointed
+from adlens.session import broadcast_if_small, checkpointed, join_lookup
 
 DEFAULT_BROADCAST_LIMIT = 1_000_000
 
@@ -136,14 +136,12 @@ def domain_map(
     source: str = "source",
     broadcast_limit: int = DEFAULT_BROADCAST_LIMIT,
 ) -> DataFrame:
-    """Materialised ``source -> registered_domain`` map over the distinct sources of ``facts``,
-    marked for broadcast when it holds at most ``broadcast_limit`` rows and 256 MB."""
+    """Materialised ``source -> registered_domain`` map over the distinct sources of ``facts``."""
     frames = facts if isinstance(facts, list) else [facts]
     sources = frames[0].select(F.col(source).alias("source"))
     for f in frames[1:]:
         sources = sources.unionByName(f.select(F.col(source).alias("source")))
-    mapping = checkpointed(registered_domains(sources, rules, broadcast_limit), "domain-map")
-    return broadcast_if_small(mapping, broadcast_limit)
+    return checkpointed(registered_domains(sources, rules, broadcast_limit), "domain-map")
 
 
 def with_registered_domain(
@@ -156,9 +154,8 @@ def with_registered_domain(
     each distinct value is parsed once however many rows carry it.
     """
     mapping = domain_map(df, rules, source=column, broadcast_limit=broadcast_limit)
-    m = mapping.select(F.col("source").alias("__value"), F.col("registered_domain").alias(out))
-    joined = df.join(m, df[column] == m["__value"], "left")
-    return joined.select(*[df[c] for c in df.columns], F.col(out))
+    m = mapping.select(F.col("source").alias(column), F.col("registered_domain").alias(out))
+    return join_lookup(df, m, column, broadcast_limit)
 
 
 def clean_channels(
@@ -174,10 +171,9 @@ def clean_channels(
     """
     if mapping is None:
         mapping = domain_map(df, rules, broadcast_limit=broadcast_limit)
-    m = mapping.select(F.col("source").alias("__source"), "registered_domain")
-    joined = df.join(m, df["source"] == m["__source"], "left")
+    joined = join_lookup(df, mapping, "source", broadcast_limit)
     cols = clean_channel_columns(F.col("registered_domain"), paid_media=paid_media)
-    return joined.select(*[df[c] for c in df.columns], *[v.alias(k) for k, v in cols.items()])
+    return joined.select(*df.columns, *[v.alias(k) for k, v in cols.items()])
 
 
 def channel_map(
@@ -190,4 +186,4 @@ def channel_map(
         keys = keys.unionByName(f.select("source", "medium", "source_medium"))
     keys = keys.distinct()
     mapping = domain_map(keys, rules, broadcast_limit=broadcast_limit)
-    return clean_channels(keys, paid_media=paid_media, mapping=mapping)
+    return clean_channels(keys, paid_media=paid_media, mapping=mapping, broadcast_limit=broadcast_limit)

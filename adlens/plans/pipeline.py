@@ -89,12 +89,12 @@ class Pipeline:
     @cached_property
     def stage_traffic(self) -> DataFrame:
         return clean_channels(self.renamed_traffic, paid_media=self.config.paid_media,
-                              mapping=self.traffic_domains)
+                              mapping=self.traffic_domains, broadcast_limit=self.config.broadcast_row_limit)
 
     @cached_property
     def stage_events(self) -> DataFrame:
         return clean_channels(self.renamed_events, paid_media=self.config.paid_media,
-                              mapping=self.event_domains)
+                              mapping=self.event_domains, broadcast_limit=self.config.broadcast_row_limit)
 
     @cached_property
     def stage_items(self) -> DataFrame:

@@ -89,3 +89,28 @@ def broadcast_if_small(df: DataFrame, limit: int, max_bytes: int = DEFAULT_BROAD
     adaptive skew handling) instead.
     """
     return F.broadcast(df) if size_within(df, limit, max_bytes) else df
+
+
+MOST_HOT_KEYS = 1000
+
+
+def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, limit: int, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+    """``rows`` with the other columns of ``lookup``, which has one row per ``key``; NULL where it has none.
+
+    NULL keys count as equal. A small lookup is broadcast. Beyond ``limit`` rows or ``max_bytes``
+    the rows are joined in two parts: keys that hold more than a thousandth of all rows, of which
+    there are fewer than a thousand, against a broadcast of just their lookup rows, and the others
+    by a shuffle. So no task gets all rows of a hot key, with adaptive execution or without.
+    """
+
+    def same(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
+        named = right.withColumnRenamed(key, "_key")
+        return left.join(named, left[key].eqNullSafe(named["_key"]), how).drop("_key")
+
+    if size_within(lookup, limit, max_bytes):
+        return same(rows, F.broadcast(lookup), "left")
+    counts = checkpointed(rows.groupBy(key).count(), "key-counts")
+    total = counts.agg(F.sum("count")).first()[0] or 0
+    hot = F.broadcast(counts.where(F.col("count") * MOST_HOT_KEYS > total).select(key))
+    split = same(same(rows, hot, "left_semi"), F.broadcast(same(lookup, hot, "left_semi")), "left")
+    return split.unionByName(same(same(rows, hot, "left_anti"), lookup, "left"))

@@ -80,3 +80,25 @@ def test_with_registered_domain_keeps_every_row(spark):
     got = sorted((tuple(r) for r in with_registered_domain(df, "referrer", rules).collect()), key=lambda r: r[1])
     assert got == [("l.facebook.com", 1, "facebook.com"), ("l.facebook.com", 2, "facebook.com"),
                    (None, 3, None), ("co.uk", 4, None)]
+
+
+def test_hot_sources_past_the_broadcast_limit(spark):
+    from adlens.session import join_lookup
+
+    # Made-up traffic: one source and NULL hold a third of the rows each.
+    rows = spark.range(9000).selectExpr("id", "CASE id % 3 WHEN 0 THEN 'hot' WHEN 1 THEN concat('s', id) END AS source")
+    lookup = spark.range(9000).selectExpr("concat('s', id) AS source", "id AS n").union(spark.createDataFrame([("hot", -1)], "source string, n long"))
+    joined = join_lookup(rows, lookup, "source", limit=10)
+    expected = {i: -1 if i % 3 == 0 else i if i % 3 == 1 else None for i in range(9000)}
+    assert {r.id: r.n for r in joined.collect()} == expected
+    tasks = joined.where("source = 'hot'").select(F.spark_partition_id()).distinct().count()
+    assert tasks == rows.where("source = 'hot'").select(F.spark_partition_id()).distinct().count() > 1
+    assert join_lookup(rows.limit(0), lookup, "source", limit=10).count() == 0
+
+
+def test_cleaned_channels_do_not_depend_on_the_broadcast_limit(spark, sf0001):
+    from adlens.config import Config
+    from adlens.plans.pipeline import pipeline
+
+    wide, narrow = (pipeline(spark, sf0001, Config(broadcast_row_limit=n)).stage_traffic for n in (1_000_000, 3))
+    assert wide.exceptAll(narrow).isEmpty() and narrow.exceptAll(wide).isEmpty()
