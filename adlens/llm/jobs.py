@@ -6,6 +6,7 @@ and ``pages.parquet``, and works on every row and every whole text.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,9 +22,10 @@ from adlens.llm.quality_rules import judged, signals
 from adlens.llm.sharding import shuffled_shards
 from adlens.llm.token_files import read_token_files, write_token_files
 from adlens.llm.toxicity import toxicity
+from adlens.llm.vector_codes import compress
 from adlens.llm.warc import read_captures, write_archives
 from adlens.llm.whitening import whiten
-from adlens.session import checkpointed, scratch_path
+from adlens.session import checkpointed, join_lookup, scratch_path
 
 
 def tokenizer_file(name: str) -> str:
@@ -182,3 +184,21 @@ def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """The first four whitened components of every embedding. A deviation beyond 64 bits is NULL."""
     found = whiten(table(spark, root, "embeddings"), components=4, factor=256)
     return found.withColumn("deviation", F.col("deviation").try_cast("bigint"))
+
+
+def embedding_codes(spark: SparkSession, root: str) -> DataFrame:
+    """The code of every embedding with its error, and the error of all embeddings with its label.
+
+    Errors beyond 64 bits are NULL.
+    """
+    codes, codebooks = compress(table(spark, root, "embeddings"), parts=8, entries=16, rounds=6, factor=4096)
+    codes = checkpointed(codes, "vector-codes")
+    digest = hashlib.sha256(",".join(str(c) for book in codebooks for entry in book for c in entry).encode()).hexdigest()
+    by_label = codes.groupBy("label").agg(F.sum("error").alias("label_error"))
+    return join_lookup(codes, checkpointed(by_label, "label-errors"), "label", limit=1_000_000).select(
+        "vec_id",
+        F.lower(F.array_join(F.transform("codes", lambda c: F.lpad(F.hex(c), 2, "0")), "")).alias("code"),
+        F.col("error").try_cast("bigint").alias("error"),
+        F.col("label_error").try_cast("bigint").alias("label_error"),
+        F.lit(digest).alias("codebooks_sha256"),
+    )
