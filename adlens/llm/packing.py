@@ -8,60 +8,17 @@ each length. With many lengths to choose from nearly every window fills exactly.
 
 from __future__ import annotations
 
-import os
-import string
 from bisect import bisect_right, insort
 from collections.abc import Callable, Iterable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
-from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel
 
-from adlens.llm.batches import ChunkTable, text_slices, texts
-
-# Below it, letters are single characters that normalisation leaves as they are.
-FIRST_BEYOND_LATIN = "\u0250"
-
-
-@lru_cache(maxsize=1)
-def word_encoder(tokenizer_json: str) -> Callable[[list[str]], list[list[int]]]:
-    """Encodes words as the tokenizer does, with a short way for the plain ones.
-
-    The tokenizer must lower-case its input and take runs of letters and runs of punctuation
-    apart. Words of Latin letters, alone or before punctuation, then go straight to its merges;
-    all others take its whole way. A worker process keeps the encoder for its next tasks.
-    """
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    tokenizer = Tokenizer.from_str(tokenizer_json)
-    merges = tokenizer.model
-    byte_letters = ByteLevel(add_prefix_space=False, use_regex=False)
-
-    @lru_cache(maxsize=200_000)
-    def run_ids(run: str) -> tuple[int, ...]:
-        if not run.isascii():
-            run = byte_letters.pre_tokenize_str(run)[0][0]
-        return tuple(t.id for t in merges.tokenize(run))
-
-    def encode(words: list[str]) -> list[list[int]]:
-        found: list = []
-        rest = []
-        for word in words:
-            stem = word.rstrip(string.punctuation)
-            low = stem.lower()
-            if low.isalpha() and max(low) < FIRST_BEYOND_LATIN:
-                found.append(run_ids(low) + run_ids(word[len(stem) :]) if len(stem) < len(word) else run_ids(low))
-            else:
-                rest.append((len(found), word))
-                found.append(())
-        for i, word in rest:
-            found[i] = tokenizer.encode(word, add_special_tokens=False).ids
-        return found
-
-    return encode
+from adlens.llm.batches import ChunkTable, distinct_chunks, text_slices
+from adlens.llm.bpe import chunk_encoder
 
 
 def fullest_subset(lengths: list[int], count: Callable[[int], int], space: int) -> dict[int, int]:
@@ -143,7 +100,7 @@ def pack(
 ) -> DataFrame:
     """Tokenises every text and packs all ids into sequences of at most ``window`` tokens.
 
-    ``end_id`` follows each document. Returns one row per piece: ``id_column``, ``start`` (ids of
+    The tokenizer must lower-case its input and drop white space. ``end_id`` follows each document. Returns one row per piece: ``id_column``, ``start`` (ids of
     the document before it), ``length``, ``tokens`` (little-endian unsigned 32-bit ids),
     ``doc_tokens``, ``sequence_id`` and ``offset`` (its place in the sequence). Only the last
     sequence of a partition can have room left. NULL and empty texts give the end id alone;
@@ -159,7 +116,7 @@ def pack(
     columns = ["id", "start", "length", "tokens", "doc_tokens", "sequence_id", "offset"]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, pool = ChunkTable(word_encoder(model.value), limit=700_000), Pool(window)
+        table, pool = ChunkTable(chunk_encoder(model.value, lower=True), limit=700_000), Pool(window)
         sequence = TaskContext.get().partitionId() << 40
         out: list[tuple] = []
         id_type = None
@@ -178,19 +135,21 @@ def pack(
             out.clear()
             return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(data, types)], names=columns)
 
-        for batch in text_slices(batches, "text"):
+        for batch in text_slices(batches, "text", 8 << 20):
             id_type = batch.column("id").type
             # Line breaks and blanks are dropped by the tokenizer and end every word.
-            parts = [t.replace("\n", " ").split(" ") for t in texts(batch, "text")]
-            ids, lengths = table.gather(table.rows([w for p in parts for w in p]))
-            ends = np.concatenate([[0], np.cumsum(lengths)])[np.cumsum([0, *map(len, parts)])]
+            text = pc.replace_substring(batch.column("text").fill_null(""), "\n", " ")
+            words, places, counts = distinct_chunks(pc.split_pattern(text, " "))
+            ids, lengths = table.gather(table.rows(words)[places])
+            ends = np.concatenate([[0], np.cumsum(lengths)])[np.cumsum([0, *counts])]
             for document, a, b in zip(batch.column("id").to_pylist(), ends[:-1], ends[1:]):
                 own = np.append(ids[a:b], np.uint32(end_id)).astype("<u4")
                 whole = len(own) // window * window
                 for start in range(0, whole, window):
                     place([(document, start, own[start : start + window], len(own))])
                 if whole < len(own):
-                    pool.add((document, whole, own[whole:], len(own)))
+                    # A copy, so that a waiting remainder does not hold its whole document.
+                    pool.add((document, whole, own[whole:].copy(), len(own)))
             if pool.tokens > pool_tokens:
                 while pool.tokens > pool_tokens // 2:
                     place(pool.next_window())
