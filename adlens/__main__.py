@@ -2,7 +2,7 @@
 
     python -m adlens build RAW_ROOT OUTPUT_ROOT [--tenant NAME] [--currency czk|eur|...|none]
                            [--marts campaigns,items] [--platforms google_ads,meta_ads]
-    python -m adlens check [--tenant NAME]
+    python -m adlens check [--tenant NAME] [--fail]
     python -m adlens run JOB RAW_ROOT [--show N] [--write PATH]
     python -m adlens list
 """
@@ -15,10 +15,10 @@ import inspect
 from pyspark.sql import SparkSession
 
 from adlens.config import Config
+from adlens.operators.quality import enforce
 from adlens.plans import jobs
-from adlens.plans.build import MARTS, build_marts, check_stored_marts
-
-PLATFORMS = ("google_ads", "meta_ads", "sklik", "glami")
+from adlens.plans.build import MARTS, PLATFORMS, build_marts, check_stored_marts
+from adlens.session import checkpointed
 
 
 def job_names() -> list[str]:
@@ -43,6 +43,7 @@ def main(argv=None) -> None:
     build.add_argument("--platforms", default=",".join(PLATFORMS), help="ad platforms that take part")
     check = sub.add_parser("check", help="check the stored marts of one tenant without rebuilding them")
     check.add_argument("--tenant", default="default-client")
+    check.add_argument("--fail", action="store_true", help="fail after printing the checks when one has failures")
     run = sub.add_parser("run", help="run one named job")
     run.add_argument("job", choices=job_names())
     run.add_argument("raw_root")
@@ -67,7 +68,10 @@ def main(argv=None) -> None:
         build_marts(spark, args.raw_root, args.output_root, config, tuple(args.marts.split(",")),
                     fail_on_check_failures=args.fail_on_checks).show()
     elif args.command == "check":
-        check_stored_marts(spark, Config(tenant=args.tenant)).show(truncate=False)
+        checks = checkpointed(check_stored_marts(spark, Config(tenant=args.tenant)), "mart-checks")
+        checks.show(truncate=False)
+        if args.fail:
+            enforce(checks)
     else:
         df = getattr(jobs, args.job)(spark, args.raw_root)
         if args.write:

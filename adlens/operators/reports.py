@@ -273,7 +273,7 @@ def metrics_by_grain(campaigns: DataFrame, grains: Sequence[str] = GRAINS, monda
 def campaign_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """Campaign-days whose spend, sessions or revenue differ between two states of the mart.
 
-    Days after the last one in ``before`` were not reported yet and are left out.
+    Days after the last one in ``before`` were not reported yet and are left out; a NULL day counts.
     """
     keys, measures = ["date_day", "key_name", "campaign_id"], {"cost": "cost_final", "sessions": "sessions", "revenue": "revenue_final"}
 
@@ -282,7 +282,7 @@ def campaign_changes(before: DataFrame, after: DataFrame) -> DataFrame:
 
     old = checkpointed(sums(before, "before"), "campaign-days")
     newest = old.agg(F.max("date_day").alias("day")).first().day
-    both = old.unionByName(sums(after, "after").where(F.col("date_day") <= F.lit(newest)), allowMissingColumns=True)
+    both = old.unionByName(sums(after, "after").where(F.col("date_day").isNull() | (F.col("date_day") <= F.lit(newest))), allowMissingColumns=True)
     values = [f"{m}_{state}" for m in measures for state in ("before", "after")]
     rows = both.groupBy(*keys).agg(*[F.max(c).alias(c) for c in [*values, "before"]])
     differs = reduce(Column.__or__, (~F.col(f"{m}_before").eqNullSafe(F.col(f"{m}_after")) for m in measures))

@@ -38,15 +38,15 @@ def _p(spark, root, config=None, **overrides) -> Pipeline:
     return pipeline(spark, root, config, **overrides)
 
 
-def _publish(spark: SparkSession, mart: str, df: DataFrame, config: Config | None = None) -> DataFrame:
+def _publish(spark: SparkSession, root: str, mart: str, df: DataFrame) -> DataFrame:
     """Stores the mart under the shared folder, checks it and returns it.
 
     Its table belongs to the scratch database, so an ad-hoc run leaves every tenant's marts alone.
     """
-    from adlens.plans.build import publish_mart
+    from adlens.plans.build import origin_of, publish_mart
     from adlens.sources.sinks import SCRATCH_DATABASE
 
-    return publish_mart(spark, mart, df, scratch_path(spark, "marts"), SCRATCH_DATABASE)
+    return publish_mart(spark, mart, df, scratch_path(spark, "marts"), SCRATCH_DATABASE, origin=origin_of(root, Config()))
 
 
 def _staged(p: Pipeline, name: str) -> DataFrame:
@@ -178,22 +178,22 @@ def spend_by_channel(spark: SparkSession, root: str) -> DataFrame:
 # -- marts ---------------------------------------------------------------------------------
 def campaign_mart(spark: SparkSession, root: str) -> DataFrame:
     """Campaign performance per day: converted cost with the traffic and revenue it brought."""
-    return _publish(spark, "campaigns", _p(spark, root).campaign_mart)
+    return _publish(spark, root, "campaigns", _p(spark, root).campaign_mart)
 
 
 def source_mart(spark: SparkSession, root: str) -> DataFrame:
     """Traffic and revenue per day, market and channel, with the ad spend on that channel."""
-    return _publish(spark, "sources", _p(spark, root).source_mart)
+    return _publish(spark, root, "sources", _p(spark, root).source_mart)
 
 
 def event_mart(spark: SparkSession, root: str) -> DataFrame:
     """Event counts and converted values per day, market, channel and event name."""
-    return _publish(spark, "events", _p(spark, root).event_mart)
+    return _publish(spark, root, "events", _p(spark, root).event_mart)
 
 
 def item_mart(spark: SparkSession, root: str) -> DataFrame:
     """Item funnel and converted revenue per day, market and item."""
-    return _publish(spark, "items", _p(spark, root).item_mart)
+    return _publish(spark, root, "items", _p(spark, root).item_mart)
 
 
 def campaign_mart_eur(spark: SparkSession, root: str) -> DataFrame:
@@ -471,12 +471,22 @@ def build_marts(spark: SparkSession, root: str) -> DataFrame:
     return build(spark, root, scratch_path(spark, "marts"), database=SCRATCH_DATABASE)
 
 
-def check_marts(spark: SparkSession, root: str) -> DataFrame:
-    """The sixteen not-NULL and unique-key checks, evaluated against freshly stored marts."""
-    from adlens.plans.build import store_marts
-    from adlens.sources.sinks import SCRATCH_DATABASE
+def check_marts(spark: SparkSession, root: str, fail_on_failures: bool = False) -> DataFrame:
+    """The sixteen not-NULL and unique-key checks, evaluated against the stored marts.
+
+    Marts that ``build_marts`` or an earlier check stored from ``root`` are not built again. The 16
+    rows are stored as ``mart_checks``; with ``fail_on_failures`` the run fails after that if a
+    check has failures.
+    """
+    from adlens.plans.build import stored_marts
+    from adlens.sources.sinks import SCRATCH_DATABASE, replace_table_at
 
-    return store_marts(spark, root, scratch_path(spark, "marts"), Config(), SCRATCH_DATABASE)["mart_checks"]
+    folder = scratch_path(spark, "marts")
+    checks = Q.check_marts(stored_marts(spark, root, folder, Config(), SCRATCH_DATABASE))
+    stored = spark.read.parquet(replace_table_at(checks, folder, SCRATCH_DATABASE, "mart_checks")[1])
+    if fail_on_failures:
+        Q.enforce(stored)
+    return stored
 
 
 def publish_staged_views(spark: SparkSession, root: str) -> DataFrame:
@@ -599,24 +609,29 @@ def channel_funnel_by_month(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rebuild_selected_marts(spark: SparkSession, root: str, select=("campaigns",), platforms=("google_ads", "meta_ads")) -> DataFrame:
-    """Stores all four marts, then rebuilds only the selected ones from the chosen ad platforms;
-    returns each mart's row count afterwards."""
-    from adlens.plans.build import MARTS, store_marts
+    """Rebuilds only the selected marts from the chosen ad platforms; returns each stored mart's
+    row count afterwards.
+
+    Marts that are not stored yet are built first, from all platforms. The rebuild itself reads no
+    raw table that the selection does not need.
+    """
+    from adlens.plans.build import MARTS, PLATFORMS, store_marts, stored_marts
     from adlens.sources.sinks import SCRATCH_DATABASE
 
-    chosen = {name: name in platforms for name in ("google_ads", "meta_ads", "sklik", "glami")}
+    chosen = Config().with_platforms(**{name: name in platforms for name in PLATFORMS})
     folder = scratch_path(spark, "marts")
-    stored = store_marts(spark, root, folder, Config(), SCRATCH_DATABASE)
-    stored |= store_marts(spark, root, folder, Config().with_platforms(**chosen), SCRATCH_DATABASE, tuple(select))
+    stored = stored_marts(spark, root, folder, Config(), SCRATCH_DATABASE)
+    stored |= store_marts(spark, root, folder, chosen, SCRATCH_DATABASE, tuple(select))
     counts = [stored[m].agg(F.lit(m).alias("mart"), F.lit(m in select).alias("rebuilt"), F.count("*").alias("rows")) for m in MARTS]
     return reduce(DataFrame.unionByName, counts)
 
 
-def publish_staged_tables(spark: SparkSession, root: str, database: str = "scratch__ads_sources") -> DataFrame:
-    """Stores the ten staged tables in ``database``, where other sessions can query them, and
-    returns their row counts."""
-    from adlens.sources.sinks import replace_table_at
+def publish_staged_tables(spark: SparkSession, root: str, tenant: str = "default-client") -> DataFrame:
+    """Stores the ten staged tables in the tenant's own database for staged tables, where other
+    sessions can query them, and returns their row counts."""
+    from adlens.sources.sinks import replace_table_at, tenant_database
 
+    database = f"{tenant_database(tenant)}_sources"
     staged, folder = _p(spark, root).share_domain_map().staged_views(), scratch_path(spark, "staged")
     paths = {name: replace_table_at(df, folder, database, name)[1] for name, df in staged.items()}
     counts = [spark.read.parquet(path).agg(F.lit(name).alias("table_name"), F.count("*").alias("rows")) for name, path in paths.items()]

@@ -8,7 +8,7 @@ disabled platform is never read.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,7 +47,8 @@ class Feeds:
 
     ``overrides`` replaces a table with a DataFrame derived from it (for example the latest
     delivery of each traffic report row); ``max_load`` keeps only rows delivered up to and
-    including a load id, comparing ids by numeric value.
+    including a load id, comparing ids by numeric value. ``only`` names the tables that may be
+    read, so that a job which needs few of them never depends on the others.
     """
 
     def __init__(
@@ -56,18 +57,20 @@ class Feeds:
         root: str | None,
         overrides: Mapping[str, DataFrame] | None = None,
         max_load: str | None = None,
+        only: Collection[str] | None = None,
     ):
         self.spark = spark
         self.root = root
         self._overrides = dict(overrides or {})
         self._max_load = max_load
+        self._only = only
         self._cache: dict[str, DataFrame] = {}
 
     def __getitem__(self, table: str) -> DataFrame:
         if table not in self._cache:
             if table in self._overrides:
                 df = self._overrides[table]
-            elif self.root is None:
+            elif self.root is None or (self._only is not None and table not in self._only):
                 raise KeyError(f"no source for raw table {table!r}")
             else:
                 df = read_raw(self.spark, self.root, table)
@@ -79,7 +82,7 @@ class Feeds:
 
     def replace(self, **tables: DataFrame) -> Feeds:
         merged = {**self._overrides, **tables}
-        return Feeds(self.spark, self.root, merged, self._max_load)
+        return Feeds(self.spark, self.root, merged, self._max_load, self._only)
 
     def as_of_load(self, max_load: str) -> Feeds:
-        return Feeds(self.spark, self.root, self._overrides, max_load)
+        return Feeds(self.spark, self.root, self._overrides, max_load, self._only)

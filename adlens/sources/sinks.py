@@ -1,10 +1,11 @@
 """Writing marts and publishing views.
 
-A mart is replaced in full by writing a new version folder and then pointing the catalog table
-at it. Spark's output committer makes the folder appear only once every task has succeeded
-(retried tasks included), and the table keeps its old location until the switch, so a failed
-run leaves the previous mart readable and readers never see a half-written version. Old
-versions stay on storage for rollback; expiring them is left to the storage's retention rules.
+A mart is replaced in full by writing a new version folder and then pointing its catalog entry, a
+view over one folder, at it. Spark's output committer makes the folder appear only once every task
+has succeeded (retried tasks included), and the entry is replaced in one step together with its
+columns, so a run that stops anywhere leaves the previous mart readable and readers never see a
+half-written version. The entry also records what the version was built from. Old versions stay on
+storage for rollback; expiring them is left to the storage's retention rules.
 """
 
 from __future__ import annotations
@@ -51,36 +52,42 @@ def write_version(df: DataFrame, folder: str, version: str, partition_by=()) ->
     return path
 
 
-def point_table(spark: SparkSession, database: str, table: str, path: str) -> str:
-    """Creates ``database.table`` over ``path``, or moves an existing table to ``path``.
+def _quoted(text: str) -> str:
+    """A SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
-    A table whose columns have changed is created anew, since moving it would keep the old ones.
+
+def point_table(spark: SparkSession, database: str, table: str, path: str, origin: str = "") -> str:
+    """Makes ``database.table`` show the rows stored at ``path``, with their columns.
+
+    ``origin`` says what they were built from; ``stored_from`` finds them by it.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
-    name = f"`{database}`.`{table}`"
-    exists = spark.catalog.tableExists(f"{database}.{table}")
-    if exists and spark.table(name).schema != spark.read.parquet(path).schema:
-        spark.sql(f"DROP TABLE {name}")
-        exists = False
-    if exists:
-        spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
-        spark.sql(f"REFRESH TABLE {name}")
-    else:
-        spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
+    folder = path.replace("`", "``")
+    properties = f"'folder' = {_quoted(path)}, 'origin' = {_quoted(origin)}"
+    spark.sql(f"CREATE OR REPLACE VIEW `{database}`.`{table}` TBLPROPERTIES ({properties}) AS SELECT * FROM parquet.`{folder}`")
     return f"{database}.{table}"
 
 
+def stored_from(spark: SparkSession, database: str, table: str, origin: str) -> DataFrame | None:
+    """The rows of ``database.table`` if they were built from ``origin``, else None."""
+    if not spark.catalog.tableExists(f"{database}.{table}"):
+        return None
+    found = {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES `{database}`.`{table}`").collect()}
+    return spark.read.parquet(found["folder"]) if found.get("origin") == origin else None
+
+
 def replace_table(df: DataFrame, root: str, database: str, table: str, version: str | None = None) -> str:
     """Replaces ``database.table`` in full with ``df``; returns the qualified table name."""
     return replace_table_at(df, root, database, table, version)[0]
 
 
 def replace_table_at(df: DataFrame, root: str, database: str, table: str,
-                     version: str | None = None) -> tuple[str, str]:
+                     version: str | None = None, origin: str = "") -> tuple[str, str]:
     """As ``replace_table``; returns the qualified name and the new version's folder."""
     folder = f"{root.rstrip('/')}/{database}/{table}"
     path = write_version(df, folder, version or new_version())
-    return point_table(df.sparkSession, database, table, path), path
+    return point_table(df.sparkSession, database, table, path, origin), path
 
 
 def publish_views(frames: Mapping[str, DataFrame], namespace: str) -> list[str]:

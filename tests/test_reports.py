@@ -20,8 +20,9 @@ def test_delivery_gaps(spark):
 def test_campaign_changes(spark):
     schema = "date_day date, key_name string, campaign_id string, cost_final decimal(38,7), sessions bigint, revenue_final decimal(38,7)"
     same, later = (D, None, "same", Decimal(1), None, None), (D + timedelta(1), "CZ", "later", Decimal(1), 1, None)
-    before = spark.createDataFrame([same, (D, "CZ", "moved", Decimal(2), 5, None)], schema)
-    after = spark.createDataFrame([same, later, (D, "CZ", "moved", Decimal(2), 6, Decimal(3)), (D, "CZ", "new", None, 1, None)], schema)
+    undated = (None, "CZ", "undated", Decimal(1), 1, None)
+    before = spark.createDataFrame([same, undated, (D, "CZ", "moved", Decimal(2), 5, None)], schema)
+    after = spark.createDataFrame([same, undated, later, (D, "CZ", "moved", Decimal(2), 6, Decimal(3)), (D, "CZ", "new", None, 1, None)], schema)
     got = {(r.campaign_id, r.change, r.sessions_before, r.sessions_after, r.revenue_after) for r in R.campaign_changes(before, after).collect()}
     assert got == {("moved", "changed", 5, 6, Decimal(3)), ("new", "added", None, 1, None)}
     assert R.campaign_changes(after, after).count() == 0

@@ -11,7 +11,9 @@ from adlens.operators.currency import cross_rates
 from adlens.operators.domains import host_of
 from adlens.functions.numbers import is_plain_number, parse_number_2dp
 from adlens.plans import jobs
-from adlens.plans.build import build_marts
+from adlens.operators.quality import DataQualityError
+from adlens.plans.build import MARTS, build_marts, needs
+from adlens.plans.pipeline import pipeline
 from adlens.sources.sinks import replace_table, tenant_database
 from adlens.streaming.marts import feed_stream
 
@@ -38,6 +40,54 @@ def test_a_partial_build_reads_only_its_feeds(spark, sf0001):
     assert [r.mart for r in counts] == ["items"] and counts[0].rows > 0
 
 
+def linked(source, tables):
+    """A raw folder that holds only some of the tables."""
+    raw = tempfile.mkdtemp(prefix="adlens-some-")
+    for table in tables:
+        os.symlink(os.path.join(source, f"{table}.parquet"), os.path.join(raw, f"{table}.parquet"))
+    return raw
+
+
+def test_disabled_platforms_need_no_tables(spark, sf0001):
+    raw = linked(sf0001, ("gads_campaigns", "ga_sources", "ga_events", "ga_items", "fx_rates", "suffix_rules"))
+    config = Config(tenant="one-platform").with_platforms(meta_ads=False, sklik=False, glami=False)
+    counts = {r.mart: r.rows for r in build_marts(spark, raw, tempfile.mkdtemp(), config).collect()}
+    assert counts["campaigns"] == pipeline(spark, sf0001, config).campaign_mart.count() > 0
+    none = config.with_platforms(google_ads=False)
+    raw = linked(sf0001, ("ga_sources", "ga_events", "ga_items", "fx_rates", "suffix_rules"))
+    later = {r.mart: r.rows for r in build_marts(spark, raw, tempfile.mkdtemp(), none).collect()}
+    assert later == counts | {"campaigns": 0}
+
+
+def test_needs_of_a_selection():
+    both = Config().with_platforms(sklik=False, glami=False)
+    assert needs(both, ("items",)) == (["ga_items", "fx_rates"], ["stage_items"])
+    assert "sklik_campaigns" not in needs(both)[0] and "meta_actions" in needs(both)[0]
+    assert "fx_rates" not in needs(Config(reporting_currency=None))[0]
+
+
+def test_a_stopped_replacement_leaves_the_old_rows(spark):
+    root = tempfile.mkdtemp(prefix="adlens-replace-")
+    name = replace_table(spark.sql("SELECT 1 AS a"), root, "replaced", "kept")
+    with pytest.raises(Exception):
+        replace_table(spark.sql("SELECT raise_error('stopped') AS b"), root, "replaced", "kept")
+    assert [r.asDict() for r in spark.table(name).collect()] == [{"a": 1}]
+    reader = spark.table(name)
+    replace_table(spark.sql("SELECT 2 AS b"), root, "replaced", "kept")
+    assert reader.first().a == 1 and spark.table(name).columns == ["b"]
+
+
+def test_checks_use_the_stored_marts(spark, sf0001):
+    jobs.build_marts(spark, sf0001)
+    folders = lambda: {m: spark.table(f"scratch_marts.{m}").inputFiles() for m in MARTS}
+    before = folders()
+    assert jobs.check_marts(spark, sf0001).count() == 16
+    assert folders() == before
+    with pytest.raises(DataQualityError):
+        jobs.check_marts(spark, sf0001, fail_on_failures=True)
+    assert spark.table("scratch_marts.mart_checks").count() == 16
+
+
 def test_streams_read_folders_and_old_files(spark, sf0001):
     feed = tempfile.mkdtemp(prefix="adlens-landing-")
     rows = spark.read.parquet(os.path.join(sf0001, "ga_items.parquet")).limit(60)
@@ -76,7 +126,7 @@ def test_only_selected_marts_are_rebuilt(spark, sf0001):
 
 
 def test_staged_tables_serve_other_sessions(spark, sf0001):
-    rows = {r.table_name: r.rows for r in jobs.publish_staged_tables(spark, sf0001, "tests__ads_sources").collect()}
+    rows = {r.table_name: r.rows for r in jobs.publish_staged_tables(spark, sf0001, "some-tests").collect()}
     assert len(rows) == 10
     other = spark.newSession()
-    assert other.table("tests__ads_sources.stage_items").count() == rows["stage_items"] == jobs.stage_items(spark, sf0001).count()
+    assert other.table("some_tests_ads_sources.stage_items").count() == rows["stage_items"] == jobs.stage_items(spark, sf0001).count()
