@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from adlens.config import Config
 from adlens.operators.quality import MART_CHECKS, check_marts, duplicate_keys, enforce
-from adlens.plans.pipeline import Pipeline
+from adlens.plans.pipeline import MART_BUILDERS, Pipeline
 from adlens.sources.raw import Feeds
 from adlens.sources.sinks import new_version, publish_views, replace_table_at, stored_from, tenant_database
 
@@ -104,8 +104,7 @@ def store_marts(
     def store(table: str, rows: DataFrame) -> DataFrame:
         return spark.read.parquet(replace_table_at(rows, output_root, database, table, version, origin)[1])
 
-    build = {"campaigns": "campaign_mart", "sources": "source_mart", "events": "event_mart", "items": "item_mart"}
-    stored = {name: store(name, getattr(p, build[name])) for name in MARTS if name in select}
+    stored = {name: store(name, getattr(p, MART_BUILDERS[name])) for name in MARTS if name in select}
     for name, mart in dict(stored).items():
         store(f"{name}_duplicates", duplicate_keys(mart, MART_CHECKS[name][1]))
     if "meta_events" in views:

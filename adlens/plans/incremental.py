@@ -1,163 +1,136 @@
-"""Keeping stored tables current by merging new loads instead of rebuilding.
-
-A table is stored by day. A run takes the raw rows delivered after the last recorded load, up to a
-target load, finds the days they touch and recomputes exactly those days. The new rows of a day go
-to a new version; recording the run's load is what makes its versions count. Until then readers see
-the old rows, all of them, and from then on the new ones, on object stores too. A run that stopped
-anywhere has recorded nothing, so the next one starts from the same state whatever its target is.
+"""Keeping stored tables current by merging what changed instead of rebuilding.
+
+A table is stored by day, and a day's rows depend only on raw rows of that day, its exchange rates
+and the domains of its traffic sources. Each run notes these inputs as one mark per feed, load and
+day. The next run compares the marks with those it finds now and recomputes exactly the days that
+differ: for new loads, for a lower load that lands after a higher one, for a load that was still
+growing, for revised rates and for changed domain rules. Marks are stored with the version they
+belong to and count only once that is recorded, so a run that stopped anywhere is simply repeated.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlens.config import Config
-from adlens.operators.ads import ADS_DAILY_COLUMNS
 from adlens.operators.loads import latest_load
-from adlens.operators.marts import TRAFFIC_COLUMNS
-from adlens.plans.pipeline import Pipeline
-from adlens.session import broadcast_if_small, checkpointed
-from adlens.sources.raw import Feeds, load_value, read_raw
-from adlens.sources.schemas import AD_FEEDS, FACT_TABLES
-from adlens.sources.sinks import new_version
-
-# The loaded tables the campaign mart reads, with their day column.
-CAMPAIGN_INPUTS = AD_FEEDS + ("ga_sources",)
-CAMPAIGN_COLUMNS = ADS_DAILY_COLUMNS + TRAFFIC_COLUMNS
+from adlens.plans.pipeline import MART_BUILDERS, MART_INPUTS, Pipeline
+from adlens.session import checkpointed, join_lookup
+from adlens.sources.daystore import DayStore, on_days
+from adlens.sources.raw import Feeds, load_value
+from adlens.sources.schemas import FACT_TABLES
 
 
-def load_number(load_id: str) -> Column:
+def load_number(load_id: str | None) -> Column:
     return F.lit(load_id).try_cast("decimal(24,9)")
 
 
-class DayStore:
-    """Rows stored by day under ``store``, each day in versions of which the newest recorded counts."""
-
-    def __init__(self, spark: SparkSession, store: str, day: str):
-        self.spark, self.day = spark, day
-        self.rows_path, self.log_path = f"{store.rstrip('/')}/rows", f"{store.rstrip('/')}/runs"
-
-    def _table(self, path: str) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(path)
-        except Exception as e:
-            if "PATH_NOT_FOUND" in str(e) or "UNABLE_TO_INFER_SCHEMA" in str(e):
-                return None
-            raise
+def summed(*values: str | Column) -> Column:
+    """A sum of row hashes, which tells groups of rows apart in any order."""
+    return F.sum(F.xxhash64(*values).cast("decimal(38,0)"))
 
-    def last_load(self) -> str | None:
-        """The last load recorded as fully merged, or None for an empty store."""
-        log = self._table(self.log_path)
-        return log and log.agg(F.max_by("load_id", load_value("load_id")).alias("l")).first().l
-
-    def write(self, rows: DataFrame) -> str:
-        """Writes new rows of whole days and returns their version, which does not count yet."""
-        version = new_version()
-        rows.hint("rebalance", self.day).write.partitionBy(self.day).parquet(f"{self.rows_path}/version={version}")
-        return version
-
-    def record(self, load_id: str, version: str) -> None:
-        """Makes a version count and marks its load as merged."""
-        run = self.spark.range(1).select(F.lit(load_id).alias("load_id"), F.lit(version).alias("run"))
-        run.write.mode("append").parquet(self.log_path)
-
-    def read(self) -> DataFrame | None:
-        """The current rows of all days, or None for an empty store."""
-        log = self._table(self.log_path)
-        if log is None:
-            return None
-        rows = self.spark.read.parquet(self.rows_path)
-        parts = rows.select("version", F.col(self.day).alias("of_day")).distinct()
-        current = parts.join(F.broadcast(log.select(F.col("run").alias("version")).distinct()), "version")
-        current = current.groupBy("of_day").agg(F.max("version").alias("newest"))
-        match = rows[self.day].eqNullSafe(current["of_day"]) & (rows["version"] == current["newest"])
-        return rows.join(broadcast_if_small(current, 1_000_000), match, "left_semi").drop("version")
 
+class IncrementalTable:
+    """A table stored by day at ``store`` and advanced from the raw tables under ``raw_root``.
 
-def on_days(rows: DataFrame, column: str, days: DataFrame) -> DataFrame:
-    """The rows whose ``column`` is one of the stored ``days`` (column ``date_day``, may be NULL).
-
-    The first and last day also go into a plain filter, which lets the reader skip other files.
+    ``inputs`` are the loaded feeds it is built from by ``build``, which takes a ``Pipeline`` over
+    the raw rows of some days. ``rates`` and ``domains`` say whether it also depends on the exchange
+    rates and on the domains of traffic sources.
     """
-    span = days.agg(F.min("date_day").alias("first"), F.max("date_day").alias("last"), F.count_if(F.col("date_day").isNull()).alias("unknown")).first()
-    between = F.col(column).between(F.lit(span.first), F.lit(span.last)) if span.first else F.lit(False)
-    near = rows.where(between | F.col(column).isNull() if span.unknown else between)
-    return near.join(broadcast_if_small(days, 1_000_000), near[column].eqNullSafe(days["date_day"]), "left_semi")
-
 
-class IncrementalCampaignMart:
-    """The campaign mart stored at ``store``, advanced load by load from ``raw_root``."""
+    def __init__(self, spark: SparkSession, raw_root: str, store: str, day: str, inputs: tuple[str, ...],
+                 build: Callable[[Pipeline], DataFrame], config: Config | None = None, rates: bool = False, domains: bool = False):
+        self.spark, self.config, self.inputs, self.build = spark, config or Config(), inputs, build
+        self.feeds = Feeds(spark, raw_root)
+        self.rates, self.domains = rates and self.config.target is not None, domains
+        self.days = DayStore(spark, store, day)
+
+    def marks(self, feeds: Feeds) -> DataFrame:
+        """What each day's rows depend on: ``feed``, ``load`` (its number), ``day`` and ``mark``."""
+        p, parts = Pipeline(feeds, self.config), []
+        for feed in self.inputs:
+            rows = feeds[feed].withColumn("domain", F.lit(None).cast("string"))
+            if self.domains and feed in ("ga_sources", "ga_events"):
+                known = p.traffic_domains if feed == "ga_sources" else p.event_domains
+                known = known.select(F.col("source").alias("session_source"), F.col("registered_domain").alias("domain"))
+                rows = join_lookup(feeds[feed], known, "session_source", self.config.broadcast_row_limit)
+            rows = rows.groupBy(load_value().alias("load"), F.col(FACT_TABLES[feed][0]).alias("day"))
+            parts.append(rows.agg(summed("domain").alias("mark")).select(F.lit(feed).alias("feed"), "load", "day", "mark"))
+        if self.rates:
+            quotes = feeds["fx_rates"]
+            quotes = quotes.groupBy(F.col("date").alias("day")).agg(summed(*quotes.columns).alias("mark"))
+            parts.append(quotes.select(F.lit("fx_rates").alias("feed"), F.lit(None).cast("decimal(24,9)").alias("load"), "day", "mark"))
+        return reduce(DataFrame.unionByName, parts)
+
+    def merged_marks(self) -> DataFrame | None:
+        """The marks of the last recorded run."""
+        found = self.days.log().where("target IS NOT NULL").agg(F.max(F.struct("run", "version"))).first()[0]
+        return found and self.spark.read.parquet(f"{self.days.root}/marks/version={found.version}")
 
-    def __init__(self, spark: SparkSession, raw_root: str, store: str, config: Config | None = None):
-        self.spark, self.raw_root, self.config = spark, raw_root, config or Config()
-        self.days = DayStore(spark, store, "date_day")
+    def last_load(self) -> str | None:
+        """The highest load that any recorded run went up to."""
+        return self.days.log().agg(F.max_by("target", load_value("target"))).first()[0]
 
     def latest_available_load(self) -> str | None:
-        frames = [read_raw(self.spark, self.raw_root, t).select("_dlt_load_id") for t in CAMPAIGN_INPUTS]
-        loads = reduce(DataFrame.unionByName, frames)
-        return loads.agg(F.max_by("_dlt_load_id", load_value()).alias("l")).first().l
-
-    def advance(self, up_to_load: str | None = None) -> str | None:
-        """Merges every load after the recorded one up to ``up_to_load`` (default: the latest
-        available); returns the load the store now stands at."""
-        target, last = up_to_load or self.latest_available_load(), self.days.last_load()
-        if target is None:
-            return last
-        feeds = Feeds(self.spark, self.raw_root).as_of_load(target)
-        new_days = []
-        for t in CAMPAIGN_INPUTS:
-            fresh = feeds[t] if last is None else feeds[t].where(load_value() > load_number(last))
-            new_days.append(fresh.select(F.col(FACT_TABLES[t][0]).alias("date_day")))
-        touched = checkpointed(reduce(DataFrame.unionByName, new_days).distinct(), "touched-days")
+        loads = reduce(DataFrame.unionByName, [self.feeds[t].select("_dlt_load_id") for t in self.inputs])
+        return loads.agg(F.max_by("_dlt_load_id", load_value())).first()[0]
+
+    def advance(self, up_to_load: str | None = None) -> DataFrame | None:
+        """Merges everything that changed among loads up to ``up_to_load`` (default: the latest
+        available) or up to the highest earlier target, if that is higher.
+
+        Returns the days that were recomputed (column ``day``), or None if nothing had changed.
+        """
+        wanted, last = up_to_load or self.latest_available_load(), self.last_load()
+        if wanted is None and last is None:
+            return None
+        goes_back = self.spark.range(1).select(load_number(wanted) < load_number(last)).first()[0]
+        target = last if goes_back else wanted
+        feeds = self.feeds.as_of_load(target)
+        now, before = checkpointed(self.marks(feeds), "marks"), self.merged_marks()
+        changed = now if before is None else now.exceptAll(before).unionByName(before.exceptAll(now))
+        touched = checkpointed(changed.select("day").distinct(), "touched-days")
         if touched.isEmpty():
-            return last
-        limited = {t: on_days(feeds[t], FACT_TABLES[t][0], touched) for t in CAMPAIGN_INPUTS}
-        self._record(target, self.days.write(Pipeline(feeds.replace(**limited), self.config).campaign_mart))
-        return target
+            return None
+        if before is not None:
+            feeds = feeds.replace(**{t: on_days(feeds[t], FACT_TABLES[t][0], touched) for t in self.inputs})
+        version = self.days.write(self.build(Pipeline(feeds, self.config)))
+        self.days.write(now.coalesce(1), "marks", version)
+        self._record(version, touched, target)
+        return touched
 
-    def _record(self, load_id: str, version: str) -> None:
-        self.days.record(load_id, version)
+    def _record(self, version: str, days: DataFrame, target: str) -> None:
+        self.days.record(version, days, target)
 
     def read(self) -> DataFrame:
-        return self.days.read().select(*CAMPAIGN_COLUMNS)
+        """The table as the last recorded run left it."""
+        return self.days.read()
+
 
+def incremental_mart(spark: SparkSession, raw_root: str, store: str, mart: str = "campaigns", config: Config | None = None,
+                     kind: type[IncrementalTable] = IncrementalTable) -> IncrementalTable:
+    """One of the four marts, stored at ``store`` and kept current from ``raw_root``."""
+    return kind(spark, raw_root, store, "date_day", MART_INPUTS[mart], lambda p: getattr(p, MART_BUILDERS[mart]), config,
+                rates=True, domains=mart != "items")
 
-class LatestTrafficTable:
-    """Web-traffic report rows as of their latest delivery, kept current load by load.
 
-    The report ``date`` is part of the report key, so a key never spans two days. For each day
-    that new loads touch, the latest delivery per key is found among the stored rows and the new
-    ones.
+def latest_traffic(spark: SparkSession, raw_root: str, store: str, kind: type[IncrementalTable] = IncrementalTable) -> IncrementalTable:
+    """Web-traffic report rows as of their latest delivery, stored at ``store`` and kept current.
+
+    The report date is part of the report key, so the latest delivery is found within a day.
     """
+    return kind(spark, raw_root, store, "date", ("ga_sources",), lambda p: latest_load(p.feeds["ga_sources"]))
 
-    def __init__(self, spark: SparkSession, raw_root: str, store: str):
-        self.spark, self.raw_root = spark, raw_root
-        self.days = DayStore(spark, store, "date")
-
-    def advance(self, up_to_load: str | None = None) -> str | None:
-        """Merges every load after the recorded one up to ``up_to_load`` (default: the latest
-        available); returns the load the store now stands at."""
-        raw = read_raw(self.spark, self.raw_root, "ga_sources")
-        last = self.days.last_load()
-        target = up_to_load or raw.agg(F.max_by("_dlt_load_id", load_value()).alias("l")).first().l
-        if target is None:
-            return last
-        new = raw.where(load_value() <= load_number(target))
-        stored = self.days.read()
-        if stored is not None:
-            new = new.where(load_value() > load_number(last))
-            touched = checkpointed(new.select(F.col("date").alias("date_day")).distinct(), "touched-days")
-            if touched.isEmpty():
-                return last
-            new = new.unionByName(on_days(stored.select(*raw.columns), "date", touched))
-        self._record(target, self.days.write(latest_load(new)))
-        return target
-
-    def _record(self, load_id: str, version: str) -> None:
-        self.days.record(load_id, version)
 
-    def read(self) -> DataFrame:
-        return self.days.read().select(*read_raw(self.spark, self.raw_root, "ga_sources").columns)
+def changed_days(before: DataFrame | None, after: DataFrame | None, day: str, among: DataFrame) -> DataFrame:
+    """Those of the days ``among`` whose rows, repeated ones included, differ between two states."""
+    parts = [
+        on_days(rows, day, among).groupBy(F.col(day).alias("day")).agg(summed(*sorted(rows.columns)).alias("content"))
+        for rows in (before, after) if rows is not None
+    ]
+    states = reduce(DataFrame.unionByName, parts).groupBy("day").agg(F.count("*").alias("states"), F.countDistinct("content").alias("contents"))
+    return states.where((F.col("states") < 2) | (F.col("contents") > 1)).select("day")

@@ -418,13 +418,17 @@ def restated_report_rows(spark: SparkSession, root: str) -> DataFrame:
     return L.restated_report_rows(_p(spark, root).feeds["ga_sources"])
 
 
-def traffic_latest_load(spark: SparkSession, root: str, first_load: str | None = None) -> DataFrame:
-    """Traffic report rows as of their latest delivery, kept in a stored table that is merged
-    load by load: first up to ``first_load`` (by default the fixed as-of cut-off), then every
-    later load."""
-    from adlens.plans.incremental import LatestTrafficTable
+def traffic_latest_load(spark: SparkSession, root: str) -> DataFrame:
+    """Traffic report rows as of their latest delivery."""
+    return L.latest_load(_p(spark, root).feeds["ga_sources"])
 
-    table = LatestTrafficTable(spark, root, scratch_path(spark, "latest-traffic"))
+
+def traffic_latest_load_incremental(spark: SparkSession, root: str, first_load: str | None = None) -> DataFrame:
+    """The same rows from a stored table that is merged load by load: first up to ``first_load`` (by
+    default the fixed as-of cut-off), then every other load."""
+    from adlens.plans.incremental import latest_traffic
+
+    table = latest_traffic(spark, root, scratch_path(spark, "latest-traffic"))
     table.advance(first_load or AS_OF_LOAD)
     table.advance()
     return table.read()
@@ -549,14 +553,31 @@ def streaming_item_mart(spark: SparkSession, root: str) -> DataFrame:
 def campaign_mart_incremental(spark: SparkSession, root: str, first_load: str = AS_OF_LOAD) -> DataFrame:
     """The stored campaign mart built up to ``first_load``, then advanced by merging every
     later load; equals the full campaign mart."""
-    from adlens.plans.incremental import IncrementalCampaignMart
+    from adlens.plans.incremental import incremental_mart
 
-    store = IncrementalCampaignMart(spark, root, scratch_path(spark, "incremental-campaigns"))
+    store = incremental_mart(spark, root, scratch_path(spark, "incremental-campaigns"))
     store.advance(first_load)
     store.advance()
     return store.read()
 
 
+def refresh_marts(spark: SparkSession, root: str, first_load: str = AS_OF_LOAD) -> DataFrame:
+    """Brings the four marts, stored as of ``first_load``, up to date by recomputing only the days
+    whose feeds, rates or domains changed; returns their rows and how many days changed."""
+    from adlens.plans.build import MARTS
+    from adlens.plans.incremental import changed_days, incremental_mart
+
+    counts = []
+    for mart in MARTS:
+        table = incremental_mart(spark, root, scratch_path(spark, f"refreshed-{mart}"), mart)
+        table.advance(first_load)
+        before, touched = table.days.read(), table.advance()
+        rows = table.read().agg(F.lit(mart).alias("mart"), F.count("*").alias("rows"))
+        changed = changed_days(before, table.read(), "date_day", touched).count() if touched else 0
+        counts.append(rows.withColumn("changed_days", F.lit(changed).cast("bigint")))
+    return reduce(DataFrame.unionByName, counts)
+
+
 # -- added reports -------------------------------------------------------------------------
 def source_metrics_total(spark: SparkSession, root: str) -> DataFrame:
     """All source-mart sums and ratios over the whole mart, in one row."""

@@ -20,6 +20,23 @@ from adlens.operators.currency import rates_for
 from adlens.operators.domains import clean_channels, domain_map
 from adlens.session import checkpointed
 from adlens.sources.raw import Feeds
+from adlens.sources.schemas import AD_FEEDS
+
+# The loaded feeds that each stored mart depends on, and the ``Pipeline`` property that builds it.
+MART_INPUTS: dict[str, tuple[str, ...]] = {
+    "ads_daily": AD_FEEDS,
+    "campaigns": AD_FEEDS + ("ga_sources",),
+    "sources": AD_FEEDS + ("ga_sources",),
+    "events": ("ga_events",),
+    "items": ("ga_items",),
+}
+MART_BUILDERS = {
+    "ads_daily": "ads_daily",
+    "campaigns": "campaign_mart",
+    "sources": "source_mart",
+    "events": "event_mart",
+    "items": "item_mart",
+}
 
 
 class Pipeline:

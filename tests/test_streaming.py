@@ -4,9 +4,13 @@ import os
 import shutil
 import tempfile
 
+import pytest
+
 from adlens.plans import jobs
-from adlens.plans.incremental import IncrementalCampaignMart
+from adlens.plans.incremental import IncrementalTable, incremental_mart, latest_traffic
+from adlens.plans.pipeline import pipeline
 from adlens.streaming.marts import MartStream
+from tests.rows import day, raw_frame, write_root
 
 
 def _same(a, b):
@@ -33,69 +37,95 @@ def test_stream_restart_and_replay_do_not_double_count(spark, sf0001):
     # A restart with no new files processes nothing and keeps the mart.
     job.start(feed).awaitTermination()
     _same(job.read(expected.columns), expected)
-    # Replaying an already-processed batch id replaces that batch instead of adding to it.
-    copy = os.path.join(tempfile.mkdtemp(prefix="adlens-replay-"), "batch")
-    spark.read.parquet(os.path.join(state, "landing")).where("batch_id = 0").drop("batch_id").write.parquet(copy)
-    batch = spark.read.parquet(copy)
-    job.process_batch(batch, 0)
+    # Replaying an already-processed batch does not add its rows again.
+    job.process_batch(job.landed.read(), 0)
     _same(job.read(expected.columns), expected)
 
 
 def test_incremental_campaign_mart_equals_full_build(spark, sf0001):
-    store = IncrementalCampaignMart(spark, sf0001, tempfile.mkdtemp(prefix="adlens-inc-"))
+    store = incremental_mart(spark, sf0001, tempfile.mkdtemp(prefix="adlens-inc-"))
     store.advance(jobs.AS_OF_LOAD)
     _same(store.read(), jobs.campaign_mart_as_of_load(spark, sf0001))
-    store.advance()
-    store.advance()
+    assert store.advance() is not None
+    assert store.advance() is None
     _same(store.read(), jobs.campaign_mart(spark, sf0001))
 
 
-class _StopsBeforeRecording:
-    """Raises once where a run would record its load, as if the job were killed there."""
+class _Stops(IncrementalTable):
+    """Raises where a run would record its version, as if the job were killed there."""
 
-    stopped = False
+    stops = False
 
-    def _record(self, load_id, version):
-        if not self.stopped:
-            self.stopped = True
+    def _record(self, version, days, target):
+        if self.stops:
             raise RuntimeError("stopped")
-        super()._record(load_id, version)
+        super()._record(version, days, target)
 
 
-def test_incremental_mart_resumes_after_a_stop(spark, sf0001):
-    class Stopping(_StopsBeforeRecording, IncrementalCampaignMart):
-        pass
+def test_latest_traffic_resumes_after_a_stop(spark, sf0001):
+    table = latest_traffic(spark, sf0001, tempfile.mkdtemp(prefix="adlens-latest-"), _Stops)
+    table.advance(jobs.AS_OF_LOAD)
+    table.stops = True
+    with pytest.raises(RuntimeError):
+        table.advance()
+    table.stops = False
+    table.advance()
+    _same(table.read(), jobs.traffic_latest_load(spark, sf0001))
 
-    store = Stopping(spark, sf0001, tempfile.mkdtemp(prefix="adlens-inc-"))
-    store.stopped = True
-    store.advance(jobs.AS_OF_LOAD)
-    store.stopped = False
-    try:
-        store.advance()
-    except RuntimeError:
-        pass
-    store.advance()
-    _same(store.read(), jobs.campaign_mart(spark, sf0001))
 
+def item(n, load, market="CZ", viewed=1):
+    return {"date": day(n), "property_id": "p", "item_id": "i", "config_group": market, "currency_code": "EUR",
+            "items_viewed": viewed, "item_revenue": 10.0, "_dlt_load_id": load}
 
-def test_latest_traffic_resumes_after_a_stop(spark, sf0001):
-    from adlens.operators.loads import latest_load
-    from adlens.plans.incremental import LatestTrafficTable
-    from adlens.sources.raw import read_raw
 
-    class Stopping(_StopsBeforeRecording, LatestTrafficTable):
-        pass
+def test_late_lower_loads_rates_and_clocks(spark):
+    import adlens.sources.daystore as daystore
 
-    table = Stopping(spark, sf0001, tempfile.mkdtemp(prefix="adlens-latest-"))
-    table.stopped = True
-    table.advance(jobs.AS_OF_LOAD)
-    table.stopped = False
+    quotes = lambda eur: [{"date": day(n), "rates__eur": eur if n == 1 else 0.04} for n in range(1, 5)]
+    items = [item(1, "100.5"), item(2, "200.5")]
+    root = write_root(spark, {"ga_items": items, "fx_rates": quotes(0.04)})
+    table = incremental_mart(spark, root, tempfile.mkdtemp(prefix="adlens-late-"), "items")
+    add = lambda name, rows, mode="append": raw_frame(spark, name, rows).coalesce(1).write.mode(mode).parquet(f"{root}/{name}.parquet")
+    mart = lambda: pipeline(spark, root).item_mart
+    touched = lambda: [r.day for r in table.advance("0.5").collect()]
+    table.advance("50")
+    assert table.read().isEmpty()  # nothing came that early
+    table.advance()
+    add("ga_items", [item(3, "150.5")])  # lower than a merged load; a lower target removes nothing
+    assert touched() == [day(3)]
+    assert table.advance() is None
+    add("ga_items", [item(2, "200.5", viewed=5)])  # a load that was still growing
+    assert touched() == [day(2)]
+    new_version = daystore.new_version
+    daystore.new_version = lambda: "0000000000001-slow"  # made by a driver whose clock is years behind
     try:
-        table.advance()
-    except RuntimeError:
-        pass
+        add("fx_rates", quotes(0.05), "overwrite")
+        assert touched() == [day(1)]
+    finally:
+        daystore.new_version = new_version
+    _same(table.read(), mart())
+    assert len(set(table.days.current().values())) == 4 and len(table.days.superseded()) == 1
+    table.days.compact()
+    assert table.days.files() == 1 and table.advance() is None
+    _same(table.read(), mart())
+
+
+def test_changed_domain_rules_touch_their_days(spark):
+    visit = lambda n, source: {"_dlt_id": f"{n}{source}", "date": day(n), "property_id": "p", "session_source": source, "session_medium": "referral",
+                               "session_source_medium": f"{source} / referral", "event_name": "view", "event_count": 1, "_dlt_load_id": "1.5"}
+    events = [{k: v for k, v in visit(n, s).items() if k != "_dlt_id"} for n, s in ((1, "a.com"), (2, "b.shop.co.uk"))]
+    root = write_root(spark, {"ga_events": events, "suffix_rules": [{"rule": "com"}, {"rule": "uk"}]})
+    table = incremental_mart(spark, root, tempfile.mkdtemp(prefix="adlens-rules-"), "events")
     table.advance()
-    _same(table.read(), latest_load(read_raw(spark, sf0001, "ga_sources")))
+    raw_frame(spark, "suffix_rules", [{"rule": "co.uk"}]).write.mode("append").parquet(f"{root}/suffix_rules.parquet")
+    assert [r.day for r in table.advance().collect()] == [day(2)]
+    _same(table.read(), pipeline(spark, root).event_mart)
+
+
+def test_refreshed_marts_count_their_changed_days(spark):
+    root = write_root(spark, {"ga_items": [item(1, "1.5"), item(1, "9.5"), item(2, "1.5"), item(4, "9.5")], "fx_rates": [{"date": day(1), "rates__eur": 0.04}]})
+    rows = {r.mart: (r.rows, r.changed_days) for r in jobs.refresh_marts(spark, root, "5").collect()}
+    assert rows == {"campaigns": (0, 0), "sources": (0, 0), "events": (0, 0), "items": (3, 2)}
 
 
 def test_late_rows_across_micro_batches(spark, sf0001):
@@ -113,7 +143,13 @@ def test_late_rows_across_micro_batches(spark, sf0001):
     job = MartStream(spark, "events", sf0001, state)
     query = job.start(feed, max_files=1)
     query.awaitTermination()
-    landed = spark.read.parquet(os.path.join(state, "landing"))
-    assert landed.select("batch_id").distinct().count() == 3
+    assert {r.target for r in job.landed.log().collect()} == {"0", "1", "2"}
     expected = jobs.event_mart(spark, sf0001)
     _same(job.read(expected.columns), expected)
+    files = job.stored.files()
+    job.compact()
+    assert 1 == job.stored.files() <= files and job.landed.files() == 1
+    _same(job.read(expected.columns), expected)
+    # Repeating the last batch after that changes nothing either.
+    job.process_batch(job.landed.read().limit(50), 2)
+    _same(job.read(expected.columns), expected)
