@@ -594,6 +594,11 @@ def item_metrics_total(spark: SparkSession, root: str) -> DataFrame:
     return MET.mart_metrics(_p(spark, root).item_mart, "items")
 
 
+def metric_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    """Every metric of the four marts over the whole data, with its label, description and display."""
+    return MET.scorecard(_p(spark, root).share_domain_map().marts())
+
+
 def unusable_rate_quotes(spark: SparkSession, root: str) -> DataFrame:
     """Rate rows with a NULL or zero quote, per currency."""
     return R.unusable_rate_quotes(_p(spark, root).feeds["fx_rates"])

@@ -52,3 +52,27 @@ def test_metrics_by_grain_add_up(spark, sf0001):
         assert sum(r.total_cost_final or 0 for r in buckets) == total.total_cost_final
     assert all(date.fromisoformat(r.bucket).weekday() == 0 for r in by_grain["WEEK"])
     assert {int(r.bucket) for r in by_grain["WEEK_NUM"]} <= set(range(1, 54))
+
+
+def test_scorecard_values_as_shown(spark):
+    from adlens.operators.metrics import scorecard
+
+    # Made-up events; 12345.675 and 1.005 lie just between two cents.
+    events = spark.createDataFrame([(12000, Decimal("12345.675")), (345, None)], "event_count bigint, event_value_final decimal(38,7)")
+    got = {r.metric: (r.mart, r.label, r.value, r.display) for r in scorecard({"events": events}).collect()}
+    assert got == {
+        "total_event_count": ("events", "Event Count", 12345.0, "12,345"),
+        "total_event_value_final": ("events", "Event Value", 12345.675, "12,345.68"),
+        "avg_event_value": ("events", "Avg Event Value", 12345.675 / 12345, "1.00"),
+    }
+    items = "items_viewed bigint, items_viewed_in_list bigint, items_added_to_cart bigint, items_checked_out bigint, items_purchased bigint, item_revenue_final decimal(38,7)"
+    items = spark.createDataFrame([(80000, 0, 100, 0, None, Decimal("-1.005"))], items)
+    got = {r.metric: r.display for r in scorecard({"items": items}).collect()}
+    assert (got["cart_rate"], got["purchase_rate"], got["total_item_revenue_final"]) == ("0.13%", None, "-1.01")
+
+
+def test_scorecard_holds_every_metric(spark, sf0001):
+    rows = jobs.metric_scorecard(spark, sf0001).collect()
+    assert len({(r.mart, r.metric) for r in rows}) == len(rows) == 49
+    total = jobs.campaign_metrics_total(spark, sf0001).first().asDict()
+    assert {r.metric: r.value for r in rows if r.mart == "campaigns"} == {k: None if v is None else float(v) for k, v in total.items()}
