@@ -19,6 +19,7 @@ from math import isqrt
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -75,7 +76,7 @@ def shingle_hashes(texts: list[str], size: int) -> list[np.ndarray]:
 
 def shingle_sets(docs: DataFrame, size: int, id_column: str, text_column: str) -> DataFrame:
     """One row per document: ``id``, ``n`` (set size), ``node`` (a hash of the set, NULL if it
-    is empty) and ``grams`` (the set as bytes).
+    is empty), ``grams`` (the set as bytes) and ``row`` (a number of the row).
 
     Only the first document with a set carries its bytes within a task, so a text with millions
     of copies does not multiply them.
@@ -83,6 +84,7 @@ def shingle_sets(docs: DataFrame, size: int, id_column: str, text_column: str) -
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
+        row = TaskContext.get().partitionId() << 40
         for batch in text_slices(batches, "text"):
             nodes, sizes, grams = [], [], []
             for own in shingle_hashes(texts(batch, "text"), size):
@@ -93,11 +95,25 @@ def shingle_sets(docs: DataFrame, size: int, id_column: str, text_column: str) -
                 grams.append(None if node in seen or not data else data)
                 seen.add(node)
             columns = [batch.column("id"), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), pa.array(grams, pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, names=["id", "n", "node", "grams"])
+            rows = pa.array(np.arange(row, row + len(nodes)))
+            row += len(nodes)
+            yield pa.RecordBatch.from_arrays([*columns, rows], names=["id", "n", "node", "grams", "row"])
 
     kind = docs.schema[id_column].dataType.simpleString()
     fields = docs.select(docs[id_column].alias("id"), docs[text_column].cast("string").alias("text"))
-    return fields.mapInArrow(run, f"id {kind}, n bigint, node bigint, grams binary")
+    return fields.mapInArrow(run, f"id {kind}, n bigint, node bigint, grams binary, row bigint")
+
+
+def distinct_sets(sets: DataFrame) -> DataFrame:
+    """Every set once: ``node``, ``n`` and ``grams``.
+
+    Tasks that met the same set carry it once each. Only the numbers of the surplus rows move.
+    """
+    carriers = sets.where("grams IS NOT NULL")
+    repeated = carriers.groupBy("node").agg(F.min("row").alias("first"), F.count("*").alias("times")).where("times > 1")
+    surplus = carriers.select("node", "row").join(repeated, "node").where("row != first").select("row")
+    surplus = broadcast_if_small(checkpointed(surplus, "surplus"), 5_000_000)
+    return carriers.join(surplus, "row", "left_anti").select("node", "n", "grams")
 
 
 def gram_order(sets: DataFrame) -> np.ndarray:
@@ -166,8 +182,7 @@ def heads(sets: DataFrame, place, percent: int) -> DataFrame:
                 names=["gram", "node", "n", "at"],
             )
 
-    rows = sets.where("grams IS NOT NULL").select("node", "n", "grams")
-    return rows.mapInArrow(run, "gram bigint, node bigint, n bigint, at bigint")
+    return sets.select("node", "n", "grams").mapInArrow(run, "gram bigint, node bigint, n bigint, at bigint")
 
 
 def fragments(sets: DataFrame, place, count: int) -> DataFrame:
@@ -217,7 +232,7 @@ def overlaps(pairs: DataFrame, parts: DataFrame) -> DataFrame:
     """
     first = parts.select(F.col("node").alias("a"), "fragment", F.col("grams").alias("grams_a"))
     second = parts.select(F.col("node").alias("b"), "fragment", F.col("grams").alias("grams_b"))
-    shared = first.join(broadcast_if_small(pairs.select("a", "b"), 2_000_000), "a").join(second, ["b", "fragment"])
+    shared = second.join(broadcast_if_small(pairs.select("a", "b"), 2_000_000), "b").join(first, ["a", "fragment"])
     counts = shared.select("a", "b", F.size(F.array_intersect("grams_a", "grams_b")).alias("overlap"))
     counts = counts.groupBy("a", "b").agg(F.sum("overlap").alias("overlap"))
     return pairs.join(counts, ["a", "b"], "left").withColumn("overlap", F.coalesce("overlap", F.lit(0)))
@@ -231,8 +246,8 @@ def links(pairs: DataFrame, sets: DataFrame, place, percent: int, cuts: int) ->
     counted in the rest.
     """
     nodes = checkpointed(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "nodes")
-    wanted = sets.where("grams IS NOT NULL").join(broadcast_if_small(nodes, 2_000_000), "node", "left_semi")
-    parts = checkpointed(fragments(wanted.dropDuplicates(["node"]), place, cuts), "fragments")
+    wanted = sets.join(broadcast_if_small(nodes, 2_000_000), "node", "left_semi")
+    parts = checkpointed(fragments(wanted, place, cuts), "fragments")
     early = F.col("fragment") < max(1, cuts // 4)
     rest = parts.groupBy("node").agg(F.sum(F.when(early, 0).otherwise(F.size("grams"))).alias("rest"))
     begun = overlaps(pairs, parts.where(early)).withColumnRenamed("overlap", "begun")
@@ -263,31 +278,30 @@ def near_duplicates(
     sets = checkpointed(shingle_sets(docs, size, id_column, text_column), "sets")
     place = context.broadcast(gram_order(sets))
 
-    by_gram = "PARTITION BY gram"
-    rows = heads(sets, place, percent).selectExpr(
-        "*", f"min(node) OVER ({by_gram}) low", f"max(node) OVER ({by_gram}) high", f"count(*) OVER ({by_gram}) df"
+    distinct = distinct_sets(sets)
+
+    by_gram = "OVER (PARTITION BY gram)"
+    rows = heads(distinct, place, percent).selectExpr(
+        "*", f"min(node) {by_gram} low", f"max(node) {by_gram} high", f"count(*) {by_gram} df"
     )
-    shared = rows.where("low < high").select("gram", "node", "n", "at", "df").dropDuplicates(["gram", "node"])
-    shared = checkpointed(shared, "shared")
-
-    weights = shared.groupBy("node").agg(F.sum("df").alias("weight"))
-    weighted = shared.join(weights, "node")
-    centres = weighted.groupBy("gram").agg(F.max(F.struct("weight", "node", "n", "at")).alias("c"))
-    centres = checkpointed(centres.select("gram", "c.node", "c.n", "c.at"), "centres")
-    near = shared.alias("x").join(centres.alias("y"), "gram").where("x.node != y.node").where(may_link("x", "y", percent))
-    tried = checkpointed(pairs_of(near, "x", "y"), "pairs")
-    found = checkpointed(links(tried, sets, place, percent, cuts), "links")
-
-    labels = components(found)
-    grouped = shared.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    grouped = checkpointed(grouped.select("gram", "node", "n", "at", "component"), "grouped")
-    crowds = grouped.groupBy("gram", "component").count().groupBy("gram")
-    crowds = crowds.agg(F.count("*").alias("crowds"), F.max_by("component", F.struct("count", "component")).alias("main"))
-    mixed = checkpointed(grouped.join(crowds.where("crowds > 1").select("gram", "main"), "gram"), "mixed")
+    shared = checkpointed(rows.where("low < high").drop("low", "high"), "shared")
+
+    weights = checkpointed(shared.groupBy("node").agg(F.sum("df").alias("weight")), "weights")
+    weighted = shared.join(broadcast_if_small(weights, 2_000_000), "node")
+    own = weighted.select("gram", F.struct("weight", "node", "n", "at").alias("x"))
+    near = own.withColumn("y", F.expr(f"max(x) {by_gram}")).where("x.node != y.node")
+    tried = checkpointed(pairs_of(near.where(may_link("x", "y", percent)), "x", "y"), "pairs")
+    found = checkpointed(links(tried, distinct, place, percent, cuts), "links")
+
+    labels = broadcast_if_small(components(found), 2_000_000)
+    grouped = shared.select("gram", "node", "n", "at").join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    mixed = grouped.selectExpr(
+        "*", f"mode(component, true) {by_gram} main", f"min(component) {by_gram} low", f"max(component) {by_gram} high"
+    ).where("low < high")
     apart = mixed.where("component != main").alias("x").join(mixed.alias("y"), "gram")
-    apart = apart.where("x.component != y.component AND (y.component = y.main OR x.node < y.node)")
+    apart = apart.where("x.component != y.component AND (y.component = x.main OR x.node < y.node)")
     others = pairs_of(apart.where(may_link("x", "y", percent)), "x", "y").join(tried, ["a", "b"], "left_anti")
-    more = links(checkpointed(others, "pairs"), sets, place, percent, cuts)
+    more = links(checkpointed(others, "pairs"), distinct, place, percent, cuts)
     labels = components(found.union(more))
 
     members = sets.select("id", "n", "node").join(labels, "node", "left")
