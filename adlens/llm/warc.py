@@ -148,7 +148,7 @@ def read_captures(spark: SparkSession, path: str) -> DataFrame:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for content in batch.column("content"):
-                columns = zip(*rows_of(gzip.decompress(content.as_py())))
+                columns = list(zip(*rows_of(gzip.decompress(content.as_py())))) or [[]] * len(names)
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)], names=names)
 
     files = spark.read.format("binaryFile").load(path).select("content")

@@ -281,6 +281,9 @@ def test_archives_round_trip(spark):
         digest = base64.b32encode(hashlib.sha1(data).digest()).decode()
         expected[i, "revisit" if i in first else "response", first.get(i), len(data), digest] += 1
     assert got == expected
+    none = scratch_path(spark, "archives")
+    write_archives(spark.createDataFrame([], "page_id bigint, url string, html string"), none)
+    assert read_captures(spark, none).count() == 0
 
 
 def labelled(spark, good, bad, count):
