@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -107,11 +108,11 @@ def training_shards(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def rule_verdicts(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The counts of every document and whether the quality rules keep it."""
-    measured = checkpointed(signals(docs), "signals")
+def rule_verdicts(docs: DataFrame, labels: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The counts of every document, whether the quality rules keep it, and the columns ``keep``."""
+    measured = checkpointed(signals(docs, keep=keep), "signals")
     return judged(measured, labels).select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", *keep
     )
 
 
@@ -166,9 +167,9 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     return quality_predictions(table(spark, root, "documents"), table(spark, root, "labels"))
 
 
-def quality_predictions(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Quality scores with the verdict: only documents that are clearly bad are predicted 0."""
-    return quality(docs, labels).withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+def quality_predictions(docs: DataFrame, labels: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Quality scores with the verdict, and the columns ``keep``: only documents that are clearly bad are predicted 0."""
+    return quality(docs, labels, keep=keep).withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
 
 
 def stored_token_ids(spark: SparkSession, root: str) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 import re
 import zlib
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -138,14 +138,21 @@ def train(documents: list[str], labels: list[int]) -> tuple[WordVectors, Network
 
 
 def quality(
-    docs: DataFrame, labels: DataFrame, sample: int = 3000, label: str = "quality", id_column: str = "doc_id", text_column: str = "text"
+    docs: DataFrame,
+    labels: DataFrame,
+    sample: int = 3000,
+    label: str = "quality",
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    keep: Sequence[str] = (),
 ) -> DataFrame:
-    """Scores every text: ``id_column``, ``held_out`` and ``score``, the chance of label 1.
+    """Scores every text: ``id_column``, ``held_out``, ``score``, the chance of label 1, and the
+    columns ``keep``.
 
     Word vectors and network are learnt on the driver from at most ``sample`` labelled documents
     outside the held-out fold. NULL and empty texts get the score of a document without words.
     With fewer than ten labelled documents nothing is learnt and every score is 0.5. Repeated rows
-    and NULL ids are kept; other columns are not read.
+    and NULL ids are kept; columns not named are not read.
     """
     known = training_sample(docs, labels, label, sample, id_column, text_column)
     model = docs.sparkSession.sparkContext.broadcast(train(*known) if len(known[0]) >= 10 else None)
@@ -164,9 +171,10 @@ def quality(
                 again[ends[:-1][np.diff(ends) > 0]] = False
                 terms[again] = vectors.row[AGAIN]
                 scores = network(vectors.pooled(terms, ends)).astype(float)
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(scores)], names=["id", "score"])
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(scores), *batch.columns[2:]], names=["id", "score", *keep])
 
     kind = docs.schema[id_column].dataType.simpleString()
-    fields = docs.select(docs[id_column].alias("id"), docs[text_column].cast("string").alias("text"))
-    scored = fields.mapInArrow(run, f"id {kind}, score double").withColumnRenamed("id", id_column)
-    return scored.select(id_column, held_out(id_column).alias("held_out"), "score")
+    fields = docs.select(docs[id_column].alias("id"), docs[text_column].cast("string").alias("text"), *keep)
+    kept = "".join(f", `{c}` {docs.schema[c].dataType.simpleString()}" for c in keep)
+    scored = fields.mapInArrow(run, f"id {kind}, score double{kept}").withColumnRenamed("id", id_column)
+    return scored.select(id_column, held_out(id_column).alias("held_out"), "score", *keep)

@@ -10,6 +10,7 @@ Among them a rule takes one only for the labelled bad documents that it catches.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -67,15 +68,17 @@ def repeated_window_words(words: Column, size: int = WINDOW) -> Column:
     return F.transform(F.array(hashes), count)[0]
 
 
-def signals(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", stratum_column: str = "lang") -> DataFrame:
+def signals(
+    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", stratum_column: str = "lang", keep: Sequence[str] = ()
+) -> DataFrame:
     """Counts that the rules rest on, one row per document.
 
     Returns ``id_column``, ``stratum`` (NULL as empty), ``n_words``, ``word_chars``, ``n_symbols``,
-    ``n_dup_lines``, ``n_repeat_words``, ``n_capitals`` and ``n_lines``. NULL texts count as empty,
+    ``n_dup_lines``, ``n_repeat_words``, ``n_capitals``, ``n_lines`` and the columns ``keep``. NULL texts count as empty,
     and all their counts are 0.
     """
     text = F.coalesce(F.col(text_column), F.lit(""))
-    rows = docs.select(F.col(id_column), F.coalesce(F.col(stratum_column).cast("string"), F.lit("")).alias("stratum"), text.alias("text"))
+    rows = docs.select(F.col(id_column), F.coalesce(F.col(stratum_column).cast("string"), F.lit("")).alias("stratum"), text.alias("text"), *keep)
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     rows = rows.withColumn("words", words_of(F.col("text"))).withColumn("lines", lines)
     return rows.select(
@@ -88,6 +91,7 @@ def signals(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text
         repeated_window_words(F.col("words")).cast("bigint").alias("n_repeat_words"),
         F.char_length(F.regexp_replace("text", r"\P{Lu}+", "")).cast("bigint").alias("n_capitals"),
         F.size("lines").cast("bigint").alias("n_lines"),
+        *keep,
     )
 
 

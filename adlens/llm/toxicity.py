@@ -130,7 +130,7 @@ def toxicity(
     not read.
     """
     known = training_rows(docs, labels, label, sample, id_column, text_column)
-    known = known.mapInArrow(word_counts, "order bigint, label int, words string, counts binary").limit(2 * sample).collect()
+    known = known.mapInArrow(word_counts, "order bigint, label int, words string, counts binary").collect()
     known.sort(key=lambda r: (r.order, r.words, r.label))
     model = docs.sparkSession.sparkContext.broadcast(train([(r.words, bytes(r.counts)) for r in known], [r.label for r in known]))
 

@@ -210,7 +210,7 @@ def test_likeness_of_very_long_texts(spark):
         F.concat(text(1, 15000, own), F.lit("\n"), text(1, 5000, F.concat(F.lit("new"), own))).alias("edited"),
         text(1, 20000, F.concat(F.lit("other"), own)).alias("other"),
     )
-    vectors = texts.select(of("own").alias("own"), of("edited").alias("edited"), of("other").alias("other")).localCheckpoint()
+    vectors = texts.select(of("own").alias("own"), of("edited").alias("edited"), of("other").alias("other"))
     row = vectors.select(F.avg(likeness(F.col("own"), F.col("edited"))).alias("near"), F.avg(likeness(F.col("own"), F.col("other"))).alias("far")).first()
     assert row.near > 0.4
     assert row.far < 0.05
