@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from adlens.llm.batches import text_slices, texts
 from adlens.llm.graphs import components
-from adlens.session import broadcast_if_small, checkpointed
+from adlens.session import broadcast_if_small, checkpointed, size_within
 
 LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 MIX = [np.uint64(m) for m in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)]
@@ -219,20 +219,29 @@ def may_link(a: str, b: str, percent: int) -> Column:
 
 
 def pairs_of(joined: DataFrame, a: str, b: str) -> DataFrame:
-    """The distinct node pairs of joined rows, the smaller node first."""
-    x, y = F.col(f"{a}.node"), F.col(f"{b}.node")
+    """The distinct node pairs of joined rows, in the order that the rows have them."""
     sizes = F.col(f"{a}.n") + F.col(f"{b}.n")
-    return joined.select(F.least(x, y).alias("a"), F.greatest(x, y).alias("b"), sizes.alias("sizes")).distinct()
+    return joined.select(F.col(f"{a}.node").alias("a"), F.col(f"{b}.node").alias("b"), sizes.alias("sizes")).distinct()
+
+
+def smaller_first(pairs: DataFrame) -> DataFrame:
+    """The distinct pairs with the smaller node as ``a``."""
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "sizes").distinct()
 
 
 def overlaps(pairs: DataFrame, parts: DataFrame) -> DataFrame:
     """Adds ``overlap``: the common n-grams of each pair, counted per fragment and summed.
 
-    While the stored pairs are few enough to broadcast, only one side's fragments move twice.
+    While the stored pairs are few enough to broadcast, only fragments that a pair needs move:
+    those of ``a`` once per pair, and those of ``b`` once however many pairs share it.
     """
-    first = parts.select(F.col("node").alias("a"), "fragment", F.col("grams").alias("grams_a"))
+    few = size_within(pairs.select("a", "b"), 2_000_000)
+    ends = F.broadcast(pairs.select("a", "b")) if few else pairs.select("a", "b")
+    first = parts.select(F.col("node").alias("a"), "fragment", F.col("grams").alias("grams_a")).join(ends, "a")
     second = parts.select(F.col("node").alias("b"), "fragment", F.col("grams").alias("grams_b"))
-    shared = second.join(broadcast_if_small(pairs.select("a", "b"), 2_000_000), "b").join(first, ["a", "fragment"])
+    if few:
+        second = second.join(ends, "b", "left_semi")
+    shared = first.join(second, ["b", "fragment"])
     counts = shared.select("a", "b", F.size(F.array_intersect("grams_a", "grams_b")).alias("overlap"))
     counts = counts.groupBy("a", "b").agg(F.sum("overlap").alias("overlap"))
     return pairs.join(counts, ["a", "b"], "left").withColumn("overlap", F.coalesce("overlap", F.lit(0)))
@@ -300,7 +309,8 @@ def near_duplicates(
     ).where("low < high")
     apart = mixed.where("component != main").alias("x").join(mixed.alias("y"), "gram")
     apart = apart.where("x.component != y.component AND (y.component = x.main OR x.node < y.node)")
-    others = pairs_of(apart.where(may_link("x", "y", percent)), "x", "y").join(tried, ["a", "b"], "left_anti")
+    others = smaller_first(pairs_of(apart.where(may_link("x", "y", percent)), "x", "y"))
+    others = others.join(smaller_first(tried), ["a", "b"], "left_anti")
     more = links(checkpointed(others, "pairs"), distinct, place, percent, cuts)
     labels = components(found.union(more))
 
