@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from adlens.config import Config
 from adlens.functions.dates import GRAINS, grain, month_start, week_start
 from adlens.operators import approx as A
+from adlens.operators import campaigns as C
 from adlens.operators import loads as L
 from adlens.operators import metrics as MET
 from adlens.operators import quality as Q
@@ -662,3 +663,14 @@ def publish_staged_tables(spark: SparkSession, root: str, tenant: str = "default
     paths = {name: replace_table_at(df, folder, database, name)[1] for name, df in staged.items()}
     counts = [spark.read.parquet(path).agg(F.lit(name).alias("table_name"), F.count("*").alias("rows")) for name, path in paths.items()]
     return reduce(DataFrame.unionByName, counts)
+
+
+def campaign_name_history(spark: SparkSession, root: str) -> DataFrame:
+    """The periods in which each campaign kept its name."""
+    return C.name_history(_p(spark, root).union_platforms)
+
+
+def campaign_match_failures(spark: SparkSession, root: str) -> DataFrame:
+    """Ad spend without traffic in the campaign mart, and which key of the join differs."""
+    p = _p(spark, root)
+    return C.match_failures(p.ads_daily, p.traffic_by_campaign)
