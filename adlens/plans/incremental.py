@@ -49,17 +49,25 @@ class IncrementalTable:
         self.rates, self.domains = rates and self.config.target is not None, domains
         self.days = DayStore(spark, store, day)
 
-    def marks(self, feeds: Feeds) -> DataFrame:
-        """What each day's rows depend on: ``feed``, ``load`` (its number), ``day`` and ``mark``."""
-        p, parts = Pipeline(feeds, self.config), []
+    def marks(self, p: Pipeline) -> DataFrame:
+        """What each day's rows depend on: ``feed``, ``load`` (its number), ``day`` and ``mark``.
+
+        Rows are counted per load, day and source first; loads are parsed, domains looked up and hashes
+        summed only once for each of these.
+        """
+        feeds, parts = p.feeds, []
         for feed in self.inputs:
-            rows = feeds[feed].withColumn("domain", F.lit(None).cast("string"))
-            if self.domains and feed in ("ga_sources", "ga_events"):
+            traced = self.domains and feed in ("ga_sources", "ga_events")
+            rows = feeds[feed].groupBy("_dlt_load_id", F.col(FACT_TABLES[feed][0]).alias("day"), *["session_source"] * traced).count()
+            if traced:
                 known = p.traffic_domains if feed == "ga_sources" else p.event_domains
                 known = known.select(F.col("source").alias("session_source"), F.col("registered_domain").alias("domain"))
-                rows = join_lookup(feeds[feed], known, "session_source", self.config.broadcast_row_limit)
-            rows = rows.groupBy(load_value().alias("load"), F.col(FACT_TABLES[feed][0]).alias("day"))
-            parts.append(rows.agg(summed("domain").alias("mark")).select(F.lit(feed).alias("feed"), "load", "day", "mark"))
+                rows = join_lookup(rows, known, "session_source", self.config.broadcast_row_limit)
+            else:
+                rows = rows.withColumn("domain", F.lit(None).cast("string"))
+            mark = F.sum((F.xxhash64("domain").cast("decimal(20,0)") * F.col("count")).cast("decimal(38,0)"))
+            rows = rows.groupBy(load_value().alias("load"), "day").agg(mark.alias("mark"))
+            parts.append(rows.select(F.lit(feed).alias("feed"), "load", "day", "mark"))
         if self.rates:
             quotes = feeds["fx_rates"]
             quotes = quotes.groupBy(F.col("date").alias("day")).agg(summed(*quotes.columns).alias("mark"))
@@ -79,10 +87,20 @@ class IncrementalTable:
         loads = reduce(DataFrame.unionByName, [self.feeds[t].select("_dlt_load_id") for t in self.inputs])
         return loads.agg(F.max_by("_dlt_load_id", load_value())).first()[0]
 
-    def advance(self, up_to_load: str | None = None) -> DataFrame | None:
+    def state(self, target: str, shared: dict) -> tuple[Pipeline, DataFrame]:
+        """The feeds up to load ``target`` and their stored marks, found once for all tables with the same inputs."""
+        key = (self.feeds.root, self.inputs, self.rates, self.domains, str(self.config), target)
+        if key not in shared:
+            p = Pipeline(self.feeds.as_of_load(target), self.config)
+            shared[key] = p, checkpointed(self.marks(p), "marks")
+        return shared[key]
+
+    def advance(self, up_to_load: str | None = None, shared: dict | None = None) -> DataFrame | None:
         """Merges everything that changed among loads up to ``up_to_load`` (default: the latest
         available) or up to the highest earlier target, if that is higher.
 
+        Tables that are advanced together may pass the same ``shared``, empty at first: those with the
+        same inputs then find what changed, and the domains of traffic sources, only once.
         Returns the days that were recomputed (column ``day``), or None if nothing had changed.
         """
         wanted, last = up_to_load or self.latest_available_load(), self.last_load()
@@ -90,15 +108,15 @@ class IncrementalTable:
             return None
         goes_back = self.spark.range(1).select(load_number(wanted) < load_number(last)).first()[0]
         target = last if goes_back else wanted
-        feeds = self.feeds.as_of_load(target)
-        now, before = checkpointed(self.marks(feeds), "marks"), self.merged_marks()
+        p, now = self.state(target, {} if shared is None else shared)
+        before = self.merged_marks()
         changed = now if before is None else now.exceptAll(before).unionByName(before.exceptAll(now))
         touched = checkpointed(changed.select("day").distinct(), "touched-days")
         if touched.isEmpty():
             return None
         if before is not None:
-            feeds = feeds.replace(**{t: on_days(feeds[t], FACT_TABLES[t][0], touched) for t in self.inputs})
-        version = self.days.write(self.build(Pipeline(feeds, self.config)))
+            p = p.over(**{t: on_days(p.feeds[t], FACT_TABLES[t][0], touched) for t in self.inputs})
+        version = self.days.write(self.build(p))
         self.days.write(now.coalesce(1), "marks", version)
         self._record(version, touched, target)
         return touched

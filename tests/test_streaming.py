@@ -128,6 +128,20 @@ def test_refreshed_marts_count_their_changed_days(spark):
     assert rows == {"campaigns": (0, 0), "sources": (0, 0), "events": (0, 0), "items": (3, 2)}
 
 
+def test_refreshed_marts_find_domains_once_per_state(spark, monkeypatch):
+    import adlens.plans.pipeline as plans
+
+    visit = lambda n, load: {"_dlt_id": f"{n}", "date": day(n), "property_id": "p", "session_source": "a.com", "session_medium": "referral",
+                             "session_source_medium": "a.com / referral", "_dlt_load_id": load}
+    root = write_root(spark, {"ga_sources": [visit(1, "1.5"), visit(2, "9.5")], "suffix_rules": [{"rule": "com"}],
+                              "fx_rates": [{"date": day(1), "rates__eur": 0.04}]})
+    built, domain_map = [], plans.domain_map
+    monkeypatch.setattr(plans, "domain_map", lambda *a, **k: built.append(1) or domain_map(*a, **k))
+    rows = {r.mart: (r.rows, r.changed_days) for r in jobs.refresh_marts(spark, root, "5").collect()}
+    assert rows == {"campaigns": (0, 0), "sources": (2, 1), "events": (0, 0), "items": (0, 0)}
+    assert len(built) == 4  # traffic and events, before and after the later load
+
+
 def test_late_rows_across_micro_batches(spark, sf0001):
     import pyarrow.compute as pc
     import pyarrow.parquet as pq
