@@ -14,7 +14,8 @@ def text_slices(batches: Iterable[pa.RecordBatch], column: str, size: int = 1 <<
     """Cuts batches into slices holding about ``size`` bytes of text, one row at least.
 
     A task then holds the words of one slice at a time, however many rows a batch has. NULL
-    texts count as empty.
+    texts count as empty. Arrow keeps the memory that it has freed; after each batch it gives it
+    back, else every worker process would go on holding its largest need while other steps run.
     """
     for batch in batches:
         if not batch.num_rows:
@@ -24,6 +25,7 @@ def text_slices(batches: Iterable[pa.RecordBatch], column: str, size: int = 1 <<
         starts = np.flatnonzero(np.r_[True, part[1:] != part[:-1]])
         for start, end in zip(starts, np.r_[starts[1:], batch.num_rows]):
             yield batch.slice(int(start), int(end - start))
+        pa.default_memory_pool().release_unused()
 
 
 def texts(batch: pa.RecordBatch, column: str) -> list[str]:
