@@ -29,8 +29,9 @@ def chunk_encoder(tokenizer_json: str, lower: bool = False) -> Callable[[list[st
     """Encodes chunks as the tokenizer does, with a short way for the plain ones.
 
     Runs of Latin letters and the signs after them go straight to the tokenizer's merges, in lower
-    case and without a blank if ``lower`` says that the tokenizer works so; all other chunks take its whole way. A
-    worker process keeps the encoder for its next tasks.
+    case and without a blank if ``lower`` says that the tokenizer works so. Of a tokenizer that keeps
+    line ends, so do such runs on both sides of one. All other chunks take its whole way. A worker
+    process keeps the encoder for its next tasks.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_str(tokenizer_json)
@@ -38,22 +39,32 @@ def chunk_encoder(tokenizer_json: str, lower: bool = False) -> Callable[[list[st
     ids_of_signs: dict[str, list[int]] = {"": []}
 
     def run_ids(run: str) -> list[int]:
-        return [t.id for t in merges.tokenize(run.encode().decode("latin-1").translate(BYTE_LETTERS))]
+        # ASCII letters and signs stand for themselves.
+        letters = run.replace(" ", BYTE_LETTERS[32]) if run.isascii() else run.encode().decode("latin-1").translate(BYTE_LETTERS)
+        return [t.id for t in merges.tokenize(letters)]
+
+    line_end = [] if lower else [t.id for t in merges.tokenize(BYTE_LETTERS[10])]
+
+    def plain_ids(chunk: str) -> list[int] | None:
+        plain = PLAIN.fullmatch(chunk)
+        if not plain:
+            return None
+        run, signs = plain.groups()
+        if signs not in ids_of_signs:
+            if len(ids_of_signs) > 10_000:
+                ids_of_signs.clear()
+                ids_of_signs[""] = []
+            ids_of_signs[signs] = run_ids(signs)
+        return run_ids(run) + ids_of_signs[signs]
 
     def encode(chunks: list[str]) -> list[list[int]]:
         found: list = []
         for chunk in chunks:
-            plain = PLAIN.fullmatch(chunk.lower().lstrip(" ") if lower else chunk)
-            if not plain:
-                found.append(tokenizer.encode(chunk, add_special_tokens=False).ids)
-                continue
-            run, signs = plain.groups()
-            if signs not in ids_of_signs:
-                if len(ids_of_signs) > 10_000:
-                    ids_of_signs.clear()
-                    ids_of_signs[""] = []
-                ids_of_signs[signs] = run_ids(signs)
-            found.append(run_ids(run) + ids_of_signs[signs])
+            ids = plain_ids(chunk.lower().lstrip(" ") if lower else chunk)
+            if ids is None and not lower and chunk.count("\n") == 1:
+                before, after = map(plain_ids, chunk.split("\n"))
+                ids = before + line_end + after if before and after else None
+            found.append(tokenizer.encode(chunk, add_special_tokens=False).ids if ids is None else ids)
         return found
 
     return encode

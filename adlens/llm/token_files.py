@@ -129,7 +129,10 @@ def write_token_files(
         model = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = ChunkTable(chunk_encoder(model.value), limit=700_000)
+        encode = chunk_encoder(model.value)
+        # No chunk begins with a blank, so one before it marks the first chunk of a text, the only
+        # one that had none there.
+        table = ChunkTable(lambda new: encode([c[1:] if c[:1] == " " else " " + c for c in new]), limit=700_000)
         sequence, waiting = TaskContext.get().partitionId() << 32, 0
         numbers: list[int | None] = []
         documents: list[np.ndarray] = []
@@ -145,9 +148,7 @@ def write_token_files(
         for batch in text_slices(batches, "text", 8 << 20):
             words, places, counts = distinct_chunks(chunks_of(batch.column("text").fill_null("")))
             starts = np.cumsum(counts) - counts
-            # A text's first chunk is the only one without a blank before it.
-            first = [words[i] for i in places[starts]]
-            rows = table.rows([" " + w for w in words] + first)
+            rows = table.rows(words + [" " + words[i] for i in places[starts]])
             order = rows[places]
             order[starts] = rows[len(words) :]
             ids, lengths = table.gather(order)

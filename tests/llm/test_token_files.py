@@ -62,3 +62,32 @@ def test_no_documents_give_no_ids(spark):
     path = scratch_path(spark, "token-ids")
     write_token_files(spark.createDataFrame([], SCHEMA), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), path, end_id=2)
     assert read_token_files(spark, path).count() == 0
+
+
+def test_plain_words_around_a_line_end_go_straight_to_the_merges(monkeypatch):
+    from tokenizers import Tokenizer
+
+    from adlens.llm import bpe
+
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        model = file.read()
+    library, whole = Tokenizer.from_str(model), []
+
+    class Recorded:
+        model = library.model
+
+        @staticmethod
+        def encode(chunk, **options):
+            whole.append(chunk)
+            return library.encode(chunk, **options)
+
+        @classmethod
+        def from_str(cls, _):
+            return cls
+
+    monkeypatch.setattr(bpe, "Tokenizer", Recorded)
+    plain = [" end.\nStart,", " là\nÉté!", "first\nline", " word", " it.'\ns"]
+    others = [" a\n\nb", " \nb", " b\n", " it's\nso", " 12\nmore", " x\n\n\ny", "\n", " a.\n'b"]
+    encode = bpe.chunk_encoder.__wrapped__(model)
+    assert encode(plain + others) == [library.encode(c, add_special_tokens=False).ids for c in plain + others]
+    assert whole == others
