@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterable, Iterator
+from functools import wraps
 from itertools import chain
 
 import numpy as np
@@ -10,12 +12,31 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 
+def give_back() -> None:
+    """Returns freed memory to the system. Arrow and the C library would keep it for later use, and
+    so every worker process would go on holding its largest need while other steps run."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only the GNU library has it
+    if trim:
+        trim(0)
+
+
+def giving_back(run: Callable[[Iterable], Iterator]) -> Callable[[Iterable], Iterator]:
+    """``run`` for tasks that build up tables: when it ends, their memory is given back too."""
+
+    @wraps(run)
+    def whole(batches: Iterable) -> Iterator:
+        yield from run(batches)
+        give_back()
+
+    return whole
+
+
 def text_slices(batches: Iterable[pa.RecordBatch], column: str, size: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """Cuts batches into slices holding about ``size`` bytes of text, one row at least.
 
     A task then holds the words of one slice at a time, however many rows a batch has. NULL
-    texts count as empty. Arrow keeps the memory that it has freed; after each batch it gives it
-    back, else every worker process would go on holding its largest need while other steps run.
+    texts count as empty. Memory that a batch needed is given back after it.
     """
     for batch in batches:
         if not batch.num_rows:
@@ -25,7 +46,7 @@ def text_slices(batches: Iterable[pa.RecordBatch], column: str, size: int = 1 <<
         starts = np.flatnonzero(np.r_[True, part[1:] != part[:-1]])
         for start, end in zip(starts, np.r_[starts[1:], batch.num_rows]):
             yield batch.slice(int(start), int(end - start))
-        pa.default_memory_pool().release_unused()
+        give_back()
 
 
 def texts(batch: pa.RecordBatch, column: str) -> list[str]:

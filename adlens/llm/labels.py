@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,8 +35,10 @@ def training_rows(
     for row in rows.select(*key, F.char_length("text").alias("length")).orderBy(key).limit(limit).collect():
         if row.length <= left:
             left -= row.length
-            fitting.append((row.order, row.label, row.hash))
-    fitting = docs.sparkSession.createDataFrame(fitting, "order bigint, label int, hash bigint")
+            fitting.append(row.asDict())
+    # From an Arrow table, since a list would start Python workers only to read it.
+    schema = pa.schema([("order", pa.int64()), ("label", pa.int32()), ("hash", pa.int64())])
+    fitting = docs.sparkSession.createDataFrame(pa.Table.from_pylist(fitting, schema))
     return rows.join(F.broadcast(fitting), key, "left_semi").select("order", "text", "label")
 
 

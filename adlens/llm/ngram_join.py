@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adlens.llm.batches import text_slices, texts
+from adlens.llm.batches import giving_back, text_slices, texts
 from adlens.llm.graphs import components
 from adlens.session import broadcast_if_small, checkpointed, size_within
 
@@ -82,6 +82,7 @@ def shingle_sets(docs: DataFrame, size: int, id_column: str, text_column: str) -
     of copies does not multiply them.
     """
 
+    @giving_back
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         row = TaskContext.get().partitionId() << 40
@@ -123,6 +124,7 @@ def gram_order(sets: DataFrame) -> np.ndarray:
     this size whatever the corpus holds, and is summed over the tasks in two steps.
     """
 
+    @giving_back
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cells = np.zeros(1 << CELL_BITS, np.int64)
         for batch in text_slices(batches, "grams"):
@@ -166,6 +168,7 @@ def heads(sets: DataFrame, place, percent: int) -> DataFrame:
     A head is as long as a set can be without sharing any of it with a set alike enough.
     """
 
+    @giving_back
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "grams"):
             sizes = batch.column("n").to_numpy()
@@ -188,6 +191,7 @@ def heads(sets: DataFrame, place, percent: int) -> DataFrame:
 def fragments(sets: DataFrame, place, count: int) -> DataFrame:
     """The sets cut at ``count`` equal ranges of the global order: ``node``, ``fragment``, ``grams``."""
 
+    @giving_back
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         width = np.uint64((1 << 8 * GRAM_BYTES) // count)
         for batch in text_slices(batches, "grams"):

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from adlens.llm.batches import ChunkTable, distinct_chunks, text_slices
+from adlens.llm.batches import ChunkTable, distinct_chunks, giving_back, text_slices
 from adlens.llm.bpe import chunk_encoder
 
 
@@ -115,6 +115,7 @@ def pack(
     fields = [docs[id_column].alias("id"), docs[text_column].cast("string").alias("text")]
     columns = ["id", "start", "length", "tokens", "doc_tokens", "sequence_id", "offset"]
 
+    @giving_back
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table, pool = ChunkTable(chunk_encoder(model.value, lower=True), limit=700_000), Pool(window)
         sequence = TaskContext.get().partitionId() << 40
@@ -135,7 +136,7 @@ def pack(
             out.clear()
             return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(data, types)], names=columns)
 
-        for batch in text_slices(batches, "text", 8 << 20):
+        for batch in text_slices(batches, "text"):
             id_type = batch.column("id").type
             # Line breaks and blanks are dropped by the tokenizer and end every word.
             text = pc.replace_substring(batch.column("text").fill_null(""), "\n", " ")

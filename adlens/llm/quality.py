@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from adlens.llm.batches import ChunkTable, text_slices, texts
+from adlens.llm.batches import ChunkTable, giving_back, text_slices, texts
 from adlens.llm.labels import held_out, training_sample
 from adlens.llm.toxicity import Adam
 
@@ -157,6 +157,7 @@ def quality(
     known = training_sample(docs, labels, label, sample, id_column, text_column)
     model = docs.sparkSession.sparkContext.broadcast(train(*known) if len(known[0]) >= 10 else None)
 
+    @giving_back
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vectors, network = model.value or (None, None)
         table = ChunkTable(lambda new: [[vectors.term(w)] for w in new])

@@ -27,3 +27,27 @@ print(used() - before)
 def test_memory_of_earlier_batches_is_given_back():
     found = subprocess.run([sys.executable, "-c", READ], capture_output=True, text=True, check=True)
     assert int(found.stdout) < 45
+
+
+# Runs a task that gathers invented words in a table, as long as it runs, and prints how many MB that left in use.
+GATHER = READ.split("def batches")[0] + """
+from adlens.llm.batches import giving_back
+kept = []
+
+@giving_back
+def run(batches):
+    table = []
+    for batch in batches:
+        table += [b"word %d" % i * 100 for i in range(100_000)]
+        kept.append(b"result" * 100)
+        yield batch
+
+before = used()
+list(run(range(2)))
+print(used() - before)
+"""
+
+
+def test_memory_of_a_tasks_tables_is_given_back():
+    found = subprocess.run([sys.executable, "-c", GATHER], capture_output=True, text=True, check=True)
+    assert int(found.stdout) < 30
